@@ -31,6 +31,14 @@ class Period:
         """A calendar year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """A year such as ``2024``, or two dates such as ``2024-01-01..2024-03-31``."""
+        first, separator, last = text.partition("..")
+        if not separator:
+            return cls.year(int(text))
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     def holds(self, day: Column | str) -> Column:
         """Whether the date lies in the period."""
         return column(day).between(self.first, self.last)
