@@ -1,7 +1,7 @@
 """Calendar and clock arithmetic.
 
-Times are ``timestamp_ntz`` values that mean UTC. Nothing here casts them to a zoned timestamp, so
-results are the same whatever the time zone of the session.
+Times are ``timestamp_ntz`` values that mean UTC. Nothing here reads them in the time zone of the
+session, so results are the same whatever that is.
 """
 
 from dataclasses import dataclass
@@ -69,6 +69,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(date_of(day), "month")
 
 
+def quarter_of(day: Column | str) -> Column:
+    """The first day of the calendar quarter of a date or time."""
+    return F.trunc(date_of(day), "quarter")
+
+
 def month_number(day: Column | str) -> Column:
     """A number that rises by one from each month to the next."""
     return F.year(day) * 12 + F.month(day)
@@ -109,3 +114,14 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
     seconds, rest = divmod(width, timedelta(seconds=1))
     require(seconds > 0 and not rest, f"a slot must be a positive number of seconds, got {width}")
     return quotient((column(time) - instant(datetime.min)).cast("long"), seconds)
+
+
+def as_zoned(time: Column | str) -> Column:
+    """The same instant as a zoned timestamp, which watermarks require."""
+    return F.timestamp_seconds(seconds_between(instant(datetime(1970, 1, 1)), time))
+
+
+def without_zone(time: Column | str) -> Column:
+    """A zoned timestamp as the time that it is in UTC."""
+    seconds = (F.unix_micros(time).cast("decimal(20,0)") / MICROS_PER_SECOND).cast("decimal(18,6)")
+    return instant(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)

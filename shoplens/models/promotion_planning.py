@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require, require_columns
-from shoplens.functions.dates import Period, month_of
-from shoplens.functions.numbers import BASIS_POINTS, cents, or_zero, ratio, sum_if, sums
+from shoplens.functions.dates import Period, month_of, quarter_of
+from shoplens.functions.numbers import BASIS_POINTS, or_zero, ratio, sum_if, sums
 from shoplens.models import demand
 from shoplens.operators.common.ranking import top_per_group
 from shoplens.operators.common.series import overall, reporting_date
+from shoplens.operators.sales.margins import with_costs
 from shoplens.sources.checkpoints import materialize
 
 DEPTHS_BP = (1000, 1500, 2000, 2500, 3000, 3500, 4000)
@@ -28,13 +29,12 @@ _QUARTER_DAYS = 91
 
 def _daily_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Money per category and date, with the cost of goods and the sales whose cost is known."""
-    require_columns(products, "product_id", "unit_cost")
+    require_columns(sales, "category", "order_date", "gross_cents", "discount_cents")
     return (
-        sales.join(products.select("product_id", "unit_cost"), "product_id", "left")
+        with_costs(sales, products)
         .groupBy("category", "order_date")
         .agg(
-            *sums("gross_cents", "discount_cents"),
-            F.sum(F.col("quantity") * cents("unit_cost")).alias("cost_cents"),
+            *sums("gross_cents", "discount_cents", "cost_cents"),
             sum_if(F.isnotnull("unit_cost"), "gross_cents").alias("costed_cents"),
         )
     )
@@ -168,7 +168,7 @@ def promotion_plan(
     require(budget_cents is None or budget_cents >= 0, "the budget cannot be negative")
     daily = materialize(_daily_costs(sales, products))
     latest = reporting_date(daily, "order_date")
-    first = F.lit(period.first) if period else F.add_months(F.trunc(latest, "quarter"), 3)
+    first = F.lit(period.first) if period else F.add_months(quarter_of(latest), 3)
     last = F.lit(period.last) if period else F.date_sub(F.add_months(first, 3), 1)
     panel = demand.daily_panel(daily, promotions, F.date_add(F.greatest(last, latest), _WEEK))
     panel = materialize(

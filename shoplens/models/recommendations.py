@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.dates import date_of, days_between
-from shoplens.functions.numbers import or_zero, ratio, sums
+from shoplens.functions.numbers import or_zero, ratio
 from shoplens.operators.common.ranking import cumulative, top_per_group
 from shoplens.operators.common.series import overall, reporting_date
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 PAIR = ["customer_id", "product_id"]
 
@@ -42,7 +42,7 @@ def _owned_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
 
-def fit_neighbours(history: DataFrame, neighbours: int = 30) -> DataFrame:
+def fit_neighbours(history: DataFrame, neighbours: int = 10) -> DataFrame:
     """Each product's closest ``neighbour_id`` values, with their chance of being bought near it."""
     require_positive(neighbours=neighbours)
     strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _STRAND))
@@ -76,17 +76,16 @@ def fit_popularity(history: DataFrame) -> DataFrame:
     return ranked.select("product_id", "place", share.alias("share"))
 
 
-def _popular_candidates(history: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
+def _best_sellers(customers: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
     """Enough of the best sellers that ``k`` are left for each customer, whatever they own."""
     places = F.sequence(F.lit(1), F.col("owned") + k)
-    wanted = _owned_counts(history).select("customer_id", F.explode(places).alias("place"))
-    return wanted.join(popularity, "place")
+    return customers.withColumn("place", F.explode(places)).join(popularity, "place").drop("place")
 
 
 def recommend_popular(history: DataFrame, popularity: DataFrame, k: int = 10) -> DataFrame:
     """The advice to beat: for each customer, the ``k`` best sellers that they lack."""
-    lacking = _popular_candidates(history, popularity, k).join(history, PAIR, "anti")
-    return top_per_group(lacking, ["customer_id"], ["place"], k)
+    lacking = _best_sellers(_owned_counts(history), popularity, k).join(history, PAIR, "anti")
+    return top_per_group(lacking, ["customer_id"], [F.desc("share"), "product_id"], k)
 
 
 def recommend(
@@ -98,27 +97,43 @@ def recommend(
     customer owns scores by popularity alone, and so cannot beat the best sellers they lack.
     """
     require_positive(k=k)
-    suggested = history.join(neighbours, "product_id").select(
-        "customer_id", F.col("neighbour_id").alias("product_id"), "chance"
-    )
-    candidates = materialize(
-        suggested.unionByName(history.select(*PAIR, F.lit(1).alias("owned")), True)
-        .unionByName(_popular_candidates(history, popularity, k).select(*PAIR), True)
-        .groupBy(*PAIR)
-        .agg(*sums("chance", "owned"))
+    shares = popularity.select(F.col("product_id").alias("neighbour_id"), "share")
+    lists = write_scratch_table(
+        neighbours.join(shares, "neighbour_id")
+        .groupBy("product_id")
+        .agg(
+            F.collect_list(F.struct("neighbour_id", "chance", "share")).alias("neighbours"),
+            F.sum("chance").alias("explained"),
+        )
     )
+    owned = history.join(lists, "product_id", "left")
     customers = materialize(
-        candidates.groupBy("customer_id").agg(
-            F.sum("owned").alias("products"), or_zero(F.sum("chance")).alias("explained")
+        owned.groupBy("customer_id").agg(
+            F.count("*").alias("owned"), F.avg(1 - or_zero("explained")).alias("unexplained")
         )
     )
-    by_popularity = (F.col("products") - F.col("explained")) * F.col("share")
+
+    by_popularity = (F.col("unexplained") * F.col("share")).alias("by_popularity")
+    suggested = (
+        owned.join(customers, "customer_id")
+        .select("customer_id", "owned", "unexplained", F.inline("neighbours"))
+        .select(
+            "customer_id",
+            F.col("neighbour_id").alias("product_id"),
+            ratio("chance", "owned").alias("by_neighbours"),
+            by_popularity,
+        )
+    )
+    popular = _best_sellers(customers, popularity, k).select(*PAIR, by_popularity)
+    bought = history.select(*PAIR, F.lit(True).alias("bought"))
+    # Single precision keeps the order of addition from deciding between equal scores.
+    score = (or_zero(F.sum("by_neighbours")) + F.max("by_popularity")).cast("float").cast("double")
     scored = (
-        candidates.where(F.isnull("owned"))
-        .join(popularity, "product_id")
-        .join(customers, "customer_id")
-        .withColumn("score", F.round((or_zero("chance") + by_popularity) / F.col("products"), 12))
-        .select(*PAIR, "score")
+        suggested.unionByName(popular, allowMissingColumns=True)
+        .unionByName(bought, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(score.alias("score"), F.count("bought").alias("bought"))
+        .where(F.col("bought") == 0)
     )
     ranked = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return ranked.select("customer_id", "rank_no", "product_id", "score")

@@ -7,32 +7,52 @@ also mines every combination bought on one day.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require, require_columns, require_positive
 from shoplens.functions.numbers import ratio
 from shoplens.operators.common.sets import item_pairs, small_sets
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 
 def _threshold(population: int, at_least: int, one_in: int) -> int:
     return max(at_least, -(-population // one_in))
 
 
-def _frequent(occurrences: DataFrame, threshold: int) -> DataFrame:
-    return materialize(occurrences.groupBy("pattern").count().where(F.col("count") >= threshold))
+def _no_stem() -> Column:
+    return F.lit(-1).cast("long").alias("stem")
 
 
-def _larger_bundles(occurrences: DataFrame, size: int) -> DataFrame:
-    """Within each order, unite the frequent bundles of a size that differ in the last item only."""
+def _next_level(occurrences: DataFrame, levels: list[DataFrame], threshold: int) -> DataFrame:
+    """The frequent patterns among occurrences of a ``stem`` followed by an ``item``.
+
+    Each gets a ``pattern_id``, by which the occurrences of the next level name their stem. The many
+    occurrences thus stay two plain values wide, and only this table spells the ``pattern`` out.
+    """
+    frequent = occurrences.groupBy("stem", "item").count().where(F.col("count") >= threshold)
+    pattern = F.array("item")
+    if levels:
+        stems = levels[-1].select(F.col("pattern_id").alias("stem"), "pattern")
+        frequent, pattern = frequent.join(stems, "stem"), F.concat("pattern", pattern)
+    return write_scratch_table(
+        frequent.withColumns({"pattern": pattern, "pattern_id": F.monotonically_increasing_id()})
+    )
+
+
+def _only_frequent(occurrences: DataFrame, level: DataFrame) -> DataFrame:
+    return occurrences.join(level.select("stem", "item", "pattern_id"), ["stem", "item"])
+
+
+def _larger_bundles(occurrences: DataFrame) -> DataFrame:
+    """Within each order, unite the frequent bundles that differ in their last item only."""
     siblings = materialize(
-        occurrences.groupBy("order_id", F.slice("pattern", 1, size - 1).alias("stem"))
-        .agg(F.sort_array(F.collect_list(F.col("pattern")[size - 1])).alias("items"))
+        occurrences.groupBy("order_id", "stem")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "pattern_id"))).alias("items"))
         .where(F.size("items") > 1)
     )
-    return item_pairs(siblings, "order_id", "stem").select(
-        "order_id", F.concat("stem", F.array("item_a", "item_b")).alias("pattern")
+    return item_pairs(siblings, "order_id").select(
+        "order_id", F.col("item_a.pattern_id").alias("stem"), "item_b.item"
     )
 
 
@@ -55,16 +75,14 @@ def frequent_bundles(
     total = baskets.count()
     threshold = _threshold(total, min_orders, one_in)
 
-    occurrences = baskets.select("order_id", F.explode("items").alias("item")).select(
-        "order_id", F.array("item").alias("pattern")
-    )
-    levels = [_frequent(occurrences, threshold)]
+    occurrences = baskets.select("order_id", _no_stem(), F.explode("items").alias("item"))
+    levels = [_next_level(occurrences, [], threshold)]
     while len(levels) < max_size and not levels[-1].isEmpty():
-        occurrences = _larger_bundles(occurrences.join(levels[-1], "pattern", "semi"), len(levels))
-        levels.append(_frequent(occurrences, threshold))
+        occurrences = _larger_bundles(_only_frequent(occurrences, levels[-1]))
+        levels.append(_next_level(occurrences, levels, threshold))
 
     support = ratio("count", F.lit(total))
-    singles = levels[0].select(F.col("pattern")[0].alias("item"), support.alias("item_support"))
+    singles = levels[0].select("item", support.alias("item_support"))
     return (
         reduce(DataFrame.unionByName, levels)
         .where(F.size("pattern") > 1)
@@ -108,23 +126,22 @@ def purchase_sequences(
     threshold = _threshold(total, min_customers, one_in)
 
     followers = histories.select(
-        "customer_id", F.array("item").alias("pattern"), F.array_min("dates").alias("completed_on")
+        "customer_id", _no_stem(), "item", F.array_min("dates").alias("completed_on")
     )
-    levels = [_frequent(followers, threshold)]
-    steps = histories.join(levels[0].select(F.col("pattern")[0].alias("item")), "item", "semi")
+    levels = [_next_level(followers, [], threshold)]
+    steps = histories.join(levels[0], "item", "semi")
     next_date = F.array_min(F.filter("dates", lambda day: day > F.col("completed_on")))
     while len(levels) < max_length and not levels[-1].isEmpty():
+        stems = _only_frequent(followers, levels[-1]).select(
+            "customer_id", F.col("pattern_id").alias("stem"), "completed_on"
+        )
         followers = (
-            materialize(followers.join(levels[-1], "pattern", "semi"))
+            materialize(stems)
             .join(steps, "customer_id")
             .where(F.col("latest") > F.col("completed_on"))
-            .select(
-                "customer_id",
-                F.concat("pattern", F.array("item")).alias("pattern"),
-                next_date.alias("completed_on"),
-            )
+            .select("customer_id", "stem", "item", next_date.alias("completed_on"))
         )
-        levels.append(_frequent(followers, threshold))
+        levels.append(_next_level(followers, levels, threshold))
 
     return (
         reduce(DataFrame.unionByName, levels)

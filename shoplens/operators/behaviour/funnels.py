@@ -19,9 +19,7 @@ from shoplens.operators.behaviour.sessions import (
     SESSION_GAP,
     SESSION_KEY,
     SLOT_KEY,
-    event_position,
     number_sessions,
-    slot_spans,
     with_slots,
 )
 from shoplens.operators.prepare.events import is_type
@@ -43,29 +41,26 @@ def _earliest(step: str, after: str | None, scope: WindowSpec) -> Column:
     return F.min(F.when(matches, F.col("position"))).over(scope)
 
 
-def _slot_candidates(slotted: DataFrame, steps: Sequence[str], *measures: Column) -> DataFrame:
-    """Slot spans with the ``candidates`` among their events, at most ``n(n+1)/2`` for ``n`` steps.
+def _thin_out(slotted: DataFrame, steps: Sequence[str], keep: Column) -> DataFrame:
+    """The rows to ``keep`` and those that could be a match: ``n(n+1)/2`` positions for ``n`` steps.
 
     A candidate is the first event of a step in its slot, or the first after a candidate for the
     step before.
     """
-    slot = Window.partitionBy(*SLOT_KEY)
+    slot, marked = Window.partitionBy(*SLOT_KEY), slotted
     previous: list[str] = []
-    is_candidate = F.lit(False)
     for number, step in enumerate(steps):
         firsts = {
             f"first_{number}_{n}": _earliest(step, after, slot)
             for n, after in enumerate([None, *previous])
         }
-        slotted, previous = slotted.withColumns(firsts), list(firsts)
-        is_candidate |= is_type(step) & F.col("position").isin(*map(F.col, previous))
-    candidates = F.collect_set(F.when(is_candidate, F.struct("event_type", "position")))
-    return slot_spans(slotted, candidates.alias("candidates"), *measures)
+        marked, previous = marked.withColumns(firsts), list(firsts)
+        keep |= F.col("position").isin(*map(F.col, previous))
+    return marked.where(keep).select(*slotted.columns)
 
 
-def _match_steps(spans: DataFrame, steps: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Unpack the candidates and add ``step_1`` and so on: the position at which a key got there."""
-    rows = spans.select("*", F.inline_outer("candidates")).drop("candidates")
+def _match_steps(rows: DataFrame, steps: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Add ``step_1`` and so on: the position at which the row's key reached each step."""
     previous = None
     for number, step in enumerate(steps, start=1):
         reached = _earliest(step, previous, Window.partitionBy(*keys))
@@ -84,13 +79,14 @@ def funnel_progress(
     """
     require(bool(steps), "a funnel needs at least one step")
     require(within >= timedelta(0), "within cannot be negative")
-    slotted = with_slots(events).where(is_type(*steps)).withColumn("position", F.col("ts"))
+    slotted = with_slots(events).select(*SLOT_KEY, "event_type", F.col("ts").alias("position"))
+    candidates = _thin_out(slotted.where(is_type(*steps)), steps, keep=F.lit(False)).distinct()
     in_time = [
         F.when(F.col(f"step_{number}") <= F.col("step_1") + within, 1).otherwise(0)
         for number in range(1, len(steps) + 1)
     ]
     return (
-        _match_steps(_slot_candidates(slotted, steps), steps, ["user_id"])
+        _match_steps(candidates, steps, ["user_id"])
         .where(F.isnotnull("step_1"))
         .groupBy("user_id")
         .agg(F.max(sum(in_time)).cast("long").alias("funnel_step"))
@@ -122,28 +118,44 @@ def funnel(
     return funnel_report(funnel_progress(events, steps, within), steps)
 
 
+def _checkout_moments(events: DataFrame, gap: timedelta) -> DataFrame:
+    """At most twelve events of each slot: the candidates, and both ends, which delimit sessions."""
+    slot = Window.partitionBy(*SLOT_KEY).orderBy("ts", "event_id")
+    step = F.when(is_type(*CHECKOUT_STEPS), F.col("event_type"))
+    step_before = F.last(step, True).over(slot.rowsBetween(Window.unboundedPreceding, -1))
+    marks = {
+        "position": F.row_number().over(slot),
+        "closes": F.lead("slot").over(slot).isNull(),
+        "new_step": step.isNotNull() & ~step.eqNullSafe(step_before),
+    }
+    at_edge = (F.col("position") == 1) | F.col("closes")
+    slotted = with_slots(events, gap).withColumns(marks).where(at_edge | F.col("new_step"))
+    kept = _thin_out(slotted, list(CHECKOUT_STEPS), keep=at_edge)
+    return kept.withColumns({"started_at": F.col("ts"), "ended_at": F.col("ts")})
+
+
 def checkout_funnel(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Sessions that reach each step to payment, by the week and device on which they start."""
     require_columns(events, "device_kind")
-    steps = list(CHECKOUT_STEPS)
-    slotted = with_slots(events, gap).withColumn("position", event_position())
-    opening = F.min(F.struct("ts", "event_id", "device_kind")).alias("opening")
-    spans = number_sessions(_slot_candidates(slotted, steps, opening), gap)
-    reached = [
-        F.isnotnull(f"step_{number}").alias(name)
-        for number, name in enumerate(CHECKOUT_STEPS.values(), start=1)
-    ]
+    step_no = F.array_position(F.lit(list(CHECKOUT_STEPS)), F.col("event_type"))
+    event = F.struct("ts", "position", step_no.alias("step_no"), "device_kind")
+    opening, steps = F.col("events")[0], F.col("events")["step_no"]
+    reached = F.aggregate(steps, F.lit(0), lambda done, step: done + (step == done + 1).cast("int"))
     return (
-        _match_steps(spans, steps, SESSION_KEY)
-        .groupBy(*SESSION_KEY, *reached)
-        .agg(F.min("opening").alias("opening"))
+        number_sessions(_checkout_moments(events, gap), gap)
+        .groupBy(*SESSION_KEY)
+        .agg(F.sort_array(F.collect_list(event)).alias("events"))
+        .withColumn("reached", reached)
         .groupBy(
-            week_of("opening.ts").alias("week"),
-            or_unknown("opening.device_kind").alias("device_kind"),
+            week_of(opening["ts"]).alias("week"),
+            or_unknown(opening["device_kind"]).alias("device_kind"),
         )
         .agg(
             F.count("*").alias("sessions"),
-            *[F.count_if(name).alias(name) for name in CHECKOUT_STEPS.values()],
+            *[
+                F.count_if(F.col("reached") > done).alias(name)
+                for done, name in enumerate(CHECKOUT_STEPS.values())
+            ],
         )
         .withColumn("completion_rate", ratio("purchased", "carted"))
     )

@@ -1,10 +1,8 @@
-"""Looking a small batch up in a long history."""
+"""Looking the ids of a batch up in a long history."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.common.series import overall
-
 
 def rows_matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of the history whose key occurs in the batch.
@@ -13,11 +11,11 @@ def rows_matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     do, Parquet statistics then skip all but the recent files. The history is the probing side of
     the join, so it is not shuffled as long as Spark finds the batch small enough to broadcast.
     """
-    in_range = F.col(key).between(overall(batch, F.min(key)), overall(batch, F.max(key)))
-    return history.where(in_range).join(batch.select(key).distinct(), key, "semi")
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(low, high))
+    return in_range.join(batch.select(key).distinct(), key, "semi")
 
 
 def not_seen_in(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of the batch whose key the history lacks."""
-    repeats = rows_matching(history.select(key), batch, key)
-    return batch.join(repeats.distinct(), key, "anti")
+    """The rows of the batch whose key the history lacks. The batch is read three times."""
+    return batch.join(rows_matching(history.select(key), batch, key), key, "anti")

@@ -1,10 +1,11 @@
 """Households: accounts that are linked through shared devices or mailboxes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns, require_positive
-from shoplens.functions.numbers import sums
+from shoplens.functions.dates import month_of
+from shoplens.functions.numbers import ratio, sums
 from shoplens.functions.text import folded, non_empty
 from shoplens.operators.common.graph import connected_components
 from shoplens.operators.common.sets import small_sets
@@ -59,3 +60,28 @@ def identity_stitching(
     )
     members = accounts.select("customer_id", "component")
     return members.join(households, "component").drop("component")
+
+
+def household_acquisition(orders: DataFrame, households: DataFrame) -> DataFrame:
+    """Each month's first-time accounts, and how many of them are really new households.
+
+    ``overstatement`` is the share of them whose household had an account that ordered before.
+    """
+    require_columns(orders, "customer_id", "order_date")
+    require_columns(households, "customer_id", "household_id")
+    arrivals = (
+        orders.groupBy("customer_id")
+        .agg(month_of(F.min("order_date")).alias("month"))
+        .join(households.select("customer_id", "household_id"), "customer_id", "left")
+        .groupBy(F.coalesce("household_id", "customer_id").alias("household_id"), "month")
+        .count()
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("household_id")))
+    )
+    return (
+        arrivals.groupBy("month")
+        .agg(
+            F.sum("count").alias("new_accounts"),
+            F.count_if(F.col("month") == F.col("first_month")).alias("new_households"),
+        )
+        .withColumn("overstatement", 1 - ratio("new_households", "new_accounts"))
+    )

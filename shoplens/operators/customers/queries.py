@@ -27,3 +27,9 @@ def identity_stitching(spark: SparkSession, folder: str) -> DataFrame:
     """Every account with the household that shared devices and mailboxes put it in."""
     shop = Shop(spark, folder)
     return households.identity_stitching(shop.events("customer_id"), shop.table("shop_customers"))
+
+
+def household_acquisition(spark: SparkSession, folder: str) -> DataFrame:
+    """How far second accounts overstate the number of new customers in each month."""
+    orders = Shop(spark, folder).orders()
+    return households.household_acquisition(orders, identity_stitching(spark, folder))

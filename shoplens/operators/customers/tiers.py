@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
+from shoplens.functions.dates import quarter_of
 from shoplens.functions.numbers import ratio, sums
 from shoplens.operators.common.time_joins import as_of_join
 from shoplens.operators.common.windows import SplitWindow
@@ -62,7 +63,7 @@ def revenue_by_tier(orders: DataFrame, observations: DataFrame) -> DataFrame:
     )
     still_open = F.isnull("closed_at") | (F.col("ordered_at") < F.col("closed_at"))
     return matched.groupBy(
-        F.trunc(F.col("ordered_at").cast("date"), "quarter").alias("quarter"),
+        quarter_of("ordered_at").alias("quarter"),
         F.coalesce(F.when(still_open, F.col("tier")), F.lit("none")).alias("tier"),
     ).agg(
         F.count("*").alias("orders"),

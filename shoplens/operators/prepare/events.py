@@ -43,6 +43,15 @@ def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
     return F.col("received_at") > F.col("ts") + max_delay
 
 
+def delivery_faults() -> dict[str, Column]:
+    """What can be wrong with a delivery. One that has no time is neither late nor ahead."""
+    return {
+        "incomplete": is_incomplete(),
+        "late": is_late(),
+        "clock_ahead": F.col("ts") > F.col("received_at"),
+    }
+
+
 def incomplete_deliveries(site_events: DataFrame) -> DataFrame:
     """The deliveries that cannot become events, with the first missing field as the ``reason``."""
     require_columns(site_events, *REQUIRED_FIELDS)

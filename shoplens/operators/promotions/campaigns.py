@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
@@ -38,10 +38,8 @@ def with_responses(
     return responses.withColumn("converted", F.col("responses") > 0).drop("responses")
 
 
-def campaign_incrementality(
-    sends: DataFrame, orders: DataFrame, within: timedelta = RESPONSE_TIME
-) -> DataFrame:
-    """Conversion in both groups of each campaign, the revenue it added, and a pooled z-test."""
+def _group_comparison() -> list[Column]:
+    """Aggregates: size and conversion of both groups, the revenue added, and a pooled z-test."""
     groups = {"treated": F.col("treated"), "holdout": ~F.col("treated")}
     converted = F.col("converted")
     size = {name: F.count_if(member) for name, member in groups.items()}
@@ -49,13 +47,32 @@ def campaign_incrementality(
     spend = {name: ratio(sum_if(groups[name], "response_cents"), size[name]) for name in groups}
     pooled = ratio(F.count_if(converted), F.count("*"))
     variance = pooled * (1 - pooled) * sum(ratio(F.lit(1), n) for n in size.values())
-    return (
-        with_responses(first_sends(sends), orders, within)
-        .groupBy("campaign")
-        .agg(
-            *[size[name].alias(f"{name}_customers") for name in groups],
-            *[rate[name].alias(f"{name}_rate") for name in groups],
-            (size["treated"] * (spend["treated"] - spend["holdout"])).alias("incremental_cents"),
-            ratio(rate["treated"] - rate["holdout"], F.sqrt(variance)).alias("z_score"),
-        )
-    )
+    return [
+        *[size[name].alias(f"{name}_customers") for name in groups],
+        *[rate[name].alias(f"{name}_rate") for name in groups],
+        (size["treated"] * (spend["treated"] - spend["holdout"])).alias("incremental_cents"),
+        ratio(rate["treated"] - rate["holdout"], F.sqrt(variance)).alias("z_score"),
+    ]
+
+
+def campaign_incrementality(
+    sends: DataFrame, orders: DataFrame, within: timedelta = RESPONSE_TIME
+) -> DataFrame:
+    """Conversion in both groups of each campaign, the revenue it added, and a z-score."""
+    responses = with_responses(first_sends(sends), orders, within)
+    return responses.groupBy("campaign").agg(*_group_comparison())
+
+
+def campaign_fatigue(
+    sends: DataFrame, orders: DataFrame, within: timedelta = RESPONSE_TIME
+) -> DataFrame:
+    """The effect of an offer by the number of offers that the customer had been sent before.
+
+    Groups are drawn afresh for every campaign, so they are comparable within each row.
+    """
+    # A customer has one first send per campaign, which keeps this window small.
+    history = Window.partitionBy("customer_id").orderBy("sent_at", "send_id")
+    earlier = F.count_if("treated").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    counted = first_sends(sends).withColumn("earlier_offers", earlier)
+    responses = with_responses(counted, orders, within)
+    return responses.groupBy("earlier_offers").agg(*_group_comparison())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.prepare.orders import booked_orders
-from shoplens.operators.promotions import campaigns, coupons, discounts, lift, prices
+from shoplens.operators.promotions import audiences, campaigns, coupons, discounts, lift, prices
 from shoplens.shop import Shop
 from shoplens.sources.checkpoints import materialize
 
@@ -67,3 +67,15 @@ def true_discount_audit(spark: SparkSession, folder: str) -> DataFrame:
         shop.table("price_changes"),
         shop.table("products"),
     )
+
+
+def promotion_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each promotion's new, active and lapsed buyers, and how many order again within 90 days."""
+    shop = Shop(spark, folder)
+    return audiences.promotion_audiences(shop.sales("category"), shop.table("promotions"))
+
+
+def campaign_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether offers lose their effect on customers who have had many."""
+    shop = Shop(spark, folder)
+    return campaigns.campaign_fatigue(shop.table("campaign_sends"), shop.orders())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import or_zero, ratio
-from shoplens.operators.prepare.events import is_incomplete, is_late
+from shoplens.operators.prepare.events import delivery_faults
 from shoplens.operators.prepare.orders import line_faults
 
 
@@ -67,17 +67,7 @@ def input_quality_audit(
             {"guest": F.isnull("customer_id"), "no_date": F.isnull("ordered_at")},
             {"no_customer": _dangling(known_buyers, "customer_id", customers)},
         ),
-        _audit_table(
-            "site_events",
-            site_events,
-            "event_id",
-            {
-                "incomplete": is_incomplete(),
-                "late": is_late(),
-                "clock_ahead": F.col("ts") > F.col("received_at"),
-            },
-            {},
-        ),
+        _audit_table("site_events", site_events, "event_id", delivery_faults(), {}),
     ]
     return (
         reduce(DataFrame.unionByName, tables)

@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators.retention import cohorts, first_orders, lifecycle, repurchase, rfm
+from shoplens.operators.retention import (
+    activation,
+    cohorts,
+    first_orders,
+    lifecycle,
+    repurchase,
+    rfm,
+)
 from shoplens.shop import Shop
 
 
@@ -69,3 +76,9 @@ def winback_targets(spark: SparkSession, folder: str) -> DataFrame:
 def first_order_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Which kinds of first order bring customers who come back within a year."""
     return first_orders.first_order_retention(Shop(spark, folder).sales("category"))
+
+
+def signup_activation(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new accounts that place an order within 30 days."""
+    shop = Shop(spark, folder)
+    return activation.signup_activation(shop.table("shop_customers"), shop.orders())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators.sales import order_values, outlets, products, totals
+from shoplens.operators.sales import concentration, margins, order_values, outlets, products, totals
 from shoplens.shop import Shop
 from shoplens.sources import order_feed
 
@@ -38,3 +38,19 @@ def sales_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
     documents = order_feed.valid_documents(order_feed.parse_messages(shop.table("order_feed")))
     standing = order_feed.standing_orders(order_feed.latest_documents(documents))
     return outlets.sales_channel_mix(shop.orders(), standing)
+
+
+def category_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly list value as discounts, refunds, cost of goods and margin."""
+    shop = Shop(spark, folder)
+    return margins.category_margins(shop.sales("category"), shop.table("products"))
+
+
+def return_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's return rate, and whether it stands out from that of its category."""
+    return margins.return_hotspots(Shop(spark, folder).sales("category"))
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each year's revenue that each tenth of its buyers brings."""
+    return concentration.revenue_concentration(Shop(spark, folder).orders())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.dates import Period
-from shoplens.operators.stagnation import bridges, growth, seasons
+from shoplens.operators.stagnation import bridges, growth, renewal, seasons
 from shoplens.shop import Shop
 
 # The periods that the bridges compare unless they are given others.
@@ -60,3 +60,14 @@ def revenue_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, seasonal index and adjusted revenue per category and month."""
     return seasons.seasonal_adjustment(Shop(spark, folder).sales("category"))
+
+
+def cohort_revenue_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarterly revenue by the year its buyers were won, and how much of it each layer keeps."""
+    return renewal.cohort_revenue_layers(Shop(spark, folder).orders())
+
+
+def range_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each category's quarterly revenue that products in their first year bring."""
+    shop = Shop(spark, folder)
+    return renewal.range_freshness(shop.sales("category"), shop.table("products"))

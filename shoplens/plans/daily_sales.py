@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.sales.totals import daily_category_sales
-from shoplens.plans.ledger import book_lines
+from shoplens.plans.ledger import batch_lines, book_lines
 from shoplens.shop import Shop
 from shoplens.sources.arrivals import BATCHES, arrival_batches
 from shoplens.sources.checkpoints import scratch_folder
@@ -41,7 +41,7 @@ def daily_sales_refresh(
     products = shop.table("products")
     done = store.progress.get("loaded_until")
     for until, (lines, orders) in arrival_batches(exports, "loaded_at", done, batches):
-        booked = book_lines(store, lines, orders)
+        booked = book_lines(store, batch_lines(lines), orders)
         _restate_days(store, with_attributes(booked, products, "product_id", ["category"]))
         store.commit(loaded_until=until)
     return store.read(DAILY_SALES)

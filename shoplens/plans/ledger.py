@@ -17,26 +17,31 @@ WAITING_LINES = Table(
 SEEN_LINES = Table("seen_lines", "line_id bigint")
 
 
-def unseen_lines(store: BatchStore, order_lines: DataFrame) -> DataFrame:
-    """The lines of a batch that no earlier batch had, for sources that may deliver one again."""
-    seen = store.read(SEEN_LINES)
-    store.append(SEEN_LINES, order_lines)
-    return not_seen_in(order_lines, seen, "line_id")
+def batch_lines(order_lines: DataFrame) -> DataFrame:
+    """The valid lines of a batch of raw ones, each once, ready to be read several times."""
+    return materialize(priced_lines(order_lines))
 
 
-def book_lines(store: BatchStore, order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Take in new raw lines and orders, and return the lines that count as sales from now on.
+def unseen_lines(store: BatchStore, lines: DataFrame) -> DataFrame:
+    """The ``batch_lines`` that no earlier batch had, for sources that may deliver one again."""
+    fresh = materialize(not_seen_in(lines, store.read(SEEN_LINES), "line_id"))
+    store.append(SEEN_LINES, fresh)
+    return fresh
+
+
+def book_lines(store: BatchStore, lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Take in new ``batch_lines`` and raw orders; return the lines that are sales from now on.
 
     A line waits for its order for as long as it takes. Orders without a customer or time are
     remembered too, so that their lines are let go instead of waiting for ever.
     """
     waiting = store.read(WAITING_LINES)
-    lines = priced_lines(order_lines).select(*waiting.columns)
-    earlier_orders = rows_matching(store.read(ORDERS), order_lines, "order_id")
+    earlier_orders = rows_matching(store.read(ORDERS), lines, "order_id")
     new_orders, _ = store.append(ORDERS, shop_orders)
     orders = new_orders.unionByName(earlier_orders).distinct().withColumn("arrived", F.lit(True))
 
-    matched = materialize(lines.unionByName(waiting).join(orders, "order_id", "left"))
+    unbooked = lines.select(*waiting.columns).unionByName(waiting)
+    matched = materialize(unbooked.join(orders, "order_id", "left"))
     store.replace(WAITING_LINES, matched.where(F.isnull("arrived")))
     return (
         matched.dropna(subset=["customer_id", "ordered_at"])

@@ -39,3 +39,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def write_scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, whose size Spark knows when it plans a join.
+
+    A lookup table that turns out small is then broadcast without the other side being shuffled
+    first. Unlike checkpoints, these tables are not cleaned up by Spark.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

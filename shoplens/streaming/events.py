@@ -18,6 +18,7 @@ from shoplens.operators.prepare.events import (
     is_late,
     normalise_events,
 )
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.runner import start_stream
@@ -56,9 +57,8 @@ def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[d
 def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     """Store the first complete and timely delivery of each event that is new."""
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
-    fresh = not_seen_in(timely, store.read(EVENTS), "event_id")
-    firsts = least_per_key(fresh, ["event_id"], _FIELDS, nullable=["product_id"])
-    events, days = store.append(EVENTS, firsts)
+    firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=["product_id"]))
+    events, days = store.append(EVENTS, not_seen_in(firsts, store.read(EVENTS), "event_id"))
     return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplens.functions.numbers import sums
 from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.promotions.lift import is_running
-from shoplens.plans.ledger import book_lines, unseen_lines
+from shoplens.plans.ledger import batch_lines, book_lines, unseen_lines
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.runner import start_stream
 
@@ -54,7 +54,7 @@ def start_promotion_monitor(
         lines, orders = (
             rows.where(F.isnotnull(side)).select(f"{side}.*") for side in ("line", "order")
         )
-        booked = book_lines(store, unseen_lines(store, lines), orders)
+        booked = book_lines(store, unseen_lines(store, batch_lines(lines)), orders)
         sales = with_attributes(booked, products, "product_id", ["category"])
         _add_to_totals(store, sales, promotions)
 

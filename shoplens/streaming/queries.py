@@ -11,7 +11,7 @@ from shoplens.sources.arrivals import BATCHES
 from shoplens.sources.checkpoints import scratch_folder
 from shoplens.sources.store import BatchStore
 from shoplens.sources.tables import read_table
-from shoplens.streaming import promotions, purchases, reminders, sessions, traffic
+from shoplens.streaming import health, promotions, purchases, reminders, sessions, traffic
 from shoplens.streaming.events import View, set_aside, start_event_stream
 from shoplens.streaming.runner import replay
 
@@ -80,3 +80,15 @@ def stream_promotion_monitor(
     exports = ["order_lines", "shop_orders"]
     replay(spark, folder, exports, "loaded_at", f"{output}/landing", start, batches)
     return BatchStore(spark, output).read(promotions.PROMOTION_DAYS)
+
+
+def stream_tracker_health(
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Count the tracker's deliveries and their faults in every hour that is over."""
+    output = output or scratch_folder(spark)
+    start = partial(health.start_health_monitor, folder=output)
+    layout = health.hourly_health(read_table(spark, folder, "site_events")).limit(0)
+    if not replay(spark, folder, ["site_events"], "received_at", f"{output}/landing", start, batches):
+        return layout
+    return spark.read.schema(layout.schema).parquet(f"{output}/tracker_health")

@@ -56,11 +56,12 @@ def replay(
     landing: str,
     start: Callable[..., StreamingQuery],
     batches: int = BATCHES,
-) -> None:
+) -> bool:
     """Backfill a streaming job from stored raw tables, in their order of arrival.
 
     Rows that have not been replayed yet are copied unchanged to the landing folder, in batches.
     After each, ``start`` is given one stream per table, resumes from its checkpoint and stops.
+    Returns whether the job has ever had anything to run on.
     """
 
     def catch_up() -> None:
@@ -75,3 +76,4 @@ def replay(
             rows.write.parquet(f"{landing}/{name}/{log.version + 1:09d}", mode="overwrite")
         log.commit(until=until)
         catch_up()
+    return log.version > 0
