@@ -35,7 +35,7 @@ def _daily_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category", "order_date")
         .agg(
             *sums("gross_cents", "discount_cents", "cost_cents"),
-            sum_if(F.isnotnull("unit_cost"), "gross_cents").alias("costed_cents"),
+            sum_if(F.isnotnull("cost_cents"), "gross_cents").alias("costed_cents"),
         )
     )
 

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from shoplens.session import build_session
+from shoplens.sources.store import BatchStore
+from tests.frames import Frames
 from tests.shops import awkward_tables, write_shop
 
 
@@ -24,6 +26,28 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def make(spark) -> Frames:
+    return Frames(spark)
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Arrange for a job to fail once, when all but the commit of one of its batches is done."""
+    commit = BatchStore.commit
+
+    def arrange(folder: str, version: int) -> None:
+        def failing(store: BatchStore, **progress) -> None:
+            if (store.folder, store.version + 1) == (folder, version):
+                monkeypatch.setattr(BatchStore, "commit", commit)
+                raise InterruptedError("stopped for the test")
+            commit(store, **progress)
+
+        monkeypatch.setattr(BatchStore, "commit", failing)
+
+    return arrange
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

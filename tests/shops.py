@@ -32,6 +32,15 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def arrived_by(tables: dict[str, list[dict]], time: datetime) -> dict[str, list[dict]]:
+    """The tables as they stood at an earlier time."""
+
+    def known(row: dict) -> bool:
+        return all(row.get(name, time) <= time for name in ("received_at", "loaded_at", "signed_up_at"))
+
+    return {name: list(filter(known, rows)) for name, rows in tables.items()}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Tables full of nulls, copies, hot keys, ties, and gaps of exactly a limit's length."""
     return _AwkwardShop(seed).tables()

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from functools import cache
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from shoplens.definitions import sql_definitions
@@ -37,6 +38,12 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
     return database(folder).execute(sql.format_map(subqueries)).fetchall()
 
 
+def sql_frame(folder: str, sql: str) -> pd.DataFrame:
+    """The same as a pandas frame."""
+    columns = [row[0] for row in sql_rows(folder, f"DESCRIBE {sql}")]
+    return pd.DataFrame(sql_rows(folder, sql), columns=columns)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
