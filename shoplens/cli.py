@@ -50,8 +50,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if writes_outputs:
         options["output"] = output
 
-    result = job(build_session(f"shoplens {job.__name__}"), folder, **options)
+    spark = build_session(f"shoplens {job.__name__}")
+    result = job(spark, folder, **options)
     if output is None:
         result.show(truncate=40)
     elif not writes_outputs:
-        OutputFolder(output).table(job.__name__, result)
+        OutputFolder(spark, output).table(job.__name__, result)

@@ -53,10 +53,9 @@ def revenue_forecast(
 
 def forecast_errors(test: DataFrame) -> DataFrame:
     """Each category's revenue in the test, and the total absolute error of both forecasts."""
+    actual = F.col("actual_cents")
     return test.groupBy("category").agg(
         *sums("actual_cents"),
-        *[
-            F.sum(F.abs(F.col(f"{kind}_cents") - F.col("actual_cents"))).alias(f"{kind}_error_cents")
-            for kind in ("forecast", "naive")
-        ],
+        F.sum(F.abs(F.col("forecast_cents") - actual)).alias("forecast_error_cents"),
+        F.sum(F.abs(F.col("naive_cents") - actual)).alias("naive_error_cents"),
     )

@@ -38,7 +38,8 @@ def _spans(events: DataFrame) -> DataFrame:
     """Numbered slot spans, cut once more after a slot's first cart so that none straddles it."""
     cart = F.struct("ts", "event_id", "product_id", "value_cents", "device_kind")
     landing = F.struct("ts", "event_id", "channel")
-    first_cart = F.min(F.when(is_type("cart"), event_position())).over(Window.partitionBy(*SLOT_KEY))
+    slot = Window.partitionBy(*SLOT_KEY)
+    first_cart = F.min(F.when(is_type("cart"), event_position())).over(slot)
     slotted = (
         with_slots(events)
         .withColumn("channel", F.when(F.isnotnull("landing_url"), marketing_channel("landing_url")))

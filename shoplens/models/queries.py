@@ -34,7 +34,7 @@ UPLIFT_TEST_FROM = date(2024, 7, 1)
 
 def churn_prediction(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Predict who will not order for 180 days; return the test on the latest 180."""
-    out = OutputFolder.of(spark, output)
+    out = OutputFolder(spark, output)
     snapshots = customer_snapshots(Shop(spark, folder).orders("segment"))
     model = churn.fit_churn_model(snapshot(snapshots, *TRAINING))
     out.model("churn_model", model)
@@ -50,7 +50,7 @@ def customer_value_forecast(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Predict each customer's revenue over 180 days; return the test on the latest 180."""
-    out = OutputFolder.of(spark, output)
+    out = OutputFolder(spark, output)
     snapshots = customer_snapshots(Shop(spark, folder).orders("segment"))
     model = customer_value.fit_value_model(snapshot(snapshots, *TRAINING))
     out.model("value_model", model)
@@ -64,11 +64,12 @@ def customer_value_forecast(
 
 def customer_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Put every customer in one of five groups of similar recency, frequency and spend."""
-    out = OutputFolder.of(spark, output)
+    out = OutputFolder(spark, output)
     totals = customer_totals(Shop(spark, folder).orders())
     customers = materialize(totals.select("customer_id", *MEASURES))
     if customers.isEmpty():
-        return out.table("customer_clusters", customers.withColumn("cluster_no", F.col("orders")))
+        unassigned = customers.withColumn("cluster_no", F.lit(None).cast("long"))
+        return out.table("customer_clusters", unassigned)
     model = clusters.fit_clusters(customers)
     out.model("cluster_model", model)
     profiles = out.table("cluster_profiles", clusters.cluster_profiles(model, customers))
@@ -82,12 +83,13 @@ def product_recommendations(
 
     With ``holdout_days`` at 0, nothing is held out and the advice is for use today.
     """
-    out = OutputFolder.of(spark, output)
+    out = OutputFolder(spark, output)
     history, later = recommendations.split_purchases(Shop(spark, folder).sales(), holdout_days)
     neighbours = out.table("product_neighbours", recommendations.fit_neighbours(history))
     popularity = out.table("product_popularity", recommendations.fit_popularity(history))
 
-    advice = out.table("recommendations", recommendations.recommend(history, neighbours, popularity))
+    advice = recommendations.recommend(history, neighbours, popularity)
+    advice = out.table("recommendations", advice)
     baseline = recommendations.recommend_popular(history, popularity)
     model_hits, baseline_hits = (
         recommendations.hit_counts(rows, later).withColumn("method", F.lit(method))
@@ -101,7 +103,7 @@ def session_purchase_propensity(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Predict at the first add to cart whether a session buys; return the latest three weeks."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     events = shop.events(*propensity.EVENT_FIELDS)
     training, test = propensity.cart_sessions(events, shop.table("products"))
     model = propensity.fit_propensity_model(training)
@@ -116,7 +118,7 @@ def campaign_uplift(
     spark: SparkSession, folder: str, output: str | None = None, test_from: date = UPLIFT_TEST_FROM
 ) -> DataFrame:
     """Learn from earlier campaigns whom an offer sways; return the scores of the later sends."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     training, test = uplift.campaign_examples(
         shop.table("campaign_sends"), shop.orders(), shop.table("shop_customers"), test_from
     )
@@ -136,7 +138,7 @@ def repeat_purchase_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Forecast each category's next four weeks; return the test on the latest four."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     test, future = forecast.revenue_forecast(shop.sales("category"), shop.table("promotions"))
     out.table("revenue_forecast", future)
     out.table("forecast_errors", forecast.forecast_errors(test))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.dates import date_of, days_between
 from shoplens.functions.numbers import or_zero, ratio
-from shoplens.operators.common.ranking import cumulative, top_per_group
+from shoplens.operators.common.ranking import top_per_group, with_places
 from shoplens.operators.common.series import overall, reporting_date
 from shoplens.sources.checkpoints import materialize, write_scratch_table
 
@@ -69,9 +69,7 @@ def fit_neighbours(history: DataFrame, neighbours: int = 10) -> DataFrame:
 def fit_popularity(history: DataFrame) -> DataFrame:
     """Each product's ``share`` of all purchases, and its ``place`` by distinct buyers."""
     buyers = materialize(history.groupBy("product_id").count())
-    ranked = cumulative(
-        buyers.withColumn("falling", -F.col("count")), ["falling", "product_id"], F.lit(1), "place"
-    )
+    ranked = with_places(buyers, "count", "product_id")
     share = ratio("count", overall(buyers, F.sum("count")))
     return ranked.select("product_id", "place", share.alias("share"))
 

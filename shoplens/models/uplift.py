@@ -14,7 +14,7 @@ from shoplens.functions.checks import require_columns
 from shoplens.functions.dates import date_of
 from shoplens.functions.numbers import BASIS_POINTS, or_zero, quotient, ratio, sums
 from shoplens.models.classifiers import fit_classifier, with_probability
-from shoplens.operators.common.ranking import cumulative
+from shoplens.operators.common.ranking import with_places
 from shoplens.operators.common.series import overall
 from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.promotions.campaigns import RESPONSE_TIME, first_sends, with_responses
@@ -87,9 +87,7 @@ def score_uplift(models: dict[str, PipelineModel], examples: DataFrame) -> DataF
 
 def effect_by_decile(scores: DataFrame) -> DataFrame:
     """Predicted and observed effect in each tenth of the sends, the most promising first."""
-    ranked = cumulative(
-        scores.withColumn("falling", -F.col("uplift")), ["falling", "send_id"], F.lit(1), "place"
-    )
+    ranked = with_places(scores, "uplift", "send_id")
     decile = quotient((F.col("place") - 1) * 10, overall(scores, F.count("*"))) + 1
     treated_rate, holdout_rate = (
         F.avg(F.when(F.col("treated") == flag, F.col("converted").cast("int")))

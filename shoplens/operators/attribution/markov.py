@@ -18,7 +18,7 @@ from shoplens.operators.common.windows import SplitWindow
 from shoplens.sources.checkpoints import materialize
 
 # The most channels whose chain is solved as one matrix in memory.
-MAX_DENSE_CHANNELS = 2_000
+MAX_DENSE_CHANNELS = 1_000
 _NEGLIGIBLE = 1e-13
 
 
@@ -66,7 +66,7 @@ def _solve_sparse(channels: DataFrame, moves: DataFrame) -> DataFrame:
     def added_up(terms: DataFrame) -> DataFrame:
         return materialize(terms.groupBy("channel", "target").agg(F.sum("weight").alias("weight")))
 
-    visits = channels.select("channel", F.col("channel").alias("target"), F.lit(1.0).alias("weight"))
+    visits = channels.select("channel", "channel", F.lit(1.0)).toDF(*moves.columns)
     power = materialize(moves)
     while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
         visits = added_up(visits.unionByName(times(power, visits)))

@@ -80,7 +80,7 @@ def similar_products(
         similarity.alias("similarity"),
     )
     # One division of whole numbers ranks like the similarity, and keeps equal values equal where
-    # a square root could round them apart.
+    # a square root could set them a hair apart.
     strength = ratio(F.col("shared_users") * F.col("shared_users"), "partner_viewers")
     ranked = top_per_group(partners, ["product_id"], [strength.desc(), "similar_id"], k)
     return ranked.select("product_id", "rank_no", "similar_id", "shared_users", "similarity")

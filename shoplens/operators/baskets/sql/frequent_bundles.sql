@@ -4,7 +4,8 @@ WITH RECURSIVE baskets AS (
     SELECT * FROM (SELECT DISTINCT order_id, product_id FROM sales_lines)
     QUALIFY count(*) OVER (PARTITION BY order_id) <= 100
 ), items AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS n, count(DISTINCT order_id) OVER () AS total
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+           count(DISTINCT order_id) OVER () AS total
     FROM baskets
 ), grown AS (
     SELECT order_id, [product_id] AS members, n, total, n / total AS by_chance FROM items

@@ -3,7 +3,8 @@
 WITH RECURSIVE bought AS (
     SELECT DISTINCT customer_id, category, order_date FROM sales_lines
 ), followed AS (
-    SELECT customer_id, category AS route, 1::BIGINT AS route_length, min(order_date) AS completed_on
+    SELECT customer_id, category AS route, 1::BIGINT AS route_length,
+           min(order_date) AS completed_on
     FROM bought GROUP BY customer_id, category
     UNION ALL
     SELECT f.customer_id, route || '>' || category, route_length + 1, min(order_date)

@@ -13,7 +13,8 @@ SELECT a.product_id,
        row_number() OVER (
            PARTITION BY a.product_id ORDER BY count(*) * count(*) / b.n DESC, b.product_id
        ) AS rank_no,
-       b.product_id AS similar_id, count(*) AS shared_users, count(*) / sqrt(a.n * b.n) AS similarity
+       b.product_id AS similar_id, count(*) AS shared_users,
+       count(*) / sqrt(a.n * b.n) AS similarity
 FROM counted a JOIN counted b ON a.user_id = b.user_id AND a.product_id <> b.product_id
 GROUP BY a.product_id, b.product_id, a.n, b.n
 HAVING count(*) >= 2

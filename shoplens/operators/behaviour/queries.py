@@ -86,7 +86,7 @@ def robot_users(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a sketch of each day's users, and estimate daily, weekly and monthly users from it."""
     daily = sketches.daily_user_sketches(Shop(spark, folder).events())
-    stored = OutputFolder.of(spark, output).table("daily_user_sketches", daily)
+    stored = OutputFolder(spark, output).table("daily_user_sketches", daily)
     return sketches.approx_active_users(stored)
 
 
@@ -94,5 +94,5 @@ def approx_brand_overlap(spark: SparkSession, folder: str, output: str | None =
     """Store a sketch of each brand's viewers, and estimate the overlap of every two brands."""
     shop = Shop(spark, folder)
     audiences = sketches.brand_audience_sketches(shop.events("product_id"), shop.table("products"))
-    stored = OutputFolder.of(spark, output).table("brand_audience_sketches", audiences)
+    stored = OutputFolder(spark, output).table("brand_audience_sketches", audiences)
     return sketches.approx_brand_overlap(stored)

@@ -4,7 +4,8 @@ SELECT term, count(*) AS searches, count(DISTINCT user_id) AS users,
        count(*) FILTER (later_events = 0) AS exits, count(*) FILTER (next_step = 'cart') AS carted,
        carted / searches AS cart_rate
 FROM (
-    SELECT user_id, event_type, lower(trim(regexp_replace(search_term, ' +', ' ', 'g'), ' ')) AS term,
+    SELECT user_id, event_type,
+           lower(trim(regexp_replace(search_term, ' +', ' ', 'g'), ' ')) AS term,
            count(*) OVER later AS later_events,
            first_value(CASE WHEN event_type IN ('search', 'cart') THEN event_type END IGNORE NULLS)
                OVER later AS next_step

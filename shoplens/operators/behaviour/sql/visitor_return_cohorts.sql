@@ -11,7 +11,8 @@ WITH weekly AS (
         min(week)::TIMESTAMP, (max(ts)::DATE - 6)::TIMESTAMP, INTERVAL 7 DAY))::DATE AS week
     FROM weekly
 )
-SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS week_offset, count(*) AS cohort_size,
+SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS week_offset,
+       count(*) AS cohort_size,
        count(*) FILTER (list_contains(active_weeks, week)) AS visitors,
        visitors / cohort_size AS return_rate,
        count(*) FILTER (first_bought <= week) AS buyers_so_far

@@ -1,7 +1,5 @@
 """One row per visitor: their profile, and whether they look like a robot."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

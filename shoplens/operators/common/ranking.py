@@ -56,6 +56,14 @@ def cumulative(
     return window.running_total(materialize(ranged), {name: value}).drop("_range")
 
 
+def with_places(
+    rows: DataFrame, measure: str, tie_break: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add every row's ``place`` by falling measure, counted from 1."""
+    falling = rows.withColumn("_falling", -F.col(measure))
+    return cumulative(falling, ["_falling", tie_break], F.lit(1), "place", keys).drop("_falling")
+
+
 def discrete_percentile(value: str, percent: int) -> Column:
     """Aggregate: the least value with ``percent`` of the rows at or below it.
 

@@ -14,7 +14,7 @@ def _tier_observations(shop: Shop) -> DataFrame:
 def customer_tier_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the dated history of every customer's loyalty tier."""
     history = tiers.customer_tier_history(_tier_observations(Shop(spark, folder)))
-    return OutputFolder.of(spark, output).table("customer_tier_history", history)
+    return OutputFolder(spark, output).table("customer_tier_history", history)
 
 
 def revenue_by_tier(spark: SparkSession, folder: str) -> DataFrame:

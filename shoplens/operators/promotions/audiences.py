@@ -37,6 +37,7 @@ def promotion_audiences(
         .otherwise("active")
     )
     observed = days_between("order_date", reporting_date(days, "order_date")) >= return_days
+    came_back = F.col("days_to_next") <= return_days
     return (
         days.withColumn("category", F.explode("discounted"))
         .join(promotions.select("promo_id", "category", "start_date", "end_date"), "category")
@@ -49,7 +50,7 @@ def promotion_audiences(
         .agg(
             F.count("*").alias("buyers"),
             F.count_if("observed").alias("observed"),
-            F.count_if(F.col("observed") & (F.col("days_to_next") <= return_days)).alias("repeaters"),
+            F.count_if(F.col("observed") & came_back).alias("repeaters"),
         )
         .withColumn("repeat_rate", ratio("repeaters", "observed"))
     )

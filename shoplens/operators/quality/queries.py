@@ -14,7 +14,7 @@ def input_quality_audit(spark: SparkSession, folder: str, output: str | None = N
     """Check the columns and types of the raw tables, then write and return their fault counts."""
     tables = [read_table(spark, folder, name, exact_types=True) for name in AUDITED_TABLES]
     report = audit.input_quality_audit(*tables)
-    return OutputFolder.of(spark, output).table("input_quality_audit", report)
+    return OutputFolder(spark, output).table("input_quality_audit", report)
 
 
 def tracking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

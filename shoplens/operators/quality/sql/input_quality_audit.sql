@@ -31,6 +31,8 @@ WITH line_checks AS (
 )
 SELECT table_name, check_name, checked, failed, failed / nullif(checked, 0) AS failed_share
 FROM (
-    UNPIVOT (FROM line_checks UNION ALL BY NAME FROM order_checks UNION ALL BY NAME FROM event_checks)
+    UNPIVOT (
+        FROM line_checks UNION ALL BY NAME FROM order_checks UNION ALL BY NAME FROM event_checks
+    )
     ON COLUMNS(* EXCLUDE (table_name, checked)) INTO NAME check_name VALUE failed
 )

@@ -2,9 +2,12 @@
 -- below a value exactly if its share of the customers does.
 -- uses: order_totals
 WITH buyers AS (
-    SELECT days_ago, customer_id, min(date_diff('day', order_date, as_of) - days_ago) AS recency_days,
+    SELECT days_ago, customer_id,
+           min(date_diff('day', order_date, as_of) - days_ago) AS recency_days,
            count(*) AS orders, sum(net_cents)::BIGINT AS net_cents
-    FROM (SELECT *, max(order_date) OVER () AS as_of, unnest([0, 365]) AS days_ago FROM order_totals)
+    FROM (
+        SELECT *, max(order_date) OVER () AS as_of, unnest([0, 365]) AS days_ago FROM order_totals
+    )
     WHERE as_of - order_date >= days_ago
     GROUP BY days_ago, customer_id
 ), scores AS (

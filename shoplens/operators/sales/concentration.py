@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
 from shoplens.functions.numbers import quotient, ratio, sums
-from shoplens.operators.common.ranking import cumulative
+from shoplens.operators.common.ranking import with_places
 from shoplens.sources.checkpoints import materialize
 
 
@@ -16,13 +16,7 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     spend = materialize(orders.groupBy(year, "customer_id").agg(*sums("net_cents")))
     # One row per year of data, so always small enough to broadcast.
     sizes = F.broadcast(spend.groupBy("year").count())
-    ranked = cumulative(
-        spend.withColumn("falling", -F.col("net_cents")),
-        ["falling", "customer_id"],
-        F.lit(1),
-        "place",
-        keys=["year"],
-    )
+    ranked = with_places(spend, "net_cents", "customer_id", keys=["year"])
     decile = quotient((F.col("place") - 1) * 10, F.col("count")) + 1
     year_cents = F.sum("net_cents").over(Window.partitionBy("year"))
     return (

@@ -29,6 +29,7 @@ def category_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     money = ("gross_cents", "discount_cents")
     require_columns(sales, "order_date", "category", "returned", "net_cents", *money)
     kept, costed = ~F.col("returned"), F.isnotnull("cost_cents")
+    costed_revenue = F.col("margin_cents") + F.col("cost_cents")
     return (
         with_costs(sales, products)
         .groupBy(month_of("order_date").alias("month"), "category")
@@ -39,7 +40,7 @@ def category_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
             sum_if(kept, "cost_cents").alias("cost_cents"),
             sum_if(kept, F.col("net_cents") - F.col("cost_cents")).alias("margin_cents"),
         )
-        .withColumn("margin_rate", ratio("margin_cents", F.col("margin_cents") + F.col("cost_cents")))
+        .withColumn("margin_rate", ratio("margin_cents", costed_revenue))
     )
 
 

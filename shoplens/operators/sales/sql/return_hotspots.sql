@@ -6,7 +6,8 @@ WITH counts AS (
     FROM sales_lines GROUP BY product_id, category
 ), peers AS (
     SELECT *, nullif(sum(lines) OVER w - lines, 0) AS peer_lines,
-           sum(returns) OVER w - returns AS peer_returns, sum(returns) OVER w / sum(lines) OVER w AS p
+           sum(returns) OVER w - returns AS peer_returns,
+           sum(returns) OVER w / sum(lines) OVER w AS p
     FROM counts
     WINDOW w AS (PARTITION BY category)
 )

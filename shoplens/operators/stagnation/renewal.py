@@ -17,9 +17,10 @@ def cohort_revenue_layers(orders: DataFrame) -> DataFrame:
     ``revenue_retention`` is a layer's revenue over its own a year earlier. Revenue stalls when the
     newest layer only just makes up for what the older ones lose.
     """
+    won_in = F.year("cohort").cast("long").alias("won_in")
     layers = materialize(
         customer_months(orders)
-        .groupBy(quarter_of("month").alias("quarter"), F.year("cohort").cast("long").alias("won_in"))
+        .groupBy(quarter_of("month").alias("quarter"), won_in)
         .agg(
             F.count_distinct("customer_id").alias("buyers"),
             *sums("net_cents"),

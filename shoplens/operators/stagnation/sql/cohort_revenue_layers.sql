@@ -7,7 +7,8 @@ WITH layers AS (
     WHERE (date_trunc('quarter', month) + INTERVAL 2 MONTH)::DATE IN (FROM complete_months)
     GROUP BY ALL
 )
-SELECT l.*, l.net_cents / nullif(sum(l.net_cents) OVER (PARTITION BY l.quarter), 0) AS revenue_share,
+SELECT l.*,
+       l.net_cents / nullif(sum(l.net_cents) OVER (PARTITION BY l.quarter), 0) AS revenue_share,
        l.net_cents / nullif(y.net_cents, 0) AS revenue_retention
 FROM layers l
 LEFT JOIN layers y ON y.won_in = l.won_in AND y.quarter = l.quarter - INTERVAL 1 YEAR

@@ -7,7 +7,6 @@ from shoplens.operators.sales.totals import daily_category_sales
 from shoplens.plans.ledger import batch_lines, book_lines
 from shoplens.shop import Shop
 from shoplens.sources.arrivals import BATCHES, arrival_batches
-from shoplens.sources.checkpoints import scratch_folder
 from shoplens.sources.store import BatchStore, Table
 
 SALES = Table(
@@ -36,7 +35,7 @@ def daily_sales_refresh(
     spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Take in the orders and lines loaded since the last run, and return the stored summary."""
-    shop, store = Shop(spark, folder), BatchStore(spark, output or scratch_folder(spark))
+    shop, store = Shop(spark, folder), BatchStore(spark, output)
     exports = [shop.table("order_lines"), shop.table("shop_orders")]
     products = shop.table("products")
     done = store.progress.get("loaded_until")

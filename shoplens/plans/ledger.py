@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import date_of
-from shoplens.operators.common.increments import not_seen_in, rows_matching
 from shoplens.operators.prepare.orders import priced_lines
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
 
-ORDERS = Table("orders", "order_id bigint, customer_id bigint, ordered_at timestamp_ntz")
+ORDERS = Table(
+    "orders", "order_id bigint, customer_id bigint, ordered_at timestamp_ntz", key="order_id"
+)
 WAITING_LINES = Table(
     "waiting_lines",
     "order_id bigint, product_id bigint, quantity bigint, discount_cents bigint, net_cents bigint",
 )
-SEEN_LINES = Table("seen_lines", "line_id bigint")
+SEEN_LINES = Table("seen_lines", "line_id bigint", key="line_id")
 
 
 def batch_lines(order_lines: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def batch_lines(order_lines: DataFrame) -> DataFrame:
 
 def unseen_lines(store: BatchStore, lines: DataFrame) -> DataFrame:
     """The ``batch_lines`` that no earlier batch had, for sources that may deliver one again."""
-    fresh = materialize(not_seen_in(lines, store.read(SEEN_LINES), "line_id"))
+    fresh = materialize(store.unseen(SEEN_LINES, lines))
     store.append(SEEN_LINES, fresh)
     return fresh
 
@@ -36,7 +37,7 @@ def book_lines(store: BatchStore, lines: DataFrame, shop_orders: DataFrame) -> D
     remembered too, so that their lines are let go instead of waiting for ever.
     """
     waiting = store.read(WAITING_LINES)
-    earlier_orders = rows_matching(store.read(ORDERS), lines, "order_id")
+    earlier_orders = store.matching(ORDERS, lines)
     new_orders, _ = store.append(ORDERS, shop_orders)
     orders = new_orders.unionByName(earlier_orders).distinct().withColumn("arrived", F.lit(True))
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_positive
-from shoplens.operators.common.increments import not_seen_in
 from shoplens.sources import event_exports, order_feed
-from shoplens.sources.checkpoints import materialize, scratch_folder
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
 from shoplens.sources.tables import read_table
 
@@ -27,10 +26,12 @@ DOCUMENTS = Table(
     "documents",
     order_feed.DOCUMENT_SCHEMA,
     partition=("month", "trunc(cast(received_at as date), 'month')"),
+    key="message_id",
 )
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages",
     "message_id bigint, received_at timestamp_ntz, payload string, verdict string",
+    key="message_id",
 )
 
 
@@ -74,7 +75,9 @@ def load_event_exports(
 
 def load_order_feed(store: BatchStore, messages: DataFrame) -> None:
     """Load the messages whose ids the store does not hold yet."""
-    fresh = not_seen_in(messages, _verdicts(store, DOCUMENTS, QUARANTINED_MESSAGES), "message_id")
+    fresh = messages
+    for table in (DOCUMENTS, QUARANTINED_MESSAGES):
+        fresh = fresh.join(store.matching(table, messages), "message_id", "anti")
     parsed = order_feed.parse_messages(fresh)
     _sort_out(store, _only_if_bad(parsed, "payload"), DOCUMENTS, QUARANTINED_MESSAGES)
     store.commit()
@@ -82,7 +85,7 @@ def load_order_feed(store: BatchStore, messages: DataFrame) -> None:
 
 def event_export_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the earlier tracker's CSV lines; return every stored line with its verdict."""
-    store = BatchStore(spark, output or scratch_folder(spark))
+    store = BatchStore(spark, output)
     load_event_exports(store, read_table(spark, folder, "event_exports"))
     stored = _verdicts(store, EXPORTED_EVENTS, QUARANTINED_LINES)
     return stored.select("export_line_id", "verdict", *event_exports.EVENT_COLUMNS)
@@ -90,7 +93,7 @@ def event_export_ingest(spark: SparkSession, folder: str, output: str | None = N
 
 def order_feed_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the marketplaces' JSON documents; return every stored message with its verdict."""
-    store = BatchStore(spark, output or scratch_folder(spark))
+    store = BatchStore(spark, output)
     load_order_feed(store, read_table(spark, folder, "order_feed"))
     stored = _verdicts(store, DOCUMENTS, QUARANTINED_MESSAGES)
     return stored.select("message_id", "verdict", *order_feed.HEADER, "units", "net_cents")

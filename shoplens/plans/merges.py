@@ -13,7 +13,7 @@ from shoplens.operators.customers import profiles
 from shoplens.shop import Shop
 from shoplens.sources import order_feed
 from shoplens.sources.arrivals import BATCHES, arrival_batches
-from shoplens.sources.checkpoints import materialize, scratch_folder
+from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
 
 BUCKETS = 16
@@ -61,7 +61,7 @@ def order_feed_upsert(
     The store holds each order's latest document. A cancellation stays there and hides the order,
     so that an older revision that arrives later cannot bring it back.
     """
-    shop, store = Shop(spark, folder), BatchStore(spark, output or scratch_folder(spark))
+    shop, store = Shop(spark, folder), BatchStore(spark, output)
     table = _bucketed(store, "orders", order_feed.DOCUMENT_SCHEMA, order_feed.ORDER_KEY, buckets)
     feed, done = shop.table("order_feed"), store.progress.get("received_until")
     for until, (messages,) in arrival_batches([feed], "received_at", done, batches):
@@ -79,7 +79,7 @@ def customer_profile_merge(
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge new sign-ups and the updates received since the last run; return the open profiles."""
-    shop, store = Shop(spark, folder), BatchStore(spark, output or scratch_folder(spark))
+    shop, store = Shop(spark, folder), BatchStore(spark, output)
     table = _bucketed(store, "profiles", _PROFILE_SCHEMA, ["customer_id"], buckets)
     accounts, log = shop.table("shop_customers"), shop.table("customer_updates")
 

@@ -1,6 +1,7 @@
 -- The profiles of all open accounts after the whole log of updates.
 SELECT customer_id, coalesce(u.tier, c.tier) AS tier, coalesce(u.country, c.country) AS country,
-       coalesce(u.opted_in, c.opted_in) AS opted_in, coalesce(updates, 0) AS updates, last_changed_at
+       coalesce(u.opted_in, c.opted_in) AS opted_in, coalesce(updates, 0) AS updates,
+       last_changed_at
 FROM shop_customers c
 FULL JOIN (
     SELECT customer_id, bool_or(closed) AS closed,

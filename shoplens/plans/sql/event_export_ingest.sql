@@ -7,7 +7,8 @@ WITH split AS (
 ), fields AS (
     SELECT export_line_id, len(pieces) = 6 AND array_to_string(pieces, ',') = raw_line AS shaped,
            [nullif(trim(
-                CASE WHEN starts_with(p, '"') THEN replace(rtrim(p, ' ')[2:-2], '""', '"') ELSE p END,
+                CASE WHEN starts_with(p, '"') THEN replace(rtrim(p, ' ')[2:-2], '""', '"')
+                     ELSE p END,
                 ' '), '') FOR p IN pieces] AS f
     FROM split
 ), judged AS (

@@ -30,7 +30,7 @@ def sales_study(spark: SparkSession, folder: str, output: str | None = None) ->
 
     Each distinct line ends up in either ``sales`` or ``quarantined_lines``.
     """
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     lines, orders = shop.table("order_lines"), shop.table("shop_orders")
     sales = sales_lines(lines, orders, shop.table("products"), shop.table("shop_customers"))
 
@@ -44,7 +44,7 @@ def sales_study(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def behaviour_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean the tracker's log, store events and sessions, and profile every visitor."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     deliveries, catalogue = shop.table("site_events"), shop.table("products")
 
     out.table("quarantined_events", incomplete_deliveries(deliveries))
@@ -68,7 +68,7 @@ def retention_study(
     ``as_of`` leaves out later orders. Consent is always the current one, whatever the date, since
     the export is used to contact people now.
     """
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     profiles = current_profiles(shop.table("shop_customers"), shop.table("customer_updates"))
     orders = materialize(shop.orders().select("customer_id", "order_date", "net_cents"))
 
@@ -88,7 +88,7 @@ def stagnation_study(
     current: Period = CURRENT,
 ) -> DataFrame:
     """Find the months that stopped growing, name what held each back, and compare two periods."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     daily = materialize(
         shop.sales("category").groupBy("category", "order_date").agg(*sums("quantity", "net_cents"))
     )
@@ -102,7 +102,7 @@ def stagnation_study(
 
 def promotion_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the promotion calendar, score every promotion and report on depth of discount."""
-    shop, out = Shop(spark, folder), OutputFolder.of(spark, output)
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
     calendar = shop.table("promotions")
     unused = ("line_id", "order_id", "customer_id", "product_id", "ordered_at")
     sales = materialize(shop.sales("category").drop(*unused))

@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path in the shared folder, for the tables of a job that was given no output folder."""
-    return f"{shared_folder(spark)}/shoplens-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/shoplens-{application}/{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

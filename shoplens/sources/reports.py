@@ -1,42 +1,57 @@
 """The output folder of a job."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.checks import require
 from shoplens.sources.checkpoints import scratch_folder
+from shoplens.sources.commits import CommitLog
 
 
-@dataclass(frozen=True)
 class OutputFolder:
-    """Named outputs, each in a subfolder of its own.
+    """Named outputs, each with its versions in a subfolder of its own.
 
-    Writing an output replaces it and leaves everything else in the folder alone, so a job can be
-    run again, also after a failure, without doubling rows.
+    Writing an output makes a new version, which takes the place of the last once it is complete.
+    A job can thus be run again, also after a failure, without doubling rows or disturbing anyone
+    who is reading. Without a path, the outputs go to a new folder in the cluster's shared one.
     """
 
-    path: str
+    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
+        self.spark = spark
+        self.path = path or scratch_folder(spark)
 
-    @classmethod
-    def of(cls, spark: SparkSession, path: str | None) -> "OutputFolder":
-        """The given folder, or a new one in the cluster's shared folder if there is none."""
-        return cls(path or scratch_folder(spark))
+    def location(self, name: str) -> str:
+        """The folder that holds the current version of an output."""
+        log = CommitLog(self.spark, f"{self.path}/{name}")
+        require(log.version > 0, f"{self.path} has no output {name!r}")
+        return f"{self.path}/{name}/{log.state['folder']}"
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table."""
+        return self.spark.read.parquet(self.location(name))
 
     def table(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a Parquet table and return the stored rows, so later steps need not recompute."""
-        target = f"{self.path}/{name}"
         # Rebalancing gives each partition few files, yet splits one that is too large for a task.
         rows = frame.hint("rebalance", partition_by) if partition_by else frame
-        rows.write.option("partitionOverwriteMode", "static").parquet(
-            target, mode="overwrite", partitionBy=partition_by
-        )
-        return frame.sparkSession.read.schema(frame.schema).parquet(target).select(*frame.columns)
+        target = self._publish(name, partial(rows.write.parquet, partitionBy=partition_by))
+        return self.spark.read.schema(frame.schema).parquet(target).select(*frame.columns)
 
     def csv(self, name: str, frame: DataFrame) -> None:
         """Write CSV files with a header, for tools outside Spark."""
-        frame.write.csv(f"{self.path}/{name}", mode="overwrite", header=True, escape='"')
+        self._publish(name, frame.write.options(header=True, escape='"').csv)
 
     def model(self, name: str, model: MLWritable) -> None:
         """Save a fitted Spark ML model."""
-        model.write().overwrite().save(f"{self.path}/{name}")
+        self._publish(name, model.save)
+
+    def _publish(self, name: str, write: Callable[[str], None]) -> str:
+        log = CommitLog(self.spark, f"{self.path}/{name}")
+        version = log.new_name()
+        target = f"{self.path}/{name}/{version}"
+        write(target)
+        log.commit({"folder": version})
+        return target

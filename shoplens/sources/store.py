@@ -1,22 +1,20 @@
-"""Parquet tables that incremental jobs change together, one batch at a time.
+"""Parquet tables that an incremental job changes together, one batch at a time.
 
-A batch writes only new folders, then publishes a small JSON manifest that names the folders of
-every table and records how far the job has got. Until then nothing has changed for readers, so a
-batch that fails at any point can simply be run again. Nothing is overwritten or deleted.
-
-A store has one writer at a time.
+A batch writes only new folders. One commit then names the folders of every table and records how
+far the job has got, so a batch that fails at any point can simply be run again.
 """
 
-import json
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.sources.checkpoints import scratch_folder
+from shoplens.sources.commits import CommitLog
+
 Partitions = Iterable[date | int | str]
 
 _UNPARTITIONED = ""
@@ -24,27 +22,36 @@ _UNPARTITIONED = ""
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its schema in DDL, and optionally how it is partitioned.
+    """A table's name and its schema in DDL.
 
     ``partition`` is a name and a SQL expression over the columns that gives a date or an integer.
+    ``key`` is an integer column by which batches are looked up in the table.
     """
 
     name: str
     schema: str
     partition: tuple[str, str] | None = None
+    key: str | None = None
 
 
 class BatchStore:
-    """The tables in a folder as of its latest commit, plus the changes made through this object."""
+    """The tables in a folder as of its latest commit, plus the changes made through this object.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    Without a folder, the store is a new one in the cluster's shared folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
-        self.folder = folder
-        self._files = _Files(spark, folder)
-        self.version = self._latest_version()
-        manifest = json.loads(self._files.read(_manifest(self.version))) if self.version else {}
-        self.progress: dict[str, str | int] = manifest.get("progress", {})
-        self._tables: dict[str, dict[str, list[str]]] = manifest.get("tables", {})
+        self.folder = folder or scratch_folder(spark)
+        self._log = CommitLog(spark, self.folder)
+        self.progress: dict[str, str | int] = self._log.state.get("progress", {})
+        # By table and partition: the path of each piece, and the range of keys written with it.
+        self._tables: dict[str, dict[str, list[dict]]] = self._log.state.get("tables", {})
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._log.version
 
     def partitions(self, table: Table) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -52,56 +59,80 @@ class BatchStore:
 
     def folders(self, table: Table, partitions: Partitions | None = None) -> list[str]:
         """Where the table's current rows are. Any other folder of it is superseded."""
-        stored = self._tables.get(table.name, {})
-        wanted = stored if partitions is None else dict.fromkeys(map(str, partitions))
-        return [f"{self.folder}/{path}" for value in wanted for path in stored.get(value, [])]
+        return [f"{self.folder}/{piece['path']}" for piece in self._pieces(table, partitions)]
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions."""
         return self._load(table, self.folders(table, partitions))
 
+    def matching(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in a batch.
+
+        Only pieces that overlap the batch's range of keys are opened; where keys rise with time,
+        as ids mostly do, those are the recent ones. They are the probing side of the join, and so
+        are not shuffled as long as Spark finds the batch small enough to broadcast.
+        """
+        low, high = _key_range(batch, table.key) if self.partitions(table) else (None, None)
+        overlapping = [
+            f"{self.folder}/{piece['path']}"
+            for piece in self._pieces(table)
+            if None not in (low, piece["low"]) and piece["low"] <= high and low <= piece["high"]
+        ]
+        in_range = self._load(table, overlapping).where(F.col(table.key).between(low, high))
+        return in_range.join(batch.select(table.key).distinct(), table.key, "semi")
+
+    def unseen(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of a batch whose key the table lacks. The batch is read up to three times."""
+        return batch.join(self.matching(table, batch), table.key, "anti")
+
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add rows. Returns them as stored, and the partitions that they went to."""
-        segment = f"{table.name}/{self.version + 1:09d}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*self._columns(table))
-        if table.partition:
-            name, expression = table.partition
-            rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-            rows.write.partitionBy(name).parquet(f"{self.folder}/{segment}")
-            written = {
-                child.removeprefix(f"{name}="): f"{segment}/{child}"
-                for child in self._files.children(segment)
-                if child.startswith(f"{name}=")
-            }
-        else:
-            rows.write.parquet(f"{self.folder}/{segment}")
-            written = {_UNPARTITIONED: segment}
+        segment = f"{table.name}/{self._log.new_name()}"
+        written = self._write(table, rows, segment)
+        stored = self._load(table, [f"{self.folder}/{segment}"] if written else [])
+        keys = dict(zip(("low", "high"), _key_range(stored, table.key))) if table.key else {}
+        pieces = self._tables.setdefault(table.name, {})
         for value, path in written.items():
-            self._tables.setdefault(table.name, {}).setdefault(value, []).append(path)
-        return self._load(table, [f"{self.folder}/{segment}"] if written else []), sorted(written)
+            pieces.setdefault(value, []).append({"path": path, **keys})
+        return stored, sorted(written)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Put rows in the place of a table, or of some of its partitions."""
-        stored = self._tables.get(table.name, {})
-        for value in list(stored) if partitions is None else map(str, partitions):
-            stored.pop(value, None)
+        pieces = self._tables.get(table.name, {})
+        for value in list(pieces) if partitions is None else map(str, partitions):
+            pieces.pop(value, None)
         self.append(table, rows)
 
     def compact(self, table: Table, partitions: Partitions | None = None) -> None:
-        """Rewrite the many small folders that frequent appends leave as one."""
+        """Rewrite the many small pieces that frequent appends leave as one per partition."""
         partitions = self.partitions(table) if partitions is None else list(partitions)
         self.replace(table, self.read(table, partitions), partitions)
 
     def commit(self, **progress: str | int) -> None:
         """Publish all changes at once, together with the job's progress."""
-        self.progress = {**self.progress, **progress}
-        manifest = json.dumps({"progress": self.progress, "tables": self._tables})
-        self._files.publish(_manifest(self.version + 1), manifest)
-        self.version += 1
+        self.progress.update(progress)
+        self._log.commit({"progress": self.progress, "tables": self._tables})
+
+    def _pieces(self, table: Table, partitions: Partitions | None = None) -> list[dict]:
+        pieces = self._tables.get(table.name, {})
+        wanted = pieces if partitions is None else dict.fromkeys(map(str, partitions))
+        return [piece for value in wanted for piece in pieces.get(value, [])]
 
-    def _columns(self, table: Table) -> list[Column]:
+    def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, str]:
+        """Write the table's columns of the rows; returns the path of each partition."""
         fields = StructType.fromDDL(table.schema)
-        return [F.col(field.name).cast(field.dataType) for field in fields]
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+        if not table.partition:
+            rows.write.parquet(f"{self.folder}/{segment}")
+            return {_UNPARTITIONED: segment}
+        name, expression = table.partition
+        rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
+        rows.write.partitionBy(name).parquet(f"{self.folder}/{segment}")
+        return {
+            child.removeprefix(f"{name}="): f"{segment}/{child}"
+            for child in self._log.files.children(segment)
+            if child.startswith(f"{name}=")
+        }
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -110,51 +141,6 @@ class BatchStore:
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         return rows.drop(table.partition[0]) if table.partition else rows
 
-    def _latest_version(self) -> int:
-        """Versions are consecutive, so the latest is found without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self._files.exists(_manifest(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        return version
-
-
-def _manifest(version: int) -> str:
-    return f"_commits/{version:09d}.json"
-
-
-class _Files:
-    """Small files in a folder on any file system that Spark can reach."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._new_path(folder)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self, name: str) -> bool:
-        return self._system.exists(self._new_path(self._root, name))
-
-    def children(self, name: str) -> list[str]:
-        listing = self._system.listStatus(self._new_path(self._root, name))
-        return [status.getPath().getName() for status in listing]
-
-    def read(self, name: str) -> str:
-        stream = self._system.open(self._new_path(self._root, name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, name: str, text: str) -> None:
-        """Make a new file appear whole, by writing it under another name first."""
-        target = self._new_path(self._root, name)
-        draft = self._new_path(self._root, f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise RuntimeError(f"could not commit {target}; is another job writing to this store?")
+
+def _key_range(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min(key), F.max(key)).first())

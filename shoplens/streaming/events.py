@@ -10,7 +10,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.common.increments import not_seen_in
 from shoplens.operators.common.ranking import least_per_key
 from shoplens.operators.prepare.events import (
     incomplete_deliveries,
@@ -32,6 +31,7 @@ EVENTS = Table(
     "event_id bigint, received_at timestamp_ntz, ts timestamp_ntz, user_id bigint, "
     "event_type string, value_cents bigint, product_id bigint",
     partition=("day", "cast(ts as date)"),
+    key="event_id",
 )
 QUARANTINED = Table("quarantined_events", f"{_DELIVERY}, reason string")
 LATE = Table("late_events", _DELIVERY)
@@ -58,7 +58,7 @@ def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     """Store the first complete and timely delivery of each event that is new."""
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
     firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=["product_id"]))
-    events, days = store.append(EVENTS, not_seen_in(firsts, store.read(EVENTS), "event_id"))
+    events, days = store.append(EVENTS, store.unseen(EVENTS, firsts))
     return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days])
 
 

@@ -26,7 +26,8 @@ def hourly_health(deliveries: DataFrame, grace: str = "10 minutes") -> DataFrame
             *[F.count_if(fault).alias(name) for name, fault in faults.items()],
             ratio(F.count_if(F.greatest(*faults.values())), F.count("*")).alias("fault_rate"),
         )
-        .select(without_zone("window.start").alias("hour_start"), "deliveries", *faults, "fault_rate")
+        .withColumn("hour_start", without_zone("window.start"))
+        .select("hour_start", "deliveries", *faults, "fault_rate")
     )
 
 

@@ -30,9 +30,8 @@ def views_before_purchases(events: DataFrame) -> DataFrame:
     own_block = quotient("clock", _HOUR)
     blocks = F.when(bought, F.array(own_block)).otherwise(F.array(own_block, own_block - 1))
     backwards = Window.partitionBy("user_id", "product_id", "block").orderBy(F.desc("clock"))
-    since_start, since_purchase = (
-        backwards.rangeBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -_HOUR)
-    )
+    since_start = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    since_purchase = backwards.rangeBetween(Window.unboundedPreceding, -_HOUR)
     view_time = F.when(~bought, F.col("ts"))
     views = F.count(view_time).over(since_start) - F.count(view_time).over(since_purchase)
     first_view = F.when(views > 0, F.min(view_time).over(since_start))

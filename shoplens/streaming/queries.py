@@ -89,6 +89,7 @@ def stream_tracker_health(
     output = output or scratch_folder(spark)
     start = partial(health.start_health_monitor, folder=output)
     layout = health.hourly_health(read_table(spark, folder, "site_events")).limit(0)
-    if not replay(spark, folder, ["site_events"], "received_at", f"{output}/landing", start, batches):
+    landing = f"{output}/landing"
+    if not replay(spark, folder, ["site_events"], "received_at", landing, start, batches):
         return layout
     return spark.read.schema(layout.schema).parquet(f"{output}/tracker_health")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.sources.arrivals import BATCHES, arrival_batches
+from shoplens.sources.commits import CommitLog
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import BatchStore
 from shoplens.sources.tables import read_table
@@ -63,17 +64,23 @@ def replay(
     After each, ``start`` is given one stream per table, resumes from its checkpoint and stops.
     Returns whether the job has ever had anything to run on.
     """
+    log = CommitLog(spark, landing)
 
     def catch_up() -> None:
+        """Show the latest batch to the job, unless an earlier run already has, and run it."""
+        for name in names:
+            delivery = f"{name}/{log.state['batch']}"
+            if not log.files.exists(delivery):
+                log.files.reveal(f"_drafts/{delivery}", delivery)
         start(*[read_deliveries(spark, landing, name) for name in names]).awaitTermination()
 
-    log = BatchStore(spark, landing)
+    tables = [read_table(spark, folder, name) for name in names]
     if log.version:
         catch_up()
-    tables = [read_table(spark, folder, name) for name in names]
-    for until, parts in arrival_batches(tables, arrival, log.progress.get("until"), batches):
+    for until, parts in arrival_batches(tables, arrival, log.state.get("until"), batches):
+        batch = log.new_name()
         for name, rows in zip(names, parts, strict=True):
-            rows.write.parquet(f"{landing}/{name}/{log.version + 1:09d}", mode="overwrite")
-        log.commit(until=until)
+            rows.write.parquet(f"{landing}/_drafts/{name}/{batch}")
+        log.commit({"until": until, "batch": batch})
         catch_up()
     return log.version > 0

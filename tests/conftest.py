@@ -3,6 +3,7 @@ import os
 import pytest
 
 from shoplens.session import build_session
+from shoplens.sources.reports import OutputFolder
 from shoplens.sources.store import BatchStore
 from tests.frames import Frames
 from tests.shops import awkward_tables, write_shop
@@ -31,6 +32,11 @@ def make(spark) -> Frames:
     return Frames(spark)
 
 
+@pytest.fixture
+def out(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path))
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Arrange for a job to fail once, when all but the commit of one of its batches is done."""

@@ -36,7 +36,8 @@ def arrived_by(tables: dict[str, list[dict]], time: datetime) -> dict[str, list[
     """The tables as they stood at an earlier time."""
 
     def known(row: dict) -> bool:
-        return all(row.get(name, time) <= time for name in ("received_at", "loaded_at", "signed_up_at"))
+        arrivals = ("received_at", "loaded_at", "signed_up_at")
+        return all(row.get(name, time) <= time for name in arrivals)
 
     return {name: list(filter(known, rows)) for name, rows in tables.items()}
 
@@ -199,6 +200,7 @@ class _AwkwardShop(random.Random):
 
     def event(self, user: int, time: datetime) -> dict:
         kinds = ("view", " View ", "click", "search", "cart", "CART", "checkout", "purchase")
+        terms = ("gold ring", " GOLD   ring ", "КРЕМ", "крем", "a\tb", " ", None)
         queries = (
             "",
             "?utm_source=Ads",
@@ -219,7 +221,7 @@ class _AwkwardShop(random.Random):
             "amount": self.mostly(self.money(), None, Decimal("-3.50")),
             "customer_id": self.pick(None, user + self.randrange(30 if user == 0 else 2) * 3),
             "order_id": self.mostly(self.randrange(_ORDERS), None),
-            "search_term": self.pick("gold ring", " GOLD   ring ", "КРЕМ", "крем", "a\tb", " ", None),
+            "search_term": self.choice(terms),
             "landing_url": self.pick(None, None, "https://shop.example/" + self.choice(queries)),
             "device": self.pick({"kind": "phone"}, {"kind": "desktop"}, {"lang": "ko"}, None),
         }
@@ -242,6 +244,7 @@ class _AwkwardShop(random.Random):
 
     def message(self, n: int) -> dict:
         order = self.skewed(40)
+        placed = f"{2023 + order % 2}-03-10T02:30:00Z"
         lines = [
             {
                 "sku": self.mostly("S1", "", 7, None),
@@ -255,7 +258,7 @@ class _AwkwardShop(random.Random):
             "order_ref": f"R{order}",
             "revision": self.mostly(self.randint(1, 4), 0, "3"),
             "status": self.mostly(self.pick("paid", "shipped", "cancelled"), "PAID"),
-            "ordered_at": self.mostly(f"{2023 + order % 2}-03-10T02:30:00Z", "2024-13-01T00:00:00Z"),
+            "ordered_at": self.mostly(placed, "2024-13-01T00:00:00Z"),
             "lines": self.mostly(lines, None, "[]", {}, [3]),
             "gift": {"note": "선물 🎁"},
         }

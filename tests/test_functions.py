@@ -61,8 +61,8 @@ def test_times_that_the_session_zone_skips_or_repeats_are_left_alone(make):
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30), datetime(1969, 1, 1)]
     hours = {time: time.replace(minute=0, microsecond=0) for time in times}
     assert evaluate(make, "timestamp_ntz", dates.hour_of, times) == hours
-    restored = evaluate(make, "timestamp_ntz", lambda c: dates.without_zone(dates.as_zoned(c)), times)
-    assert list(restored.values()) == times
+    back = evaluate(make, "timestamp_ntz", lambda c: dates.without_zone(dates.as_zoned(c)), times)
+    assert list(back.values()) == times
 
 
 def test_slots_must_be_whole_seconds():
