@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import get_args
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if writes_outputs:
         options["output"] = output
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"shoplens {job.__name__}")
     result = job(spark, folder, **options)
     if output is None:

@@ -16,6 +16,8 @@ _PRIOR_ORDERS = 5
 _MAX_INFLUENCE = 10
 # Nobody is expected to buy at more than this multiple of their recent pace.
 _MAX_SPEED_UP = 10
+# With this many recent orders, an account's own record counts for as much as the regression.
+_CREDIBLE_ORDERS = 100
 
 
 def fit_value_model(snapshots: DataFrame) -> PipelineModel:
@@ -39,9 +41,13 @@ def fit_value_model(snapshots: DataFrame) -> PipelineModel:
         ),
         SQLTransformer(
             statement=f"""
-                SELECT *, least(prediction, pace * {_MAX_SPEED_UP})
-                    * (net_cents + {_PRIOR_ORDERS * typical_cents}D) / (orders + {_PRIOR_ORDERS})
-                    AS predicted_cents
+                SELECT *,
+                    recent_orders / (recent_orders + {_CREDIBLE_ORDERS}) AS credibility,
+                    least(prediction, pace * {_MAX_SPEED_UP}) AS modelled_orders,
+                    (net_cents + {_PRIOR_ORDERS * typical_cents}D) / (orders + {_PRIOR_ORDERS})
+                        AS order_cents,
+                    (credibility * recent_orders + (1 - credibility) * modelled_orders)
+                        * order_cents AS predicted_cents
                 FROM __THIS__
             """
         ),

@@ -6,6 +6,8 @@ Spark reduces the lines to one row per category and day and builds the features.
 then fitted on its own; its rows are as few as the days in the data.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +17,8 @@ from shoplens.functions.checks import require_columns
 from shoplens.functions.dates import date_of, date_range
 from shoplens.functions.numbers import BASIS_POINTS, column, or_zero
 from shoplens.functions.text import coupon_key
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.series import fill_calendar, overall
-from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.promotions.lift import calendar_fault
 from shoplens.operators.promotions.prices import price_moves
 from shoplens.sources.checkpoints import materialize
@@ -28,6 +30,9 @@ _USUAL_DEPTH = 0.2
 # The trend may bend at these numbers of days before the origin, and is flat after it.
 _TREND_KNOTS = (0, 90, 210, 365, 545, 730, 910, 1095, 1460, 2190)
 
+# A condition on an offer and on whether it is for the row's own category.
+_OfferTest = Callable[[Column, Column], Column]
+
 
 def daily_panel(daily: DataFrame, promotions: DataFrame, last: Column) -> DataFrame:
     """Every category and ``day`` from its first sale to ``last``, with the shop's ``offers``.
@@ -83,10 +88,10 @@ def with_price_levels(panel: DataFrame, price_changes: DataFrame, products: Data
 def _terms(offers: Column) -> list[tuple[Column, float]]:
     """Each feature with the size, on the log scale, that its weight is expected to have."""
 
-    def depths(chosen) -> Column:
+    def depths(chosen: _OfferTest) -> Column:
         return F.filter(offers, lambda o: chosen(o, o["category"] == F.col("category")))["depth"]
 
-    def deepest(chosen) -> Column:
+    def deepest(chosen: _OfferTest) -> Column:
         return or_zero(F.array_max(depths(chosen)))
 
     elsewhere = depths(lambda offer, own: ~own & offer["running"])

@@ -27,11 +27,11 @@ _WEEKS_PER_MONTH = 3
 _QUARTER_DAYS = 91
 
 
-def _daily_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
+def _daily_costs(sales: DataFrame) -> DataFrame:
     """Money per category and date, with the cost of goods and the sales whose cost is known."""
     require_columns(sales, "category", "order_date", "gross_cents", "discount_cents")
     return (
-        with_costs(sales, products)
+        with_costs(sales)
         .groupBy("category", "order_date")
         .agg(
             *sums("gross_cents", "discount_cents", "cost_cents"),
@@ -69,7 +69,8 @@ def _options(days: DataFrame, promotions: DataFrame, depths_bp: Sequence[int]) -
     """
     depth, usual = F.col("discount_bp") / BASIS_POINTS, F.col("usual_discount")
 
-    def demand_with(category: Column, running: bool) -> Column:
+    def demand_with(own: bool, running: bool) -> Column:
+        category = F.col("category") if own else F.concat(F.lit("other than "), "category")
         offer = F.struct(
             F.lit(None).cast("long").alias("promo_id"),
             category.alias("category"),
@@ -82,9 +83,9 @@ def _options(days: DataFrame, promotions: DataFrame, depths_bp: Sequence[int]) -
 
     scenarios = {
         "plain": demand.expected(demand.features()),
-        "promoted": demand_with(F.col("category"), running=True),
-        "dipped": demand_with(F.col("category"), running=False),
-        "rivalled": demand_with(F.concat(F.lit("not "), "category"), running=True),
+        "promoted": demand_with(own=True, running=True),
+        "dipped": demand_with(own=True, running=False),
+        "rivalled": demand_with(own=False, running=True),
     }
     plain, kept = F.col("plain"), 1 - usual
     extra_discount = F.col("promoted") * F.greatest(depth, usual) - plain * usual
@@ -166,7 +167,7 @@ def promotion_plan(
     require(bool(depths_bp), "name at least one depth")
     require(all(0 < depth < BASIS_POINTS for depth in depths_bp), "depths must lie within 0-100%")
     require(budget_cents is None or budget_cents >= 0, "the budget cannot be negative")
-    daily = materialize(_daily_costs(sales, products))
+    daily = materialize(_daily_costs(sales))
     latest = reporting_date(daily, "order_date")
     first = F.lit(period.first) if period else F.add_months(quarter_of(latest), 3)
     last = F.lit(period.last) if period else F.date_sub(F.add_months(first, 3), 1)

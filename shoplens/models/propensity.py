@@ -19,9 +19,9 @@ from shoplens.operators.behaviour.sessions import (
     slot_spans,
     with_slots,
 )
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.series import overall
 from shoplens.operators.prepare.events import is_type
-from shoplens.operators.prepare.orders import with_attributes
 from shoplens.sources.checkpoints import materialize
 
 EVENT_FIELDS = ("value_cents", "product_id", "customer_id", "device_kind", "landing_url")

@@ -147,7 +147,7 @@ def revenue_forecast(spark: SparkSession, folder: str, output: str | None = None
 
 def _promotion_inputs(shop: Shop) -> list[DataFrame]:
     tables = ("promotions", "price_changes", "products")
-    return [shop.sales("category"), *map(shop.table, tables)]
+    return [shop.sales("category", "unit_cost"), *map(shop.table, tables)]
 
 
 def promotion_causal_effect(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,10 +46,12 @@ def fit_neighbours(history: DataFrame, neighbours: int = 10) -> DataFrame:
     """Each product's closest ``neighbour_id`` values, with their chance of being bought near it."""
     require_positive(neighbours=neighbours)
     strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _STRAND))
-    in_order = Window.partitionBy("customer_id", strand).orderBy("first_bought", "product_id")
+    in_order = Window.partitionBy("customer_id", "strand").orderBy("first_bought", "product_id")
     nearby = [F.lead("product_id", n).over(in_order) for n in range(-_REACH, _REACH + 1) if n]
     counts = materialize(
         history.join(materialize(_owned_counts(history)), "customer_id")
+        .withColumn("strand", strand)
+        .repartition("customer_id", "strand")
         .withColumn("nearby", F.array(*nearby))
         .select("product_id", F.explode("nearby").alias("neighbour_id"))
         .dropna()

@@ -14,9 +14,9 @@ from shoplens.functions.checks import require_columns
 from shoplens.functions.dates import date_of
 from shoplens.functions.numbers import BASIS_POINTS, or_zero, quotient, ratio, sums
 from shoplens.models.classifiers import fit_classifier, with_probability
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.ranking import with_places
 from shoplens.operators.common.series import overall
-from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.promotions.campaigns import RESPONSE_TIME, first_sends, with_responses
 from shoplens.sources.checkpoints import materialize
 

@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.numbers import or_zero, ratio, sum_if
+from shoplens.functions.numbers import or_zero, ratio, sum_if, sums
 from shoplens.operators.attribution.rules import landings_and_purchases
 from shoplens.operators.common.series import overall
 from shoplens.operators.common.windows import SplitWindow
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 # The most channels whose chain is solved as one matrix in memory.
 MAX_DENSE_CHANNELS = 1_000
@@ -64,7 +64,7 @@ def _solve_sparse(channels: DataFrame, moves: DataFrame) -> DataFrame:
         )
 
     def added_up(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("channel", "target").agg(F.sum("weight").alias("weight")))
+        return write_scratch_table(terms.groupBy("channel", "target").agg(*sums("weight")))
 
     visits = channels.select("channel", "channel", F.lit(1.0)).toDF(*moves.columns)
     power = materialize(moves)

@@ -9,10 +9,10 @@ from shoplens.functions.checks import require_columns
 from shoplens.functions.dates import date_of
 from shoplens.functions.numbers import ratio, sum_if
 from shoplens.operators.behaviour.sessions import SESSION_GAP, SESSION_KEY, session_events
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.series import overall
 from shoplens.operators.common.windows import SplitWindow
 from shoplens.operators.prepare.events import is_type
-from shoplens.operators.prepare.orders import with_attributes
 from shoplens.sources.checkpoints import materialize
 
 CART_OUTCOMES = ("purchased", "removed", "abandoned", "pending")

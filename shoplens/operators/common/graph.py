@@ -5,10 +5,10 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 even a long chain takes a logarithmic number of passes, each cheaper than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import write_scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges = _simplify(edges)
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        leaders = write_scratch_table(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = (
@@ -41,19 +41,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplify(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(
+    return write_scratch_table(
         proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
-        for end in ("a", "b")
-    ]
+    """For each node, the one with the least draw among itself and its neighbours.
+
+    The first pass draws the ids themselves, which at once folds any star around its least node.
+    """
+
+    def entry(end: str) -> Column:
+        draw = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+
+    best = F.least(entry("a"), entry("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
         .groupBy("node")
         .agg(F.min("best")["id"].alias("leader"))
     )

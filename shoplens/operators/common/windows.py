@@ -46,7 +46,7 @@ class SplitWindow:
         """Add each value as the previous row of the key has it; null on the first row."""
         inside, across = self._inside(), self._across(F.col("_opens") | F.col("_closes"))
         bundle = F.struct(*[value.alias(name) for name, value in values.items()])
-        marked = rows.withColumns({"_block": self.block, "_values": bundle}).withColumns(
+        marked = self._in_blocks(rows.withColumn("_values", bundle)).withColumns(
             {
                 "_before": F.lag("_values").over(inside),
                 "_opens": F.lag("_block").over(inside).isNull(),
@@ -101,7 +101,7 @@ class SplitWindow:
             for name in values
         }
         return (
-            rows.withColumns({"_block": self.block, "_kept": F.lit(True) if only is None else only})
+            self._in_blocks(rows.withColumn("_kept", F.lit(True) if only is None else only))
             .withColumns({**own, "_closes": F.lead("_block").over(inside).isNull()})
             .where(F.col("_kept") | F.col("_closes"))
             .withColumns(carried)
@@ -110,6 +110,10 @@ class SplitWindow:
             .drop("_block", "_kept", "_closes", *own, *carried)
         )
 
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle explicitly: a window would be content with input that is partitioned by key."""
+        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+
     def _sorted(self, window: WindowSpec) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.backwards else F.asc, self.order))
 

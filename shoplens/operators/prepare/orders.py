@@ -4,15 +4,13 @@ Revenue is ``net_cents``: after discount, with returned lines included. The expo
 and rows with equal ids are exact copies.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
 from shoplens.functions.dates import date_of
 from shoplens.functions.numbers import BASIS_POINTS, cents, or_zero, quotient, sums
-from shoplens.functions.text import or_unknown
+from shoplens.operators.common.lookups import look_up, with_attributes
 
 LINE_COLUMNS = (
     "line_id",
@@ -88,20 +86,8 @@ def booked_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """The sales frame without product and customer attributes."""
     # Copies are removed on all columns rather than on the key alone. The join then has a shuffle
     # of its own on both sides, and adaptive execution can split an order with very many lines.
-    return priced_lines(order_lines).join(order_headers(shop_orders).distinct(), "order_id")
-
-
-def with_attributes(
-    rows: DataFrame, dimension: DataFrame, key: str, attributes: Sequence[str]
-) -> DataFrame:
-    """Look up attributes by key; a missing row or value becomes ``unknown``.
-
-    Products and customers grow with the shop, so Spark decides by size whether to broadcast.
-    """
-    require_columns(dimension, key, *attributes)
-    return rows.join(dimension.select(key, *attributes), key, "left").withColumns(
-        {name: or_unknown(name) for name in attributes}
-    )
+    orders = order_headers(shop_orders).distinct()
+    return look_up(priced_lines(order_lines), orders, "order_id", "inner")
 
 
 def sales_lines(
@@ -127,7 +113,7 @@ def rejected_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     faults = [F.when(fault, name) for name, fault in line_faults().items()]
     reason = F.coalesce(*faults, "order_state", F.lit("no_order"))
     return (
-        order_lines.join(orders, "order_id", "left")
+        look_up(order_lines, orders, "order_id")
         .select(*LINE_COLUMNS, reason.alias("reason"))
         .where(F.col("reason") != "ok")
         .distinct()

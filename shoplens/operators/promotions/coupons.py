@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.checks import require_columns
 from shoplens.functions.numbers import sums
 from shoplens.functions.text import coupon_key
+from shoplens.operators.common.lookups import look_up
 from shoplens.sources.checkpoints import materialize
 
 
@@ -28,10 +29,9 @@ def coupon_redemptions(orders: DataFrame, promotions: DataFrame) -> DataFrame:
     in_time = F.exists(
         "offers", lambda offer: F.col("order_date").between(offer["start_date"], offer["end_date"])
     )
+    coded = orders.withColumn("coupon_code", coupon_key("coupon_code"))
     return (
-        orders.withColumn("coupon_code", coupon_key("coupon_code"))
-        .where(F.isnotnull("coupon_code"))
-        .join(offers, "coupon_code", "left")
+        look_up(coded.where(F.isnotnull("coupon_code")), offers, "coupon_code")
         .withColumn("outside_orders", (~in_time).cast("long"))
         .groupBy("coupon_code", "customer_id")
         .agg(F.count("*").alias("orders"), *sums("discount_cents", "net_cents", "outside_orders"))

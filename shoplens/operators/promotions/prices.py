@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.dates import date_of, days_between
 from shoplens.functions.numbers import cents, ratio, sum_if
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.series import overall
 from shoplens.operators.common.time_joins import totals_between
 from shoplens.operators.common.windows import SplitWindow
-from shoplens.operators.prepare.orders import with_attributes
 from shoplens.operators.promotions.lift import is_running
 from shoplens.sources.checkpoints import materialize
 

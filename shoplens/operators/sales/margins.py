@@ -9,18 +9,13 @@ from shoplens.functions.numbers import cents, ratio, sum_if, sums
 from shoplens.sources.checkpoints import materialize
 
 
-def with_costs(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each line's ``cost_cents``; null where the product's cost is not known."""
-    require_columns(sales, "product_id", "quantity")
-    require_columns(products, "product_id", "unit_cost")
-    return (
-        sales.join(products.select("product_id", "unit_cost"), "product_id", "left")
-        .withColumn("cost_cents", F.col("quantity") * cents("unit_cost"))
-        .drop("unit_cost")
-    )
+def with_costs(sales: DataFrame) -> DataFrame:
+    """Add each line's ``cost_cents``; null where its ``unit_cost`` is not known."""
+    require_columns(sales, "quantity", "unit_cost")
+    return sales.withColumn("cost_cents", F.col("quantity") * cents("unit_cost"))
 
 
-def category_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
+def category_margins(sales: DataFrame) -> DataFrame:
     """From list value down to margin, per month and category.
 
     Returned lines are refunded and their goods restocked. Revenue of products without a known cost
@@ -31,7 +26,7 @@ def category_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     kept, costed = ~F.col("returned"), F.isnotnull("cost_cents")
     costed_revenue = F.col("margin_cents") + F.col("cost_cents")
     return (
-        with_costs(sales, products)
+        with_costs(sales)
         .groupBy(month_of("order_date").alias("month"), "category")
         .agg(
             *sums(*money),

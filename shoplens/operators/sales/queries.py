@@ -42,8 +42,7 @@ def sales_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's monthly list value as discounts, refunds, cost of goods and margin."""
-    shop = Shop(spark, folder)
-    return margins.category_margins(shop.sales("category"), shop.table("products"))
+    return margins.category_margins(Shop(spark, folder).sales("category", "unit_cost"))
 
 
 def return_hotspots(spark: SparkSession, folder: str) -> DataFrame:

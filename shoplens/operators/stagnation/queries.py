@@ -69,5 +69,4 @@ def cohort_revenue_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each category's quarterly revenue that products in their first year bring."""
-    shop = Shop(spark, folder)
-    return renewal.range_freshness(shop.sales("category"), shop.table("products"))
+    return renewal.range_freshness(Shop(spark, folder).sales("category", "launched_on"))

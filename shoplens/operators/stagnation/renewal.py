@@ -40,18 +40,16 @@ def cohort_revenue_layers(orders: DataFrame) -> DataFrame:
     return layers.where(complete).drop("latest").withColumns(shares)
 
 
-def range_freshness(sales: DataFrame, products: DataFrame, new_days: int = 365) -> DataFrame:
+def range_freshness(sales: DataFrame, new_days: int = 365) -> DataFrame:
     """Per quarter and category, the part of the sales that recently launched products make.
 
     A product is new for ``new_days`` from its launch; one without a launch date never is.
     """
-    require_columns(sales, "product_id", "category", "order_date", "net_cents")
-    require_columns(products, "product_id", "launched_on")
+    require_columns(sales, "product_id", "category", "launched_on", "order_date", "net_cents")
     require_positive(new_days=new_days)
     is_new = days_between("launched_on", "order_date") < new_days
     return (
-        sales.join(products.select("product_id", "launched_on"), "product_id", "left")
-        .groupBy(quarter_of("order_date").alias("quarter"), "category", "product_id")
+        sales.groupBy(quarter_of("order_date").alias("quarter"), "category", "product_id")
         .agg(
             F.bool_or(is_new).alias("was_new"),
             *sums("net_cents"),

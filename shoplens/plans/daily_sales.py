@@ -1,8 +1,9 @@
 """A daily sales summary that is refreshed from each new export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators.prepare.orders import with_attributes
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.sales.totals import daily_category_sales
 from shoplens.plans.ledger import batch_lines, book_lines
 from shoplens.shop import Shop
@@ -25,7 +26,8 @@ DAILY_SALES = Table(
 def _restate_days(store: BatchStore, booked: DataFrame) -> None:
     """Recount the days that gained a line; a late one may belong to an order already counted."""
     booked, months = store.append(SALES, booked)
-    days = booked.select("order_date").distinct()
+    # At most one row per day of the calendar.
+    days = F.broadcast(booked.select("order_date").distinct())
     restated = daily_category_sales(store.read(SALES, months).join(days, "order_date", "semi"))
     untouched = store.read(DAILY_SALES).join(days, "order_date", "anti")
     store.replace(DAILY_SALES, untouched.unionByName(restated))

@@ -38,7 +38,7 @@ def book_lines(store: BatchStore, lines: DataFrame, shop_orders: DataFrame) -> D
     """
     waiting = store.read(WAITING_LINES)
     earlier_orders = store.matching(ORDERS, lines)
-    new_orders, _ = store.append(ORDERS, shop_orders)
+    new_orders, _ = store.append(ORDERS, shop_orders.dropDuplicates(["order_id"]))
     orders = new_orders.unionByName(earlier_orders).distinct().withColumn("arrived", F.lit(True))
 
     unbooked = lines.select(*waiting.columns).unionByName(waiting)

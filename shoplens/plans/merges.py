@@ -1,10 +1,8 @@
 """Stored tables of current state, kept up to date from logs of changes.
 
-Rows are spread over hash buckets of their key, and a batch rewrites only the buckets it touches.
+A batch rewrites only the partitions that it touches.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,59 +14,58 @@ from shoplens.sources.arrivals import BATCHES, arrival_batches
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
 
-BUCKETS = 16
+PROFILE_BUCKETS = 16
 
-_PROFILE_SCHEMA = (
-    "customer_id bigint, signed_up boolean, closed boolean, "
-    "tier struct<changed_at timestamp_ntz, update_id bigint, value string>, "
-    "country struct<changed_at timestamp_ntz, update_id bigint, value string>, "
-    "opted_in struct<changed_at timestamp_ntz, update_id bigint, value boolean>, "
-    "updates bigint, last_changed_at timestamp_ntz"
+MARKETPLACE_ORDERS = Table(
+    "marketplace_orders",
+    order_feed.DOCUMENT_SCHEMA,
+    partition=("month", "trunc(cast(ordered_at as date), 'month')"),
 )
 
 
-def _bucketed(store: BatchStore, name: str, schema: str, key: Sequence[str], buckets: int) -> Table:
-    """A table in hash buckets. A store keeps the number of buckets that it was created with."""
+def profile_table(store: BatchStore, buckets: int = PROFILE_BUCKETS) -> Table:
+    """The profiles, in hash buckets. A store keeps the number that it was created with."""
     require_positive(buckets=buckets)
     buckets = store.progress.setdefault("buckets", buckets)
-    return Table(name, schema, ("bucket", f"pmod(xxhash64({', '.join(key)}), {buckets})"))
+    return Table(
+        "profiles",
+        "customer_id bigint, signed_up boolean, closed boolean, "
+        "tier struct<changed_at timestamp_ntz, update_id bigint, value string>, "
+        "country struct<changed_at timestamp_ntz, update_id bigint, value string>, "
+        "opted_in struct<changed_at timestamp_ntz, update_id bigint, value boolean>, "
+        "updates bigint, last_changed_at timestamp_ntz",
+        partition=("bucket", f"pmod(xxhash64(customer_id), {buckets})"),
+    )
 
 
-def _merge(
-    store: BatchStore,
-    table: Table,
-    changes: DataFrame,
-    apply: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Replace the buckets that the changes fall in by ``apply(their rows, changes)``."""
-    touched = changes.agg(F.collect_set(F.expr(table.partition[1]))).first()[0]
-    store.replace(table, apply(store.read(table, touched), changes), touched)
+def _partitions_of(table: Table, rows: DataFrame) -> list:
+    return rows.agg(F.collect_set(F.expr(table.partition[1]))).first()[0]
 
 
-def _newest(stored: DataFrame, documents: DataFrame) -> DataFrame:
-    return order_feed.latest_documents(stored.unionByName(documents))
+def _merge_documents(store: BatchStore, documents: DataFrame) -> None:
+    """Keep the latest document of each order. A revision may move an order to another month."""
+    table, key = MARKETPLACE_ORDERS, list(order_feed.ORDER_KEY)
+    revised = store.read(table).join(documents.select(*key), key, "semi")
+    months = _partitions_of(table, documents.unionByName(revised))
+    merged = order_feed.latest_documents(store.read(table, months).unionByName(documents))
+    store.replace(table, merged, months)
 
 
 def order_feed_upsert(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    batches: int = BATCHES,
-    buckets: int = BUCKETS,
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Merge the marketplace messages received since the last run; return the current lines.
 
     The store holds each order's latest document. A cancellation stays there and hides the order,
     so that an older revision that arrives later cannot bring it back.
     """
-    shop, store = Shop(spark, folder), BatchStore(spark, output)
-    table = _bucketed(store, "orders", order_feed.DOCUMENT_SCHEMA, order_feed.ORDER_KEY, buckets)
-    feed, done = shop.table("order_feed"), store.progress.get("received_until")
+    feed, store = Shop(spark, folder).table("order_feed"), BatchStore(spark, output)
+    done = store.progress.get("received_until")
     for until, (messages,) in arrival_batches([feed], "received_at", done, batches):
-        documents = materialize(order_feed.valid_documents(order_feed.parse_messages(messages)))
-        _merge(store, table, documents, _newest)
+        documents = order_feed.valid_documents(order_feed.parse_messages(messages))
+        _merge_documents(store, materialize(order_feed.latest_documents(documents)))
         store.commit(received_until=until)
-    return order_feed.document_lines(order_feed.standing_orders(store.read(table)))
+    return order_feed.document_lines(order_feed.standing_orders(store.read(MARKETPLACE_ORDERS)))
 
 
 def customer_profile_merge(
@@ -76,20 +73,21 @@ def customer_profile_merge(
     folder: str,
     output: str | None = None,
     batches: int = BATCHES,
-    buckets: int = BUCKETS,
+    buckets: int = PROFILE_BUCKETS,
 ) -> DataFrame:
     """Merge new sign-ups and the updates received since the last run; return the open profiles."""
     shop, store = Shop(spark, folder), BatchStore(spark, output)
-    table = _bucketed(store, "profiles", _PROFILE_SCHEMA, ["customer_id"], buckets)
     accounts, log = shop.table("shop_customers"), shop.table("customer_updates")
+    table = profile_table(store, buckets)
 
-    known = store.read(table).where("signed_up")
-    new_accounts = accounts.join(known, "customer_id", "anti")
-    _merge(store, table, new_accounts, profiles.apply_sign_ups)
+    sign_ups = accounts.join(store.read(table).where("signed_up"), "customer_id", "anti")
+    touched = _partitions_of(table, sign_ups)
+    store.replace(table, profiles.apply_sign_ups(store.read(table, touched), sign_ups), touched)
     store.commit()
 
     done = store.progress.get("received_until")
     for until, (updates,) in arrival_batches([log], "received_at", done, batches):
-        _merge(store, table, updates, profiles.apply_updates)
+        touched = _partitions_of(table, updates)
+        store.replace(table, profiles.apply_updates(store.read(table, touched), updates), touched)
         store.commit(received_until=until)
     return profiles.open_profiles(store.read(table))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.prepare.events import clean_events
-from shoplens.operators.prepare.orders import booked_lines, booked_orders, with_attributes
+from shoplens.operators.prepare.orders import booked_lines, booked_orders
 from shoplens.sources.tables import read_table
 
 

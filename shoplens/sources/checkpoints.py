@@ -43,10 +43,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet, whose size Spark knows when it plans a join.
+    """Like ``materialize``, but as Parquet, whose true size Spark knows when it plans.
 
-    A lookup table that turns out small is then broadcast without the other side being shuffled
-    first. Unlike checkpoints, these tables are not cleaned up by Spark.
+    A table that turns out small is then broadcast without the other side being shuffled first.
+    Loops need this too: a checkpoint keeps the estimated size, which every join multiplies, until
+    after a dozen passes the planner stalls on the arithmetic. Spark does not clean these tables up.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)

@@ -1,5 +1,6 @@
 """The output folder of a job."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -10,6 +11,8 @@ from shoplens.functions.checks import require
 from shoplens.sources.checkpoints import scratch_folder
 from shoplens.sources.commits import CommitLog
 
+logger = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named outputs, each with its versions in a subfolder of its own.
@@ -54,4 +57,5 @@ class OutputFolder:
         target = f"{self.path}/{name}/{version}"
         write(target)
         log.commit({"folder": version})
+        logger.info("wrote %s", target)
         return target

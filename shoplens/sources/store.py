@@ -4,6 +4,7 @@ A batch writes only new folders. One commit then names the folders of every tabl
 far the job has got, so a batch that fails at any point can simply be run again.
 """
 
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from shoplens.sources.checkpoints import scratch_folder
 from shoplens.sources.commits import CommitLog
 
+logger = logging.getLogger(__name__)
+
 Partitions = Iterable[date | int | str]
 
 _UNPARTITIONED = ""
@@ -112,6 +115,7 @@ class BatchStore:
         """Publish all changes at once, together with the job's progress."""
         self.progress.update(progress)
         self._log.commit({"progress": self.progress, "tables": self._tables})
+        logger.info("committed batch %d of %s: %s", self.version, self.folder, self.progress)
 
     def _pieces(self, table: Table, partitions: Partitions | None = None) -> list[dict]:
         pieces = self._tables.get(table.name, {})

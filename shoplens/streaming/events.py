@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators.common.ranking import least_per_key
 from shoplens.operators.prepare.events import (
+    EVENT_FIELDS,
+    OPTIONAL_FIELDS,
     incomplete_deliveries,
     is_incomplete,
     is_late,
@@ -24,12 +26,13 @@ from shoplens.streaming.runner import start_stream
 
 _DELIVERY = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["site_events"])
 # The columns of an accepted event, in the order that decides between deliveries with one id.
-_FIELDS = ("received_at", "ts", "user_id", "event_type", "value_cents", "product_id")
+_FIELDS = ("received_at", *EVENT_FIELDS)
 
 EVENTS = Table(
     "events",
     "event_id bigint, received_at timestamp_ntz, ts timestamp_ntz, user_id bigint, "
-    "event_type string, value_cents bigint, product_id bigint",
+    "event_type string, value_cents bigint, product_id bigint, customer_id bigint, "
+    "order_id bigint, device_kind string, search_term string, landing_url string",
     partition=("day", "cast(ts as date)"),
     key="event_id",
 )
@@ -57,7 +60,7 @@ def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[d
 def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     """Store the first complete and timely delivery of each event that is new."""
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
-    firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=["product_id"]))
+    firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS))
     events, days = store.append(EVENTS, store.unseen(EVENTS, firsts))
     return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days])
 

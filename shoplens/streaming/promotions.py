@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.numbers import sums
-from shoplens.operators.prepare.orders import with_attributes
+from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.promotions.lift import is_running
 from shoplens.plans.ledger import batch_lines, book_lines, unseen_lines
 from shoplens.sources.store import BatchStore, Table

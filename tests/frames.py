@@ -20,7 +20,8 @@ _EVENTS = (
 _SALES = (
     "order_id long, customer_id long, product_id long, order_date date, ordered_at timestamp_ntz, "
     "brand string, category string, segment string, quantity long, gross_cents long, "
-    "discount_bp long, discount_cents long, net_cents long, returned boolean"
+    "discount_bp long, discount_cents long, net_cents long, returned boolean, "
+    "unit_cost decimal(12,2)"
 )
 
 
