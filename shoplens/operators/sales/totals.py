@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.checks import require, require_columns
 from shoplens.functions.dates import month_of
 from shoplens.functions.numbers import ratio, sums
+from shoplens.operators.retention.histories import each_customer
 
 GRAINS = ("day", "week", "month", "quarter", "year")
 
@@ -20,24 +21,33 @@ def return_rate() -> Column:
 def sales_kpis(orders: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Orders, exact buyers, revenue and average order value per observed period of each grain.
 
-    A period is named by its first date, and partial periods are included.
+    A period is named by its first date, and partial periods are included. A buyer is counted on
+    their first purchase day in a period, so that daily totals add up to every grain at once.
     """
     require_columns(orders, "customer_id", "order_date", "net_cents")
     require(bool(grains) and set(grains) <= set(GRAINS), f"choose grains of {GRAINS}")
 
+    def start(day: str, grain: str) -> Column:
+        return F.col(day) if grain == "day" else F.trunc(day, grain)
+
     def period(grain: str) -> Column:
-        first_day = F.col("order_date") if grain == "day" else F.trunc("order_date", grain)
-        return F.struct(F.lit(grain).alias("grain"), first_day.alias("period"))
+        seen_before = start("previous_date", grain).eqNullSafe(start("order_date", grain))
+        return F.struct(
+            F.lit(grain).alias("grain"),
+            start("order_date", grain).alias("period"),
+            F.count_if(~seen_before).alias("buyers"),
+        )
 
-    periods = F.inline(F.array(*map(period, dict.fromkeys(grains))))
+    periods = F.array(*map(period, dict.fromkeys(grains)))
     return (
-        orders.select("customer_id", "net_cents", periods)
+        orders.groupBy("customer_id", "order_date")
+        .agg(F.count("*").alias("orders"), *sums("net_cents"))
+        .withColumn("previous_date", F.lag("order_date").over(each_customer("order_date")))
+        .groupBy("order_date")
+        .agg(*sums("orders", "net_cents"), periods.alias("periods"))
+        .select("orders", "net_cents", F.inline("periods"))
         .groupBy("grain", "period")
-        .agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            *sums("net_cents"),
-        )
+        .agg(*sums("orders", "buyers", "net_cents"))
         .withColumn("aov_cents", ratio("net_cents", "orders"))
     )
 

@@ -35,10 +35,18 @@ def start_health_monitor(
     deliveries: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each hour to the table ``tracker_health``, once, when it is over."""
-    return (
+    writer = (
         hourly_health(deliveries)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger(every))
-        .start(f"{folder}/tracker_health")
     )
+    # A query takes its number of state stores from the session as it starts. One is plenty here,
+    # whereas the thousands that suit a large shuffle would each be saved on every trigger.
+    settings, partitions = deliveries.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = settings.get(partitions)
+    settings.set(partitions, "1")
+    try:
+        return writer.start(f"{folder}/tracker_health")
+    finally:
+        settings.set(partitions, usual)

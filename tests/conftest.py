@@ -19,6 +19,8 @@ def spark():
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
