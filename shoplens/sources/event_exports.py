@@ -21,10 +21,10 @@ _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, in the form of the ``event_exports`` table.
 
-    Line ids are unique within one read; the file name is what tells loads apart.
+    Lines have no ids here. A filter on ``file_name`` skips the other files without opening them.
     """
     return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("export_line_id"),
+        F.lit(None).cast("long").alias("export_line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("raw_line"),
     )

@@ -99,12 +99,14 @@ class BatchStore:
             pieces.setdefault(value, []).append({"path": path, **keys})
         return stored, sorted(written)
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Put rows in the place of a table, or of some of its partitions."""
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+    ) -> DataFrame:
+        """Put rows in the place of a table or of some of its partitions; returns them as stored."""
         pieces = self._tables.get(table.name, {})
         for value in list(pieces) if partitions is None else map(str, partitions):
             pieces.pop(value, None)
-        self.append(table, rows)
+        return self.append(table, rows)[0]
 
     def compact(self, table: Table, partitions: Partitions | None = None) -> None:
         """Rewrite the many small pieces that frequent appends leave as one per partition."""

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.operators.common.lookups import look_up
 from shoplens.operators.common.ranking import least_per_key
 from shoplens.operators.prepare.events import (
     EVENT_FIELDS,
@@ -47,6 +49,20 @@ class EventBatch:
     deliveries: DataFrame
     events: DataFrame
     days: list[date]
+    store_before: BatchStore
+
+    def users(self) -> DataFrame:
+        """The distinct users with an event in the batch."""
+        return self.events.select("user_id").distinct()
+
+    def with_history(self, days: Iterable[date]) -> DataFrame:
+        """The batch's events, marked ``is_new``, and the same users' earlier ones on some days.
+
+        While the batch's users are few enough to broadcast, no one else's events are shuffled.
+        """
+        earlier = look_up(self.store_before.read(EVENTS, days), self.users(), "user_id", "semi")
+        new = self.events.withColumn("is_new", F.lit(True))
+        return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 View = Callable[[BatchStore, EventBatch], None]
@@ -62,7 +78,8 @@ def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
     firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS))
     events, days = store.append(EVENTS, store.unseen(EVENTS, firsts))
-    return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days])
+    committed = BatchStore(store.spark, store.folder)
+    return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days], committed)
 
 
 def set_aside(store: BatchStore, batch: EventBatch) -> None:

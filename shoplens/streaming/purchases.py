@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import MICROS_PER_SECOND, date_of, micros, seconds_between
 from shoplens.functions.numbers import quotient
+from shoplens.operators.common.lookups import look_up
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.store import BatchStore, Table
-from shoplens.streaming.events import EVENTS, EventBatch, days_around
+from shoplens.streaming.events import EventBatch, days_around
 
 VIEWED_PURCHASES = Table(
     "viewed_purchases",
@@ -47,7 +48,9 @@ def views_before_purchases(events: DataFrame) -> DataFrame:
 
 
 def update_viewed_purchases(store: BatchStore, batch: EventBatch) -> None:
-    """Match the purchases of the touched days again; a late view can reach into the next day."""
+    """Match the recent purchases of the batch's users again; a view can reach into the next day."""
     days = days_around(batch.days, after=1)
-    matched = views_before_purchases(store.read(EVENTS, days_around(days, before=1)))
-    store.replace(VIEWED_PURCHASES, matched.where(date_of("ts").isin(days)), days)
+    matched = views_before_purchases(batch.with_history(days_around(days, before=1)))
+    others = look_up(store.read(VIEWED_PURCHASES, days), batch.users(), "user_id", "anti")
+    rows = others.unionByName(matched.where(date_of("ts").isin(days)))
+    store.replace(VIEWED_PURCHASES, rows, days)

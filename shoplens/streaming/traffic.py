@@ -1,26 +1,30 @@
 """Live counts of distinct visitors: per hour, and per product over the last day.
 
-Exact distinct counts cannot be added up, so the days that a batch touches are counted afresh from
-the stored events. Lateness is limited, and so is the number of those days.
+A batch adds a visitor to a count only if none of that visitor's earlier events is in it already.
+The counts thus stay exact without being taken afresh.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import date_of, hour_of
-from shoplens.functions.numbers import sums
+from shoplens.functions.numbers import sum_if, sums
 from shoplens.operators.common.ranking import top_per_group
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.store import BatchStore, Table
-from shoplens.streaming.events import EVENTS, EventBatch, days_around
+from shoplens.streaming.events import EventBatch, days_around
 
 HOURLY_COUNTS = Table(
     "hourly_counts",
     "hour_start timestamp_ntz, event_type string, events bigint, users bigint, value_cents bigint",
     partition=("month", "trunc(cast(hour_start as date), 'month')"),
 )
+PRODUCT_VISITORS = Table(
+    "product_visitors",
+    "window_start timestamp_ntz, product_id bigint, users bigint",
+    partition=("day", "cast(window_start as date)"),
+)
 TRENDING_PRODUCTS = Table(
     "trending_products",
     "window_start timestamp_ntz, rank_no bigint, product_id bigint, users bigint",
@@ -28,37 +32,47 @@ TRENDING_PRODUCTS = Table(
 )
 
 
-def _restate(store: BatchStore, table: Table, time: str, days: list[date], rows: DataFrame) -> None:
-    """Swap some days of a small table that is partitioned by month for those days of the rows."""
-    months = {day.replace(day=1) for day in days}
-    restated = date_of(time).isin(days)
-    kept = store.read(table, months).where(~restated)
-    store.replace(table, kept.unionByName(rows.where(restated)), months)
+def _months(days: list[date]) -> set[date]:
+    return {day.replace(day=1) for day in days}
 
 
 def update_hourly_counts(store: BatchStore, batch: EventBatch) -> None:
     """Keep events, distinct users and value per hour and event type."""
+    months = _months(batch.days)
     counts = (
-        store.read(EVENTS, batch.days)
-        .groupBy(hour_of("ts").alias("hour_start"), "event_type")
+        batch.with_history(batch.days)
+        .groupBy(hour_of("ts").alias("hour_start"), "event_type", "user_id")
         .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            *sums("value_cents"),
+            F.count_if("is_new").alias("events"),
+            F.bool_and("is_new").cast("long").alias("users"),
+            sum_if(F.col("is_new"), "value_cents").alias("value_cents"),
         )
+        .drop("user_id")
+        .unionByName(store.read(HOURLY_COUNTS, months))
+        .groupBy("hour_start", "event_type")
+        .agg(*sums("events", "users", "value_cents"))
     )
-    _restate(store, HOURLY_COUNTS, "hour_start", batch.days, counts)
+    store.replace(HOURLY_COUNTS, counts, months)
 
 
 def update_trending_products(store: BatchStore, batch: EventBatch, k: int = 10) -> None:
     """Keep the ``k`` products with the most visitors in 24-hour windows that start every six."""
     start_days = days_around(batch.days, before=1)
     visitors = (
-        store.read(EVENTS, days_around(start_days, after=1))
+        batch.with_history(days_around(start_days, after=1))
         .where(is_type("view", "cart") & F.isnotnull("product_id"))
         .withColumn("window_start", F.window("ts", "24 hours", "6 hours")["start"])
+        .groupBy("window_start", "product_id", "user_id")
+        .agg(F.bool_and("is_new").cast("long").alias("users"))
+        .where(F.col("users") > 0)
+        .drop("user_id")
+        .unionByName(store.read(PRODUCT_VISITORS, start_days))
         .groupBy("window_start", "product_id")
-        .agg(F.count_distinct("user_id").alias("users"))
+        .agg(*sums("users"))
     )
+    visitors = store.replace(PRODUCT_VISITORS, visitors, start_days)
+
+    months = _months(start_days)
     ranking = top_per_group(visitors, ["window_start"], [F.desc("users"), "product_id"], k)
-    _restate(store, TRENDING_PRODUCTS, "window_start", start_days, ranking)
+    kept = store.read(TRENDING_PRODUCTS, months).where(~date_of("window_start").isin(start_days))
+    store.replace(TRENDING_PRODUCTS, kept.unionByName(ranking), months)
