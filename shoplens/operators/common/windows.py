@@ -30,7 +30,7 @@ class SplitWindow:
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Column | None = None
     backwards: bool = False
 
     @classmethod
@@ -112,7 +112,10 @@ class SplitWindow:
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         """Shuffle explicitly: a window would be content with input that is partitioned by key."""
-        return rows.withColumn("_block", self.block).repartition(*self.keys, "_block")
+        block = self.block
+        if block is None:
+            rows, block = rows.repartitionByRange(*self.keys, *self.order), F.spark_partition_id()
+        return rows.withColumn("_block", block).repartition(*self.keys, "_block")
 
     def _sorted(self, window: WindowSpec) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.backwards else F.asc, self.order))
