@@ -14,10 +14,15 @@ import numpy as np
 # Lengths from the longest to the shortest, repeated as often as they occur.
 Configuration = tuple[int, ...]
 
-_STEP = 1 / 8
-_RATE = 0.4
+# The largest share of a length's pieces that one step covers.
+_STEP = 1 / 4
+# How far the logarithm of a price falls while all pieces of its length are covered.
+_RATE = 0.1
+# How much less than the best configuration another may be worth and still be used.
 _TOLERANCE = 0.02
-_ROUNDINGS = 3
+# Prices start at this power of the length, as long pieces are the hard ones to place.
+_PREMIUM = 1.1
+_ROUNDINGS = 2
 
 
 def plan(histogram: np.ndarray) -> Counter[Configuration]:
@@ -41,13 +46,13 @@ def plan(histogram: np.ndarray) -> Counter[Configuration]:
 def solve(histogram: np.ndarray) -> dict[Configuration, float]:
     """A fractional cover of the histogram, by multiplicative weights (Young, FOCS 2001).
 
-    A length's price starts at the room it takes, falls exponentially with the share of its pieces
-    that are covered, and is zero once all are. Each step adds a little of a configuration that is
-    worth nearly the most at those prices.
+    A length's price falls exponentially with the share of its pieces that are covered, and is zero
+    once all are. Each step adds a little of a configuration that is worth nearly the most at those
+    prices.
     """
     demand = histogram.tolist()
     left = [float(count) for count in demand]
-    prices = [float(length) if count else 0.0 for length, count in enumerate(demand)]
+    prices = [length**_PREMIUM if count else 0.0 for length, count in enumerate(demand)]
     amounts = Counter()
     while any(prices):
         for least, configuration in _valuable(np.array(prices), histogram):
