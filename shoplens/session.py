@@ -1,6 +1,8 @@
 """A Spark session with the settings that suit these jobs."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,14 @@ def build_session(
     """Start or join a session. Results do not depend on these settings; speed does."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it.
+
+    That covers a checkout that is not installed. Other machines need it installed or shipped.
+    """
+    home, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
