@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
+from shoplens.session import share_library
 from shoplens.sources.checkpoints import write_scratch_table
 
 # They change no result. The first frees a step's shuffle files as soon as its table is written;
@@ -16,6 +17,7 @@ _STEP_SETTINGS = {
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files, with all its columns."""
+    share_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require, require_columns
+from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import store
 from shoplens.llm.expressions import let, span
 
@@ -76,7 +77,10 @@ def decontaminate(
 def _with_overlaps(
     docs: DataFrame, carried: Column, benchmark: DataFrame, tolerance: Tolerance
 ) -> DataFrame:
-    """Hits return to their row by a hash. Should rows share it, verification tells them apart."""
+    """Hits return to their row by a hash; should rows share it, verification tells them apart.
+
+    Only the texts that may have a hit are shuffled to meet it.
+    """
     require_columns(docs, "doc_id", "text")
     require_columns(benchmark, "item_id", "text")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("document"), carried.alias("row"), "text")
@@ -87,7 +91,13 @@ def _with_overlaps(
         return F.sort_array(F.array_compact(verified))
 
     overlaps = F.when(F.isnotnull("hits"), let(_words(), verify_all)).otherwise(F.array())
-    return rows.join(hits, "document", "left").select("row", "text", overlaps.alias("overlaps"))
+    suspect = may_be_among("document", hits.select("document"))
+    return (
+        rows.where(suspect)
+        .join(hits, "document", "left")
+        .select("row", "text", overlaps.alias("overlaps"))
+        .union(rows.where(~suspect).select("row", "text", F.array()))
+    )
 
 
 def _words() -> Column:
