@@ -75,9 +75,9 @@ class Prior:
         q = np.exp(low)
         mean = np.exp(log_weights) * -np.expm1(discount * low) / discount
         narrowing = np.clip(customers * q / (1 - discount + discount * q) / mean, 1e-6, 1)
-        trials = np.ceil(mean / narrowing).astype(np.int64)
-        further = random.binomial(trials, np.maximum(mean - narrowing, 0) / trials)
-        return np.minimum(1 + further, customers)
+        further = np.maximum(mean - narrowing, 1e-12)
+        trials = np.maximum(np.rint(further / narrowing), np.ceil(further)).astype(np.int64)
+        return np.minimum(1 + random.binomial(trials, further / trials), customers)
 
 
 @cache
