@@ -19,7 +19,10 @@ def spark():
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+            # The jobs are too short to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -39,6 +42,27 @@ def out(spark, tmp_path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path))
 
 
+@pytest.fixture
+def settings(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(settings):
+    """Keep Spark from merging the partitions of a small shuffle, as it could not a large one."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Arrange for a job to fail once, when all but the commit of one of its batches is done."""
@@ -67,6 +91,12 @@ def sample_shop() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """Has enough customers for that even in a single year."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_rows() -> dict[str, list[dict]]:
     return awkward_tables(seed=1)

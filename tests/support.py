@@ -3,9 +3,11 @@
 import math
 from collections.abc import Iterable, Sequence
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from shoplens.definitions import sql_definitions
@@ -44,6 +46,11 @@ def sql_frame(folder: str, sql: str) -> pd.DataFrame:
     return pd.DataFrame(sql_rows(folder, sql), columns=columns)
 
 
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
