@@ -1,13 +1,14 @@
 -- Every line of the CSV exports with its verdict and, if it is good, its typed fields.
 WITH split AS (
     SELECT export_line_id, raw_line,
-           regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*" *|[^",][^,]*|),', 1) AS pieces
+           regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"[^,]*|[^",][^,]*|),', 1) AS pieces
     FROM event_exports
     WHERE raw_line <> '' AND NOT starts_with(raw_line, 'event_time,')
 ), fields AS (
     SELECT export_line_id, len(pieces) = 6 AND array_to_string(pieces, ',') = raw_line AS shaped,
            [nullif(trim(
-                CASE WHEN starts_with(p, '"') THEN replace(rtrim(p, ' ')[2:-2], '""', '"')
+                CASE WHEN regexp_full_match(p, '"([^"]|"")*" *')
+                     THEN replace(rtrim(p, ' ')[2:-2], '""', '"')
                      ELSE p END,
                 ' '), '') FOR p IN pieces] AS f
     FROM split

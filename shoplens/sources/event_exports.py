@@ -14,18 +14,19 @@ EVENT_COLUMNS = ("ts", "event_type", "sku", "brand", "price_cents", "visitor")
 
 _HEADER_START = "event_time,"
 # Spark's CSV parser pads short records and closes open quotes, so the shape is checked apart.
-_FIELD = r'(?:"(?:[^"]++|"")*+" *+|(?!")[^,]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
 _RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(FIELDS) - 1}}}\z"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of CSV files, in the form of the ``event_exports`` table.
 
-    Lines have no ids here. A filter on ``file_name`` skips the other files without opening them.
+    Lines have no ids here. ``file_name`` is the whole path, as files in different folders may share
+    a name. A filter on it skips the other files without opening them.
     """
     return spark.read.text(path).select(
         F.lit(None).cast("long").alias("export_line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("raw_line"),
     )
 
@@ -34,7 +35,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` to each line that is neither empty nor a header, and its typed fields.
 
     The verdict is the first of ``bad_shape``, ``missing_field``, ``bad_time`` and ``bad_price``
-    that applies, or ``ok``. Only then are the fields set.
+    that applies, or ``ok``. Only then are the fields set. A field that goes on after its closing
+    quote, as in ``"a"b``, is not enclosed in quotes and is kept as written.
     """
     require_columns(lines, "raw_line")
     line = F.col("raw_line")

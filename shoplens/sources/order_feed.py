@@ -10,8 +10,7 @@ from shoplens.functions.text import non_empty
 # Values are read as variants, which keep their JSON type: a typed schema would take the number 7
 # for the text "7".
 PAYLOAD_FIELDS = (
-    "market variant, order_ref variant, revision variant, status variant, ordered_at variant, "
-    "lines variant"
+    "market variant, order_ref variant, revision variant, status variant, ordered_at variant"
 )
 PAYLOAD_LINES = "array<struct<sku variant, quantity variant, net_cents variant>>"
 STATUSES = ("paid", "shipped", "delivered", "cancelled")
@@ -61,13 +60,15 @@ def _typed(raw: Column) -> Column:
         )
 
     status = _text(raw["status"])
+    # Read apart from the header, which a value of another shape would otherwise take down with it.
+    lines = F.from_json("payload", f"lines {PAYLOAD_LINES}", _STRICT_JSON)["lines"]
     return F.struct(
         _text(raw["market"]).alias("market"),
         _text(raw["order_ref"]).alias("order_ref"),
         _integer(raw["revision"], least=1).alias("revision"),
         F.when(status.isin(*STATUSES), status).alias("status"),
         utc_time(_text(raw["ordered_at"])).alias("ordered_at"),
-        F.transform(F.try_variant_get(raw["lines"], "$", PAYLOAD_LINES), line).alias("lines"),
+        F.transform(lines, line).alias("lines"),
     )
 
 
