@@ -6,25 +6,23 @@ Removing a channel loses exactly the journeys that pass through it and would hav
 solution of the chain therefore gives the effects of all channels.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.numbers import or_zero, ratio, sum_if, sums
+from shoplens.functions.numbers import or_zero, ratio, sum_if
+from shoplens.operators.attribution.chains import GROUP_SIZE, expected_visits
 from shoplens.operators.attribution.rules import landings_and_purchases
 from shoplens.operators.common.series import overall
 from shoplens.operators.common.windows import SplitWindow
 from shoplens.sources.checkpoints import materialize, write_scratch_table
 
-# The most channels whose chain is solved as one matrix in memory.
-MAX_DENSE_CHANNELS = 1_000
-_NEGLIGIBLE = 1e-13
+# The state in which converting journeys end. No channel has an empty name.
+_CONVERSION = ""
 
 
 def _journey_steps(events: DataFrame) -> DataFrame:
-    """Each touch up to a user's first purchase, with the next channel and the journey's outcome."""
-    rows = materialize(landings_and_purchases(events))
+    """Each touch up to a user's first purchase, with the next state; null for a loss."""
+    rows = write_scratch_table(landings_and_purchases(events))
     first_purchases = materialize(
         rows.where("is_purchase").groupBy("user_id").agg(F.min("ts").alias("bought_at"))
     )
@@ -34,78 +32,41 @@ def _journey_steps(events: DataFrame) -> DataFrame:
         .where(F.isnull("bought_at") | (F.col("ts") <= F.col("bought_at")))
         .withColumn("converts", F.isnotnull("bought_at"))
     )
-    journey = SplitWindow.over_time(["user_id"], "ts", "event_id")
+    journey = SplitWindow(["user_id"], ["ts", "event_id"])
     steps = journey.lead(touches, {"target": F.col("channel")})
-    return materialize(steps.select("user_id", "channel", "target", "converts"))
+    target = F.coalesce("target", F.when(F.col("converts"), _CONVERSION)).alias("target")
+    return write_scratch_table(steps.select("user_id", "channel", target))
 
 
-def _solve_dense(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each channel's chance of conversion over ``N[c, c]``, by inverting the matrix."""
-    states = channels.select("channel", "finish").toArrow()
-    index = {name: n for n, name in enumerate(states["channel"].to_pylist())}
-    edges = moves.toArrow().to_pydict()
-    origins, targets = ([index[name] for name in edges[end]] for end in ("channel", "target"))
-    chain = np.eye(len(index))
-    chain[origins, targets] -= edges["weight"]
-    visits = np.linalg.inv(chain)
-    worth = visits @ states["finish"].to_numpy() / visits.diagonal()
-    solution = pa.table({"channel": states["channel"], "worth": worth})
-    return channels.sparkSession.createDataFrame(solution)
-
-
-def _solve_sparse(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same with joins, as ``N = (I + Q)(I + Q^2)(I + Q^4)...`` until the powers vanish."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        return (
-            left.withColumnsRenamed({"target": "via", "weight": "first"})
-            .join(right.withColumnRenamed("channel", "via"), "via")
-            .select("channel", "target", (F.col("first") * F.col("weight")).alias("weight"))
-        )
-
-    def added_up(terms: DataFrame) -> DataFrame:
-        return write_scratch_table(terms.groupBy("channel", "target").agg(*sums("weight")))
-
-    visits = channels.select("channel", "channel", F.lit(1.0)).toDF(*moves.columns)
-    power = materialize(moves)
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits = added_up(visits.unionByName(times(power, visits)))
-        power = added_up(times(power, power))
-    returns = sum_if(F.col("channel") == F.col("target"), "weight")
-    return (
-        visits.join(channels.select(F.col("channel").alias("target"), "finish"), "target")
-        .groupBy("channel")
-        .agg(ratio(F.sum(F.col("weight") * F.col("finish")), returns).alias("worth"))
-    )
-
-
-def markov_attribution(
-    events: DataFrame, max_dense_channels: int = MAX_DENSE_CHANNELS
-) -> DataFrame:
+def markov_attribution(events: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
     """Per channel: the share of conversions lost without it, and conversions in that proportion.
 
     A journey is a user's landings up to their first purchase, or all of them if they never buy.
     """
     steps = _journey_steps(events)
     channels = materialize(
-        steps.groupBy("channel")
-        .agg(
+        steps.groupBy("channel").agg(
             F.count_distinct("user_id").alias("journeys"),
             F.count("*").alias("touches"),
-            F.count_if(F.col("converts") & F.isnull("target")).alias("wins"),
+            F.count_if(F.col("target") == _CONVERSION).alias("wins"),
         )
-        .withColumn("finish", ratio("wins", "touches"))
     )
     moves = (
-        steps.where(F.isnotnull("target"))
+        steps.where(F.col("target") != _CONVERSION)
         .groupBy("channel", "target")
         .count()
         .join(channels, "channel")
-        .select("channel", "target", ratio("count", "touches").alias("weight"))
+        .select("channel", "target", ratio("count", "touches"))
+        .union(channels.select("channel", F.lit(_CONVERSION), ratio("wins", "touches")))
+    )
+    converts, returns = (sum_if(F.col("b") == end, "weight") for end in (_CONVERSION, F.col("a")))
+    worths = (
+        expected_visits(moves.toDF("a", "b", "weight"), group_size)
+        .groupBy(F.col("a").alias("channel"))
+        .agg(ratio(converts, returns).alias("worth"))
     )
-    solve = _solve_dense if 0 < channels.count() <= max_dense_channels else _solve_sparse
     losses = materialize(
-        channels.join(solve(channels, moves), "channel").withColumn(
+        channels.join(worths, "channel").withColumn(
             "lost", F.greatest(F.col("touches") * or_zero("worth"), F.lit(0.0))
         )
     )

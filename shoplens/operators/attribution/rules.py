@@ -14,7 +14,7 @@ from shoplens.functions.numbers import quotient, sums
 from shoplens.functions.text import DIRECT, marketing_channel
 from shoplens.operators.common.windows import SplitWindow
 from shoplens.operators.prepare.events import is_type
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import write_scratch_table
 
 UNATTRIBUTED = "unattributed"
 
@@ -37,7 +37,7 @@ def last_touch_attribution(
     require_columns(events, "event_id", "user_id", "ts", "event_type", "value_cents")
     require(bool(touches) and "purchase" not in touches, "name touches other than purchases")
     # At one instant purchases sort before touches, and so cannot see them.
-    history = SplitWindow.over_time(["user_id"], "ts", "is_touch", "event_id")
+    history = SplitWindow(["user_id"], ["ts", "is_touch", "event_id"])
     purchases = history.last_seen(
         events.where(is_type("purchase", *touches)).withColumn("is_touch", is_type(*touches)),
         {"touch": F.when(F.col("is_touch"), F.struct("ts", "event_type"))},
@@ -79,7 +79,7 @@ def _count_touches(events: DataFrame, lookback: timedelta) -> DataFrame:
         .select("user_id", "event_id", "channel", "value_cents", F.inline(points))
         .where(F.isnotnull("turn"))
     )
-    history = SplitWindow.over_time(["user_id"], "time", "turn", "event_id")
+    history = SplitWindow(["user_id"], ["time", "turn", "event_id"])
     return history.running_total(rows, {"touch_no": (F.col("turn") == _TOUCH).cast("long")})
 
 
@@ -90,7 +90,7 @@ def channel_attribution(events: DataFrame, lookback: timedelta = timedelta(days=
     purchase leaves its share at the start of the range and takes it back after the end; a running
     total then gives each touch its credit from all purchases at once.
     """
-    points = materialize(_count_touches(events, lookback))
+    points = write_scratch_table(_count_touches(events, lookback))
     purchases = (
         points.where(F.col("turn") != _TOUCH)
         .groupBy("user_id", "event_id", "value_cents")

@@ -29,7 +29,7 @@ def cart_abandonment(
     require_columns(events, "event_id", "user_id", "ts", "event_type", "product_id", "value_cents")
     settles = is_type("purchase", "remove_from_cart")
     settlement = F.struct("ts", is_type("purchase").alias("bought"))
-    history = SplitWindow.over_time(["user_id", "product_id"], "ts", "event_id")
+    history = SplitWindow(["user_id", "product_id"], ["ts", "event_id"])
     carts = history.reversed().last_seen(
         events.where((is_type("cart") | settles) & F.isnotnull("product_id")),
         {"next": F.when(settles, settlement)},

@@ -26,7 +26,7 @@ from shoplens.sources.checkpoints import materialize
 def event_transitions(events: DataFrame) -> DataFrame:
     """How often each type of event directly follows each other, across a user's sessions."""
     require_columns(events, "event_id", "user_id", "ts", "event_type")
-    history = SplitWindow.over_time(["user_id"], "ts", "event_id")
+    history = SplitWindow(["user_id"], ["ts", "event_id"])
     leaving = F.sum("transitions").over(Window.partitionBy("from_type"))
     return (
         history.lag(events, {"from_type": F.col("event_type")})
@@ -72,7 +72,7 @@ def search_conversion(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     """Per search term: how often it ends the session, or leads to a cart before the next search."""
     require_columns(events, "search_term")
     steps = session_events(events, is_type("search", "cart"), gap)
-    session = SplitWindow.over_time(SESSION_KEY, "ts", "event_id")
+    session = SplitWindow(SESSION_KEY, ["ts", "event_id"])
     return (
         session.lead(steps, {"cart_is_next": is_type("cart")})
         .withColumn("term", F.when(is_type("search"), search_key("search_term")))

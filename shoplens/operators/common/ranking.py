@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_positive
 from shoplens.operators.common.windows import SplitWindow
-from shoplens.sources.checkpoints import materialize
 
 
 def least_per_key(
@@ -46,14 +45,8 @@ def top_per_group(
 def cumulative(
     rows: DataFrame, order: Sequence[str], value: Column, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the running total of a value in an order without ties, per key or over the whole frame.
-
-    Spark's range partitioner finds blocks of equal size, however the values are spread. Its
-    boundaries come from a sample, so the blocks are materialized to pin them.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    window = SplitWindow(keys, order, F.col("_range"))
-    return window.running_total(materialize(ranged), {name: value}).drop("_range")
+    """Add the running total of a value in an order without ties, per key or over all rows."""
+    return SplitWindow(keys, order).running_total(rows, {name: value})
 
 
 def with_places(

@@ -39,7 +39,7 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    window = SplitWindow.over_time(keys, "_time", "_turn", "_row", "_change")
+    window = SplitWindow(keys, ["_time", "_turn", "_row", "_change"])
     matched = window.last_seen(history, {"_state": F.col("_change")}, F.col("_turn") != _FACT)
     return matched.select("_row.*", "_state.*")
 
@@ -80,7 +80,7 @@ def totals_between(
         ),
         allowMissingColumns=True,
     )
-    totals = SplitWindow.over_time(keys, "_time", "_turn", "_span", "_sign").running_total(
+    totals = SplitWindow(keys, ["_time", "_turn", "_span", "_sign"]).running_total(
         history, {name: F.col(name) for name in measures}, only=F.col("_turn") != _FACT
     )
     return (

@@ -7,16 +7,12 @@ parallel, and lets only the rows at their edges meet to hand results from block
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import time_slot
 from shoplens.functions.numbers import or_zero
 
-BLOCK_WIDTH = timedelta(minutes=30)
-
 Values = Mapping[str, Column]
 
 
@@ -25,7 +21,9 @@ class SplitWindow:
     """The rows of each key in a given order, cut into blocks.
 
     ``order`` must break all ties between rows of a key that differ, so that a task that is run
-    again picks the same edge rows. ``block`` must not be null and never fall along that order.
+    again picks the same edge rows. Blocks hold about equally many rows, so a burst is split like
+    any other stretch and a quiet key stays whole. A ``block`` column, not null and never falling
+    along the order, saves the range shuffle that finds them.
     """
 
     keys: Sequence[str]
@@ -33,11 +31,6 @@ class SplitWindow:
     block: Column | None = None
     backwards: bool = False
 
-    @classmethod
-    def over_time(cls, keys: Sequence[str], time: str, *tie_breaks: str) -> "SplitWindow":
-        """Histories in time order, in blocks of half an hour."""
-        return cls(keys, (time, *tie_breaks), time_slot(time, BLOCK_WIDTH))
-
     def reversed(self) -> "SplitWindow":
         """The same histories from their last row to their first."""
         return replace(self, backwards=not self.backwards)
@@ -111,7 +104,10 @@ class SplitWindow:
         )
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle explicitly: a window would be content with input that is partitioned by key."""
+        """Shuffle explicitly: a window would be content with input that is partitioned by key.
+
+        Ranges come from a sample, but any ranges give the same result and they are read only once.
+        """
         block = self.block
         if block is None:
             rows, block = rows.repartitionByRange(*self.keys, *self.order), F.spark_partition_id()

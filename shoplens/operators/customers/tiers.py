@@ -39,7 +39,7 @@ def customer_tier_history(observations: DataFrame) -> DataFrame:
     ``valid_to`` is exclusive. The last period ends when the account closes, or else never.
     """
     require_columns(observations, "customer_id", "valid_from", "tier", "closed_at")
-    history = SplitWindow.over_time(["customer_id"], "valid_from")
+    history = SplitWindow(["customer_id"], ["valid_from"])
     changes = history.lag(observations, {"tier_before": F.col("tier")}).where(
         ~F.col("tier").eqNullSafe(F.col("tier_before"))
     )

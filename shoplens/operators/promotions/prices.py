@@ -30,7 +30,7 @@ def list_prices(price_changes: DataFrame) -> DataFrame:
 
 
 def _each_product() -> SplitWindow:
-    return SplitWindow.over_time(["product_id"], "valid_from")
+    return SplitWindow(["product_id"], ["valid_from"])
 
 
 def price_moves(price_changes: DataFrame) -> DataFrame:
