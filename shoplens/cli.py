@@ -12,7 +12,15 @@ from shoplens.functions.dates import Period
 from shoplens.session import build_session
 from shoplens.sources.reports import OutputFolder
 
+
+def yes_or_no(answer: str) -> bool:
+    """The value of an option that switches something on or off."""
+    return bool(["no", "yes"].index(answer))
+
+
 _OPTION_TYPES = {
+    bool: (yes_or_no, "yes|no"),
+    str: (str, "TEXT"),
     int: (int, "N"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     Period: (Period.parse, "YEAR|FIRST..LAST"),

@@ -31,19 +31,15 @@ def _states(changes: DataFrame) -> DataFrame:
     )
 
 
-def _merged(states: DataFrame, others: DataFrame) -> DataFrame:
+def merge_states(states: DataFrame) -> DataFrame:
     """A closed account keeps a row, without personal fields, so that nothing later revives it."""
     closed = F.bool_or("closed")
-    return (
-        states.unionByName(others)
-        .groupBy("customer_id")
-        .agg(
-            F.bool_or("signed_up").alias("signed_up"),
-            closed.alias("closed"),
-            *[F.when(~closed, F.max(field)).alias(field) for field in PROFILE_FIELDS],
-            *sums("updates"),
-            F.max("last_changed_at").alias("last_changed_at"),
-        )
+    return states.groupBy("customer_id").agg(
+        F.bool_or("signed_up").alias("signed_up"),
+        closed.alias("closed"),
+        *[F.when(~closed, F.max(field)).alias(field) for field in PROFILE_FIELDS],
+        *sums("updates"),
+        F.max("last_changed_at").alias("last_changed_at"),
     )
 
 
@@ -58,16 +54,11 @@ def sign_up_states(customers: DataFrame) -> DataFrame:
     return _states(customers.withColumns(undated))
 
 
-def apply_sign_ups(states: DataFrame, customers: DataFrame) -> DataFrame:
-    """Merge sign-ups into the states, also those whose updates were seen first."""
-    return _merged(states, sign_up_states(customers))
-
-
-def apply_updates(states: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge updates that have not been applied yet into the states."""
+def update_states(updates: DataFrame) -> DataFrame:
+    """The state that each distinct update would leave."""
     columns = ("update_id", "customer_id", "changed_at", "closed", *PROFILE_FIELDS)
     require_columns(updates, *columns)
-    return _merged(states, _states(updates.select(*columns).distinct()))
+    return _states(updates.select(*columns).distinct())
 
 
 def open_profiles(states: DataFrame) -> DataFrame:
@@ -82,4 +73,4 @@ def open_profiles(states: DataFrame) -> DataFrame:
 
 def current_profiles(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """The profiles of all open accounts after the whole log of updates."""
-    return open_profiles(apply_updates(sign_up_states(customers), updates))
+    return open_profiles(merge_states(sign_up_states(customers).union(update_states(updates))))

@@ -72,18 +72,6 @@ def sales_rollup(sales: DataFrame, dims: Sequence[str] = ("category", "brand"))
     )
 
 
-def daily_category_sales(sales: DataFrame) -> DataFrame:
-    """Distinct orders, units, discounts and revenue per observed date and category."""
-    require_columns(
-        sales, "order_date", "category", "order_id", "quantity", "discount_cents", "net_cents"
-    )
-    return sales.groupBy("order_date", "category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("quantity").alias("units"),
-        *sums("discount_cents", "net_cents"),
-    )
-
-
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """The monthly sales report: volumes, money, returns and the category that earned the most."""
     money = ("gross_cents", "discount_cents", "net_cents")

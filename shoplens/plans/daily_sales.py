@@ -1,36 +1,36 @@
 """A daily sales summary that is refreshed from each new export."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.operators.common.lookups import with_attributes
-from shoplens.operators.sales.totals import daily_category_sales
-from shoplens.plans.ledger import batch_lines, book_lines
+from shoplens.operators.prepare.orders import priced_lines
+from shoplens.plans.ledger import book_lines
 from shoplens.shop import Shop
 from shoplens.sources.arrivals import BATCHES, arrival_batches
+from shoplens.sources.changes import FOLD_CHANGES_EVERY, FOLD_KEYS_EVERY, first_seen, summed_by
 from shoplens.sources.store import BatchStore, Table
 
-SALES = Table(
-    "sales",
-    "order_date date, category string, order_id bigint, quantity bigint, discount_cents bigint, "
-    "net_cents bigint",
-    partition=("month", "trunc(order_date, 'month')"),
+_DAY = ("order_date", "category")
+
+COUNTED_ORDERS = Table(
+    "counted_orders", "order_id bigint, category string", fold_every=FOLD_KEYS_EVERY
 )
 DAILY_SALES = Table(
     "daily_sales",
     "order_date date, category string, orders bigint, units bigint, discount_cents bigint, "
     "net_cents bigint",
+    merge=summed_by(*_DAY),
+    fold_every=FOLD_CHANGES_EVERY,
 )
 
 
 def _restate_days(store: BatchStore, booked: DataFrame) -> None:
-    """Recount the days that gained a line; a late one may belong to an order already counted."""
-    booked, months = store.append(SALES, booked)
-    # At most one row per day of the calendar.
-    days = F.broadcast(booked.select("order_date").distinct())
-    restated = daily_category_sales(store.read(SALES, months).join(days, "order_date", "semi"))
-    untouched = store.read(DAILY_SALES).join(days, "order_date", "anti")
-    store.replace(DAILY_SALES, untouched.unionByName(restated))
+    """Add lines to their days, however old; a late one may belong to an order already counted."""
+    orders = booked.select("order_id", *_DAY).distinct()
+    uncounted = first_seen(store, COUNTED_ORDERS, orders, ["order_id", "category"])
+    amounts = ("0 AS orders", "quantity AS units", "discount_cents", "net_cents")
+    added = booked.selectExpr(*_DAY, *amounts).union(uncounted.selectExpr(*_DAY, "1", "0", "0", "0"))
+    store.append(DAILY_SALES, DAILY_SALES.merge(added))
 
 
 def daily_sales_refresh(
@@ -42,7 +42,7 @@ def daily_sales_refresh(
     products = shop.table("products")
     done = store.progress.get("loaded_until")
     for until, (lines, orders) in arrival_batches(exports, "loaded_at", done, batches):
-        booked = book_lines(store, batch_lines(lines), orders)
+        booked = book_lines(store, priced_lines(lines), orders)
         _restate_days(store, with_attributes(booked, products, "product_id", ["category"]))
         store.commit(loaded_until=until)
     return store.read(DAILY_SALES)

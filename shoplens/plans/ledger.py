@@ -4,48 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import date_of
-from shoplens.operators.prepare.orders import priced_lines
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.changes import FOLD_KEYS_EVERY, first_seen, matching
+from shoplens.sources.checkpoints import write_scratch_table
 from shoplens.sources.store import BatchStore, Table
 
 ORDERS = Table(
-    "orders", "order_id bigint, customer_id bigint, ordered_at timestamp_ntz", key="order_id"
+    "orders",
+    "order_id bigint, customer_id bigint, ordered_at timestamp_ntz",
+    fold_every=FOLD_KEYS_EVERY,
 )
-WAITING_LINES = Table(
-    "waiting_lines",
+EARLY_LINES = Table(
+    "early_lines",
     "order_id bigint, product_id bigint, quantity bigint, discount_cents bigint, net_cents bigint",
+    fold_every=FOLD_KEYS_EVERY,
 )
-SEEN_LINES = Table("seen_lines", "line_id bigint", key="line_id")
-
-
-def batch_lines(order_lines: DataFrame) -> DataFrame:
-    """The valid lines of a batch of raw ones, each once, ready to be read several times."""
-    return materialize(priced_lines(order_lines))
+SEEN_LINES = Table("seen_lines", "line_id bigint", fold_every=FOLD_KEYS_EVERY)
 
 
 def unseen_lines(store: BatchStore, lines: DataFrame) -> DataFrame:
-    """The ``batch_lines`` that no earlier batch had, for sources that may deliver one again."""
-    fresh = materialize(store.unseen(SEEN_LINES, lines))
-    store.append(SEEN_LINES, fresh)
-    return fresh
+    """The priced lines that no earlier batch had, for sources that may deliver one again."""
+    return first_seen(store, SEEN_LINES, lines, ["line_id"])
 
 
 def book_lines(store: BatchStore, lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Take in new ``batch_lines`` and raw orders; return the lines that are sales from now on.
+    """Take in new priced lines and raw orders; return the lines that are sales from now on.
 
-    A line waits for its order for as long as it takes. Orders without a customer or time are
-    remembered too, so that their lines are let go instead of waiting for ever.
+    A line that is ahead of its order is written once and waits for as long as it takes; the order
+    looks it up when it first arrives. Lines of an order without a customer or time are let go.
     """
-    waiting = store.read(WAITING_LINES)
-    earlier_orders = store.matching(ORDERS, lines)
-    new_orders, _ = store.append(ORDERS, shop_orders.dropDuplicates(["order_id"]))
-    orders = new_orders.unionByName(earlier_orders).distinct().withColumn("arrived", F.lit(True))
-
-    unbooked = lines.select(*waiting.columns).unionByName(waiting)
-    matched = materialize(unbooked.join(orders, "order_id", "left"))
-    store.replace(WAITING_LINES, matched.where(F.isnull("arrived")))
+    key = ["order_id"]
+    early = store.changes(EARLY_LINES)
+    orders = shop_orders.select(*key, "customer_id", "ordered_at").dropDuplicates(key)
+    released = matching(early, first_seen(store, ORDERS, orders, key), key)
+    unbooked = write_scratch_table(lines.select(*early.columns).unionByName(released))
+
+    arrived = matching(store.changes(ORDERS), unbooked, key).withColumn("arrived", F.lit(True))
+    matched = write_scratch_table(unbooked.join(arrived, key, "left"))
+    store.append(EARLY_LINES, matched.where(F.isnull("arrived")))
     return (
         matched.dropna(subset=["customer_id", "ordered_at"])
         .withColumn("order_date", date_of("ordered_at"))
         .drop("arrived")
     )
+
+
+def waiting_lines(store: BatchStore) -> DataFrame:
+    """The lines whose order has not arrived."""
+    return store.read(EARLY_LINES).join(store.read(ORDERS), "order_id", "anti")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_positive
 from shoplens.sources import event_exports, order_feed
+from shoplens.sources.changes import first_seen
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
 from shoplens.sources.tables import read_table
@@ -26,12 +27,11 @@ DOCUMENTS = Table(
     "documents",
     order_feed.DOCUMENT_SCHEMA,
     partition=("month", "trunc(cast(received_at as date), 'month')"),
-    key="message_id",
 )
+SEEN_MESSAGES = Table("seen_messages", "message_id bigint")
 QUARANTINED_MESSAGES = Table(
     "quarantined_messages",
     "message_id bigint, received_at timestamp_ntz, payload string, verdict string",
-    key="message_id",
 )
 
 
@@ -75,10 +75,7 @@ def load_event_exports(
 
 def load_order_feed(store: BatchStore, messages: DataFrame) -> None:
     """Load the messages whose ids the store does not hold yet."""
-    fresh = messages
-    for table in (DOCUMENTS, QUARANTINED_MESSAGES):
-        fresh = fresh.join(store.matching(table, messages), "message_id", "anti")
-    parsed = order_feed.parse_messages(fresh)
+    parsed = order_feed.parse_messages(first_seen(store, SEEN_MESSAGES, messages, ["message_id"]))
     _sort_out(store, _only_if_bad(parsed, "payload"), DOCUMENTS, QUARANTINED_MESSAGES)
     store.commit()
 

@@ -1,54 +1,34 @@
 """Stored tables of current state, kept up to date from logs of changes.
 
-A batch rewrites only the partitions that it touches.
+Both kinds of state merge in any order. A batch therefore reads nothing of the table: it appends
+one row for each order or customer that it touches, and the rows are folded from time to time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplens.functions.checks import require_positive
 from shoplens.operators.customers import profiles
 from shoplens.shop import Shop
 from shoplens.sources import order_feed
 from shoplens.sources.arrivals import BATCHES, arrival_batches
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.changes import FOLD_CHANGES_EVERY
 from shoplens.sources.store import BatchStore, Table
 
-PROFILE_BUCKETS = 16
-
 MARKETPLACE_ORDERS = Table(
     "marketplace_orders",
     order_feed.DOCUMENT_SCHEMA,
-    partition=("month", "trunc(cast(ordered_at as date), 'month')"),
+    merge=order_feed.latest_documents,
+    fold_every=FOLD_CHANGES_EVERY,
+)
+PROFILES = Table(
+    "profiles",
+    "customer_id bigint, signed_up boolean, closed boolean, "
+    "tier struct<changed_at timestamp_ntz, update_id bigint, value string>, "
+    "country struct<changed_at timestamp_ntz, update_id bigint, value string>, "
+    "opted_in struct<changed_at timestamp_ntz, update_id bigint, value boolean>, "
+    "updates bigint, last_changed_at timestamp_ntz",
+    merge=profiles.merge_states,
+    fold_every=FOLD_CHANGES_EVERY,
 )
-
-
-def profile_table(store: BatchStore, buckets: int = PROFILE_BUCKETS) -> Table:
-    """The profiles, in hash buckets. A store keeps the number that it was created with."""
-    require_positive(buckets=buckets)
-    buckets = store.progress.setdefault("buckets", buckets)
-    return Table(
-        "profiles",
-        "customer_id bigint, signed_up boolean, closed boolean, "
-        "tier struct<changed_at timestamp_ntz, update_id bigint, value string>, "
-        "country struct<changed_at timestamp_ntz, update_id bigint, value string>, "
-        "opted_in struct<changed_at timestamp_ntz, update_id bigint, value boolean>, "
-        "updates bigint, last_changed_at timestamp_ntz",
-        partition=("bucket", f"pmod(xxhash64(customer_id), {buckets})"),
-    )
-
-
-def _partitions_of(table: Table, rows: DataFrame) -> list:
-    return rows.agg(F.collect_set(F.expr(table.partition[1]))).first()[0]
-
-
-def _merge_documents(store: BatchStore, documents: DataFrame) -> None:
-    """Keep the latest document of each order. A revision may move an order to another month."""
-    table, key = MARKETPLACE_ORDERS, list(order_feed.ORDER_KEY)
-    revised = store.read(table).join(documents.select(*key), key, "semi")
-    months = _partitions_of(table, documents.unionByName(revised))
-    merged = order_feed.latest_documents(store.read(table, months).unionByName(documents))
-    store.replace(table, merged, months)
 
 
 def order_feed_upsert(
@@ -63,31 +43,28 @@ def order_feed_upsert(
     done = store.progress.get("received_until")
     for until, (messages,) in arrival_batches([feed], "received_at", done, batches):
         documents = order_feed.valid_documents(order_feed.parse_messages(messages))
-        _merge_documents(store, materialize(order_feed.latest_documents(documents)))
+        store.append(MARKETPLACE_ORDERS, order_feed.latest_documents(documents))
         store.commit(received_until=until)
     return order_feed.document_lines(order_feed.standing_orders(store.read(MARKETPLACE_ORDERS)))
 
 
 def customer_profile_merge(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    batches: int = BATCHES,
-    buckets: int = PROFILE_BUCKETS,
+    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Merge new sign-ups and the updates received since the last run; return the open profiles."""
+    """Merge new sign-ups and the updates received since the last run; return the open profiles.
+
+    A closed account is gone from the result at once, and its fields from the table's files at the
+    next fold.
+    """
     shop, store = Shop(spark, folder), BatchStore(spark, output)
     accounts, log = shop.table("shop_customers"), shop.table("customer_updates")
-    table = profile_table(store, buckets)
 
-    sign_ups = accounts.join(store.read(table).where("signed_up"), "customer_id", "anti")
-    touched = _partitions_of(table, sign_ups)
-    store.replace(table, profiles.apply_sign_ups(store.read(table, touched), sign_ups), touched)
+    sign_ups = accounts.join(store.changes(PROFILES).where("signed_up"), "customer_id", "anti")
+    store.append(PROFILES, profiles.sign_up_states(sign_ups))
     store.commit()
 
     done = store.progress.get("received_until")
     for until, (updates,) in arrival_batches([log], "received_at", done, batches):
-        touched = _partitions_of(table, updates)
-        store.replace(table, profiles.apply_updates(store.read(table, touched), updates), touched)
+        store.append(PROFILES, profiles.merge_states(profiles.update_states(updates)))
         store.commit(received_until=until)
-    return profiles.open_profiles(store.read(table))
+    return profiles.open_profiles(store.read(PROFILES))

@@ -1,5 +1,6 @@
 """Cutting a backlog of rows into batches by their time of arrival."""
 
+import math
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import reduce
@@ -11,25 +12,45 @@ from shoplens.functions.checks import require_positive
 from shoplens.functions.dates import instant
 
 BATCHES = 3
+ROWS_PER_BATCH = 1_000_000_000
 
 
 def arrival_batches(
-    sources: Sequence[DataFrame], arrival: str, after: str | None, batches: int = BATCHES
+    sources: Sequence[DataFrame],
+    arrival: str,
+    after: str | None,
+    batches: int = BATCHES,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> Iterator[tuple[str, list[DataFrame]]]:
     """Split what arrived after a time into consecutive batches of about equal size.
 
+    There are ``batches`` of them, or more if they would exceed ``rows_per_batch``, and fewer only
+    if there are fewer distinct times: rows that arrived at one instant stay together.
+
     Yields the end of each batch in ISO form, to be recorded and passed as ``after`` on the next
-    run, and the batch's rows of each source. Rows that arrived at one instant stay together. The
-    sources must be complete up to their latest arrival.
+    run, and the batch's rows of each source. The sources must be complete up to their latest
+    arrival.
     """
-    require_positive(batches=batches)
+    require_positive(batches=batches, rows_per_batch=rows_per_batch)
     arrived = F.col(arrival)
     pending = F.lit(True) if after is None else arrived > instant(datetime.fromisoformat(after))
     times = reduce(DataFrame.unionByName, [rows.where(pending).select(arrival) for rows in sources])
-    shares = [n / batches for n in range(batches)]
-    starts, latest = times.agg(F.percentile_approx(arrival, shares, 1_000), F.max(arrival)).first()
-    if latest is None:
+    size, latest = times.agg(F.count(arrival), F.max(arrival)).first()
+    if not size:
         return
-    for end in sorted({*starts[1:], latest}):
+    batches = max(batches, math.ceil(size / rows_per_batch))
+    ends = {*_cut_points(times, batches), latest}
+    if len(ends) < batches:
+        # A bulk load has swallowed several cuts, so the missing ones divide the distinct times.
+        ends.update(sorted(_cut_points(times.distinct(), batches) - ends)[: batches - len(ends)])
+    for end in sorted(ends):
         yield end.isoformat(), [rows.where(pending & (arrived <= instant(end))) for rows in sources]
         pending = arrived > instant(end)
+
+
+def _cut_points(times: DataFrame, batches: int) -> set[datetime]:
+    if batches == 1:
+        return set()
+    # A hair less than each share, so that rounding cannot tip a cut over to the next row.
+    shares = [n / batches - 1e-12 for n in range(1, batches)]
+    return set(times.agg(F.percentile_approx(times.columns[0], shares, 300 * batches)).first()[0])

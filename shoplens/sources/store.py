@@ -1,13 +1,15 @@
-"""Parquet tables that an incremental job changes together, one batch at a time.
+"""Partitioned Parquet tables that an incremental job appends to together, one batch at a time.
 
-A batch writes only new folders. One commit then names the folders of every table and records how
-far the job has got, so a batch that fails at any point can simply be run again.
+Every table has the partition column ``batch``. A commit names the last batch that counts and says
+how far the job has got, so a batch that fails at any point can simply be run again, under a new
+number. Spark prunes by partition folders and Parquet statistics; nothing here tracks files.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +20,23 @@ from shoplens.sources.commits import CommitLog
 
 logger = logging.getLogger(__name__)
 
-Partitions = Iterable[date | int | str]
-
-_UNPARTITIONED = ""
+Partitions = Iterable[date | str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its schema in DDL.
+    """A table's name and the schema of its stored rows in DDL.
 
-    ``partition`` is a name and a SQL expression over the columns that gives a date or an integer.
-    ``key`` is an integer column by which batches are looked up in the table.
+    ``partition`` is a name and a SQL expression over the columns that gives a date. If the rows
+    are changes, ``merge`` turns them into the current rows. With ``fold_every``, they are replaced
+    by those after that many batches.
     """
 
     name: str
     schema: str
     partition: tuple[str, str] | None = None
-    key: str | None = None
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    fold_every: int | None = None
 
 
 class BatchStore:
@@ -47,9 +49,12 @@ class BatchStore:
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
         self._log = CommitLog(spark, self.folder)
-        self.progress: dict[str, str | int] = self._log.state.get("progress", {})
-        # By table and partition: the path of each piece, and the range of keys written with it.
-        self._tables: dict[str, dict[str, list[dict]]] = self._log.state.get("tables", {})
+        state = self._log.state
+        self.progress: dict[str, str | int] = state.get("progress", {})
+        self._last: int = state.get("last", 0)
+        self._failed: list[int] = state.get("failed", [])
+        # By table: its current folder, and the batch that started it.
+        self._roots: dict[str, tuple[str, int]] = state.get("roots", {})
 
     @property
     def version(self) -> int:
@@ -57,96 +62,93 @@ class BatchStore:
         return self._log.version
 
     def partitions(self, table: Table) -> list[str]:
-        """The partition values that hold rows, as text."""
-        return sorted(self._tables.get(table.name, {}))
-
-    def folders(self, table: Table, partitions: Partitions | None = None) -> list[str]:
-        """Where the table's current rows are. Any other folder of it is superseded."""
-        return [f"{self.folder}/{piece['path']}" for piece in self._pieces(table, partitions)]
+        """The partition values that have a folder, as text."""
+        return sorted(name.partition("=")[2] for name in self._children(table))
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        """The rows of a table, or of some of its partitions."""
-        return self._load(table, self.folders(table, partitions))
-
-    def matching(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in a batch.
-
-        Only pieces that overlap the batch's range of keys are opened; where keys rise with time,
-        as ids mostly do, those are the recent ones. They are the probing side of the join, and so
-        are not shuffled as long as Spark finds the batch small enough to broadcast.
-        """
-        low, high = _key_range(batch, table.key) if self.partitions(table) else (None, None)
-        overlapping = [
-            f"{self.folder}/{piece['path']}"
-            for piece in self._pieces(table)
-            if None not in (low, piece["low"]) and piece["low"] <= high and low <= piece["high"]
-        ]
-        in_range = self._load(table, overlapping).where(F.col(table.key).between(low, high))
-        return in_range.join(batch.select(table.key).distinct(), table.key, "semi")
-
-    def unseen(self, table: Table, batch: DataFrame) -> DataFrame:
-        """The rows of a batch whose key the table lacks. The batch is read up to three times."""
-        return batch.join(self.matching(table, batch), table.key, "anti")
-
-    def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add rows. Returns them as stored, and the partitions that they went to."""
-        segment = f"{table.name}/{self._log.new_name()}"
-        written = self._write(table, rows, segment)
-        stored = self._load(table, [f"{self.folder}/{segment}"] if written else [])
-        keys = dict(zip(("low", "high"), _key_range(stored, table.key))) if table.key else {}
-        pieces = self._tables.setdefault(table.name, {})
-        for value, path in written.items():
-            pieces.setdefault(value, []).append({"path": path, **keys})
-        return stored, sorted(written)
-
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
-    ) -> DataFrame:
-        """Put rows in the place of a table or of some of its partitions; returns them as stored."""
-        pieces = self._tables.get(table.name, {})
-        for value in list(pieces) if partitions is None else map(str, partitions):
-            pieces.pop(value, None)
-        return self.append(table, rows)[0]
-
-    def compact(self, table: Table, partitions: Partitions | None = None) -> None:
-        """Rewrite the many small pieces that frequent appends leave as one per partition."""
-        partitions = self.partitions(table) if partitions is None else list(partitions)
-        self.replace(table, self.read(table, partitions), partitions)
+        """The current rows of a table, or of some of its partitions."""
+        return table.merge(self.changes(table, partitions))
+
+    def changes(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The rows as they were appended, for readers that narrow them down before merging."""
+        if table.name not in self._roots:
+            return self._nothing(table)
+        root = self._roots[table.name][0]
+        if partitions is None:
+            folders = [root]
+        else:
+            wanted = {f"{root}/{table.partition[0]}={value}" for value in partitions}
+            folders = sorted(filter(self._log.files.exists, wanted))
+        if not folders:
+            return self._nothing(table)
+        return (
+            self.spark.read.schema(f"{table.schema}, batch bigint")
+            .option("basePath", f"{self.folder}/{root}")
+            .parquet(*[f"{self.folder}/{folder}" for folder in folders])
+            .where((F.col("batch") <= self._last) & ~F.col("batch").isin(self._failed))
+            .select(*StructType.fromDDL(table.schema).names)
+        )
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the table's columns of the rows."""
+        if table.name not in self._roots:
+            self._roots[table.name] = f"{table.name}/{self._log.new_name()}", self._batch
+        root, started = self._roots[table.name]
+        fields = StructType.fromDDL(table.schema)
+        split = {table.partition[0]: F.expr(table.partition[1])} if table.partition else {}
+        (
+            rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
+            .withColumns({**split, "batch": F.lit(self._batch)})
+            .hint("rebalance", *split)
+            .write.parquet(f"{self.folder}/{root}", mode="append", partitionBy=[*split, "batch"])
+        )
+        if table.fold_every and self._batch - started >= table.fold_every:
+            self.fold(table)
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Start the table afresh with these rows, in a new folder."""
+        self._roots.pop(table.name, None)
+        self.append(table, rows)
+
+    def fold(self, table: Table) -> None:
+        """Replace a table's changes, and their many small files, by its current rows."""
+        self.replace(table, self.read(table))
 
     def commit(self, **progress: str | int) -> None:
         """Publish all changes at once, together with the job's progress."""
         self.progress.update(progress)
-        self._log.commit({"progress": self.progress, "tables": self._tables})
+        state = {"last": self._last, "failed": self._failed, "roots": self._roots}
+        self._log.commit({"progress": self.progress, **state})
+        vars(self).pop("_batch", None)
         logger.info("committed batch %d of %s: %s", self.version, self.folder, self.progress)
 
-    def _pieces(self, table: Table, partitions: Partitions | None = None) -> list[dict]:
-        pieces = self._tables.get(table.name, {})
-        wanted = pieces if partitions is None else dict.fromkeys(map(str, partitions))
-        return [piece for value in wanted for piece in pieces.get(value, [])]
-
-    def _write(self, table: Table, rows: DataFrame, segment: str) -> dict[str, str]:
-        """Write the table's columns of the rows; returns the path of each partition."""
-        fields = StructType.fromDDL(table.schema)
-        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        if not table.partition:
-            rows.write.parquet(f"{self.folder}/{segment}")
-            return {_UNPARTITIONED: segment}
-        name, expression = table.partition
-        rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-        rows.write.partitionBy(name).parquet(f"{self.folder}/{segment}")
-        return {
-            child.removeprefix(f"{name}="): f"{segment}/{child}"
-            for child in self._log.files.children(segment)
-            if child.startswith(f"{name}=")
-        }
-
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        rows = self.spark.read.schema(table.schema).parquet(*folders)
-        return rows.drop(table.partition[0]) if table.partition else rows
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions of the tables, which may go once nobody reads them.
 
+        They still hold what has since been erased, such as the fields of closed accounts.
+        """
+        return [
+            f"{self.folder}/{name}/{version}"
+            for name, (root, _) in CommitLog(self.spark, self.folder).state.get("roots", {}).items()
+            for version in sorted(self._log.files.children(name))
+            if f"{name}/{version}" < root
+        ]
 
-def _key_range(rows: DataFrame, key: str) -> tuple[int | None, int | None]:
-    return tuple(rows.agg(F.min(key), F.max(key)).first())
+    @cached_property
+    def _batch(self) -> int:
+        """The next number that no attempt has claimed. Those passed over have failed."""
+        self._last += 1
+        while self._log.files.exists(f"_attempts/{self._last}"):
+            self._failed.append(self._last)
+            self._last += 1
+        self._log.files.write(f"_attempts/{self._last}", "")
+        return self._last
+
+    def _children(self, table: Table) -> list[str]:
+        if table.name not in self._roots:
+            return []
+        return [name for name in self._log.files.children(self._roots[table.name][0]) if "=" in name]
+
+    def _nothing(self, table: Table) -> DataFrame:
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return self.spark.createDataFrame([], table.schema).limit(0)

@@ -3,5 +3,5 @@
 Device clocks run ahead and retries can come at any time, so a watermark on event time would drop
 valid rows, and a state store keyed by user would put a robot's history in one task. The jobs on
 event time therefore keep their state in partitioned tables, which ``foreachBatch`` updates with the
-batch operators. Each micro-batch touches only the days that it changes and commits exactly once.
+batch operators. Each micro-batch appends only what it changes, and commits exactly once.
 """

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.operators.common.lookups import look_up
+from shoplens.functions.dates import date_of
 from shoplens.operators.common.ranking import least_per_key
 from shoplens.operators.prepare.events import (
     EVENT_FIELDS,
@@ -21,7 +21,7 @@ from shoplens.operators.prepare.events import (
     is_late,
     normalise_events,
 )
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.changes import FOLD_KEYS_EVERY, first_seen
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.runner import start_stream
@@ -36,8 +36,8 @@ EVENTS = Table(
     "event_type string, value_cents bigint, product_id bigint, customer_id bigint, "
     "order_id bigint, device_kind string, search_term string, landing_url string",
     partition=("day", "cast(ts as date)"),
-    key="event_id",
 )
+SEEN_EVENTS = Table("seen_events", "event_id bigint", fold_every=FOLD_KEYS_EVERY)
 QUARANTINED = Table("quarantined_events", f"{_DELIVERY}, reason string")
 LATE = Table("late_events", _DELIVERY)
 
@@ -49,20 +49,6 @@ class EventBatch:
     deliveries: DataFrame
     events: DataFrame
     days: list[date]
-    store_before: BatchStore
-
-    def users(self) -> DataFrame:
-        """The distinct users with an event in the batch."""
-        return self.events.select("user_id").distinct()
-
-    def with_history(self, days: Iterable[date]) -> DataFrame:
-        """The batch's events, marked ``is_new``, and the same users' earlier ones on some days.
-
-        While the batch's users are few enough to broadcast, no one else's events are shuffled.
-        """
-        earlier = look_up(self.store_before.read(EVENTS, days), self.users(), "user_id", "semi")
-        new = self.events.withColumn("is_new", F.lit(True))
-        return new.unionByName(earlier.withColumn("is_new", F.lit(False)))
 
 
 View = Callable[[BatchStore, EventBatch], None]
@@ -76,10 +62,11 @@ def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[d
 def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     """Store the first complete and timely delivery of each event that is new."""
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
-    firsts = materialize(least_per_key(timely, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS))
-    events, days = store.append(EVENTS, store.unseen(EVENTS, firsts))
-    committed = BatchStore(store.spark, store.folder)
-    return EventBatch(deliveries, events, [date.fromisoformat(day) for day in days], committed)
+    firsts = least_per_key(timely, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS)
+    events = first_seen(store, SEEN_EVENTS, firsts, ["event_id"])
+    store.append(EVENTS, events)
+    days = events.agg(F.collect_set(date_of("ts"))).first()[0]
+    return EventBatch(deliveries, events, sorted(days))
 
 
 def set_aside(store: BatchStore, batch: EventBatch) -> None:

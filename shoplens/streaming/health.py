@@ -4,7 +4,7 @@ That clock is the shop's own and only moves forward, so here a watermark loses n
 windowed aggregation can keep the state: a few counters for each open hour.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,22 +31,25 @@ def hourly_health(deliveries: DataFrame, grace: str = "10 minutes") -> DataFrame
     )
 
 
+def monitor_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which to read the monitor's stream.
+
+    A query takes its number of state stores from its session. One is plenty here, whereas the
+    thousands that suit a large shuffle would each be saved on every trigger.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 def start_health_monitor(
     deliveries: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each hour to the table ``tracker_health``, once, when it is over."""
-    writer = (
+    return (
         hourly_health(deliveries)
         .writeStream.format("parquet")
         .option("checkpointLocation", f"{folder}/_checkpoint")
         .trigger(**trigger(every))
+        .start(f"{folder}/tracker_health")
     )
-    # A query takes its number of state stores from the session as it starts. One is plenty here,
-    # whereas the thousands that suit a large shuffle would each be saved on every trigger.
-    settings, partitions = deliveries.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = settings.get(partitions)
-    settings.set(partitions, "1")
-    try:
-        return writer.start(f"{folder}/tracker_health")
-    finally:
-        settings.set(partitions, usual)

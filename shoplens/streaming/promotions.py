@@ -6,18 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.functions.numbers import sums
 from shoplens.operators.common.lookups import with_attributes
+from shoplens.operators.prepare.orders import priced_lines
 from shoplens.operators.promotions.lift import is_running
-from shoplens.plans.ledger import batch_lines, book_lines, unseen_lines
+from shoplens.plans.ledger import book_lines, unseen_lines
+from shoplens.sources.changes import FOLD_CHANGES_EVERY, summed_by
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.runner import start_stream
 
 PROMOTION_DAYS = Table(
     "promotion_days",
-    "promo_id bigint, order_date date, lines bigint, net_cents bigint, discount_cents bigint, "
-    "spent_cents bigint",
+    "promo_id bigint, order_date date, lines bigint, net_cents bigint, discount_cents bigint",
+    merge=summed_by("promo_id", "order_date"),
+    fold_every=FOLD_CHANGES_EVERY,
 )
 
 
+def promotion_days(store: BatchStore) -> DataFrame:
+    """Each promotion's daily totals as they stand, with the discounts ``spent`` up to each day."""
+    spent = F.sum("discount_cents").over(Window.partitionBy("promo_id").orderBy("order_date"))
+    return store.read(PROMOTION_DAYS).withColumn("spent_cents", spent)
+
+
 def _add_to_totals(store: BatchStore, sales: DataFrame, promotions: DataFrame) -> None:
     """Every line is booked once, so its amounts can simply be added, to however old a day."""
     added = (
@@ -26,14 +35,7 @@ def _add_to_totals(store: BatchStore, sales: DataFrame, promotions: DataFrame) -
         .join(promotions.select("promo_id", "category", "start_date", "end_date"), "category")
         .where(is_running("order_date"))
     )
-    spent = F.sum("discount_cents").over(Window.partitionBy("promo_id").orderBy("order_date"))
-    totals = (
-        store.read(PROMOTION_DAYS)
-        .unionByName(added, allowMissingColumns=True)
-        .groupBy("promo_id", "order_date")
-        .agg(*sums("lines", "net_cents", "discount_cents"))
-    )
-    store.replace(PROMOTION_DAYS, totals.withColumn("spent_cents", spent))
+    store.append(PROMOTION_DAYS, added)
 
 
 def start_promotion_monitor(
@@ -47,14 +49,14 @@ def start_promotion_monitor(
     """Keep each promotion's daily totals up to date. The first two inputs are streams.
 
     A line may precede or follow its order by any time. A stream-stream join would have to keep
-    every line for ever to allow that; the ledger keeps only those still waiting.
+    every line for ever to allow that; the ledger keeps only those that came early.
     """
 
     def apply(store: BatchStore, rows: DataFrame) -> None:
         lines, orders = (
             rows.where(F.isnotnull(side)).select(f"{side}.*") for side in ("line", "order")
         )
-        booked = book_lines(store, unseen_lines(store, batch_lines(lines)), orders)
+        booked = book_lines(store, unseen_lines(store, priced_lines(lines)), orders)
         sales = with_attributes(booked, products, "product_id", ["category"])
         _add_to_totals(store, sales, promotions)
 

@@ -3,22 +3,36 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import MICROS_PER_SECOND, date_of, micros, seconds_between
+from shoplens.functions.dates import MICROS_PER_SECOND, micros, seconds_between
 from shoplens.functions.numbers import quotient
-from shoplens.operators.common.lookups import look_up
 from shoplens.operators.prepare.events import is_type
+from shoplens.sources.changes import matching
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.events import EventBatch, days_around
 
+_HOUR = 3_600 * MICROS_PER_SECOND
+
+
+def _fullest(matches: DataFrame) -> DataFrame:
+    """Views are only ever added, so a purchase's match with the most is its current one."""
+    fullest = F.max_by(F.struct(*matches.columns), "views").alias("match")
+    return matches.groupBy("event_id").agg(fullest).select("match.*")
+
+
+PRODUCT_EVENTS = Table(
+    "product_events",
+    "hour_no bigint, user_id bigint, product_id bigint, event_id bigint, ts timestamp_ntz, "
+    "event_type string",
+    partition=("day", "cast(ts as date)"),
+)
 VIEWED_PURCHASES = Table(
     "viewed_purchases",
     "event_id bigint, user_id bigint, product_id bigint, ts timestamp_ntz, views bigint, "
     "first_view_at timestamp_ntz, seconds_to_buy double",
-    partition=("day", "cast(ts as date)"),
+    partition=("month", "trunc(cast(ts as date), 'month')"),
+    merge=_fullest,
 )
 
-_HOUR = 3_600 * MICROS_PER_SECOND
-
 
 def views_before_purchases(events: DataFrame) -> DataFrame:
     """Each purchase with the user's views of its product in the hour before it.
@@ -48,9 +62,17 @@ def views_before_purchases(events: DataFrame) -> DataFrame:
 
 
 def update_viewed_purchases(store: BatchStore, batch: EventBatch) -> None:
-    """Match the recent purchases of the batch's users again; a view can reach into the next day."""
-    days = days_around(batch.days, after=1)
-    matched = views_before_purchases(batch.with_history(days_around(days, before=1)))
-    others = look_up(store.read(VIEWED_PURCHASES, days), batch.users(), "user_id", "anti")
-    rows = others.unionByName(matched.where(date_of("ts").isin(days)))
-    store.replace(VIEWED_PURCHASES, rows, days)
+    """Match again only the users and products of the batch, in the hours around their new events.
+
+    A purchase in the first of those hours may miss views there, but then no new view concerns it,
+    and its earlier, fuller match stands.
+    """
+    arrived = batch.events.where(is_type("view", "purchase") & F.isnotnull("product_id"))
+    hour = quotient(micros("ts"), _HOUR)
+    store.append(PRODUCT_EVENTS, arrived.withColumn("hour_no", hour))
+    nearby = matching(
+        store.changes(PRODUCT_EVENTS, days_around(batch.days, before=1, after=1)),
+        arrived.withColumn("hour_no", F.explode(F.sequence(hour - 1, hour + 1))),
+        ["hour_no", "user_id", "product_id"],
+    )
+    store.append(VIEWED_PURCHASES, views_before_purchases(nearby))

@@ -39,15 +39,24 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep every user's sessions up to date, open ones included."""
     store = replay_events(spark, folder, output, batches, sessions.update_sessions)
-    return store.read(sessions.SESSIONS)
+    return sessions.current_sessions(store)
 
 
 def stream_cart_reminders(
-    spark: SparkSession, folder: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    ended: bool = True,
 ) -> DataFrame:
-    """Raise a reminder for each cart that is left alone for two hours."""
+    """Raise a reminder for each cart that is left alone for two hours, and return the outbox.
+
+    Pass ``ended=False`` if the log will grow and be replayed into the same output again.
+    """
     store = replay_events(spark, folder, output, batches, reminders.update_cart_reminders)
-    return reminders.reminders_at_end(store)
+    if ended:
+        reminders.declare_ended(store)
+    return store.read(reminders.OUTBOX)
 
 
 def stream_view_to_purchase(
@@ -79,7 +88,7 @@ def stream_promotion_monitor(
     )
     exports = ["order_lines", "shop_orders"]
     replay(spark, folder, exports, "loaded_at", f"{output}/landing", start, batches)
-    return BatchStore(spark, output).read(promotions.PROMOTION_DAYS)
+    return promotions.promotion_days(BatchStore(spark, output))
 
 
 def stream_tracker_health(
@@ -89,7 +98,7 @@ def stream_tracker_health(
     output = output or scratch_folder(spark)
     start = partial(health.start_health_monitor, folder=output)
     layout = health.hourly_health(read_table(spark, folder, "site_events")).limit(0)
-    landing = f"{output}/landing"
-    if not replay(spark, folder, ["site_events"], "received_at", landing, start, batches):
+    landing, session = f"{output}/landing", health.monitor_session(spark)
+    if not replay(session, folder, ["site_events"], "received_at", landing, start, batches):
         return layout
     return spark.read.schema(layout.schema).parquet(f"{output}/tracker_health")

@@ -1,7 +1,8 @@
 """Reminders for visitors who fill a cart and then neither add to it nor buy.
 
 A reminder cannot be taken back, so it is written only once no accepted event could still prevent
-it. Until then the events that bear on it wait in a table, which holds about a day of them.
+it. Cart and purchase events are appended as they come, and a batch reads back only the hours that
+its clock has settled.
 """
 
 from datetime import datetime, timedelta
@@ -9,7 +10,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import instant
+from shoplens.functions.checks import require
+from shoplens.functions.dates import instant, time_slot
 from shoplens.functions.numbers import sum_if, sums
 from shoplens.operators.behaviour.sessions import SLOT_KEY, event_position, slot_spans, with_slots
 from shoplens.operators.prepare.events import MAX_DELAY, is_type
@@ -24,12 +26,19 @@ OUTBOX = Table(
     "event_id bigint, user_id bigint, product_id bigint, remind_at timestamp_ntz, "
     "cart_adds bigint, cart_cents bigint",
 )
-# A waiting cart event also stands for the settled ones that led up to it, hence the totals.
-WAITING = Table(
-    "waiting_carts",
+CART_EVENTS = Table(
+    "cart_events",
+    "hour_no bigint, event_id bigint, user_id bigint, product_id bigint, ts timestamp_ntz, "
+    "event_type string, value_cents bigint",
+    partition=("day", "cast(ts as date)"),
+)
+# The last settled event of each cart that is still being filled, with the totals that lead up to it.
+GROWING = Table(
+    "growing_carts",
     "event_id bigint, user_id bigint, product_id bigint, ts timestamp_ntz, event_type string, "
     "cart_adds bigint, cart_cents bigint",
 )
+_HOUR = timedelta(hours=1)
 _TOTALS = ("cart_adds", "cart_cents")
 
 
@@ -68,14 +77,29 @@ def _settled_carts(events: DataFrame) -> DataFrame:
     )
 
 
-def _mark_settled(events: DataFrame, clock: str) -> DataFrame:
-    """An event is settled once its idle time ended more than the allowed delay before the clock."""
-    horizon = instant(datetime.fromisoformat(clock)) - MAX_DELAY - IDLE_TIME
-    return events.withColumn("settled", F.col("ts") < horizon)
-
-
-def _due(carts: DataFrame) -> DataFrame:
-    return carts.where("idle").withColumn("remind_at", F.col("ts") + IDLE_TIME)
+def _settle(store: BatchStore, clock: str) -> None:
+    """Decide the events whose idle time ended more than the allowed delay before the clock."""
+    until = datetime.fromisoformat(clock) - MAX_DELAY - IDLE_TIME
+    since = datetime.fromisoformat(store.progress["settled_until"])
+    if until <= since:
+        return
+    last = until + IDLE_TIME
+    days = [day for day in store.partitions(CART_EVENTS) if str(since.date()) <= day <= str(last)]
+    hours = [time_slot(instant(time), _HOUR) for time in (since, last)]
+    growing = store.read(GROWING)
+    carts = materialize(
+        _settled_carts(
+            store.read(CART_EVENTS, days)
+            .where(F.col("hour_no").between(*hours) & (F.col("ts") >= instant(since)))
+            .withColumns({"cart_adds": F.lit(1), "cart_cents": F.col("value_cents")})
+            .select(*growing.columns)
+            .union(growing)
+            .withColumn("settled", F.col("ts") < instant(until))
+        )
+    )
+    store.append(OUTBOX, carts.where("idle").withColumn("remind_at", F.col("ts") + IDLE_TIME))
+    store.replace(GROWING, carts.where(~F.col("idle")))
+    store.progress["settled_until"] = until.isoformat()
 
 
 def update_cart_reminders(store: BatchStore, batch: EventBatch) -> None:
@@ -84,30 +108,25 @@ def update_cart_reminders(store: BatchStore, batch: EventBatch) -> None:
     Time has passed only as far as both the events' and the collector's clocks say, so that a
     device whose clock runs ahead cannot hurry anyone's reminder.
     """
-    if not batch.days:
-        return
-    latest = batch.events.agg(
-        F.max("ts").alias("event_clock"), F.max("received_at").alias("arrival_clock")
-    ).first()
-    for clock, time in latest.asDict().items():
-        store.progress[clock] = max(store.progress.get(clock, ""), time.isoformat())
-    waiting = store.read(WAITING)
-    arrived = batch.events.where(is_type("cart", "purchase")).withColumns(
-        {"cart_adds": F.lit(1), "cart_cents": F.col("value_cents")}
-    )
-    clock = min(store.progress["event_clock"], store.progress["arrival_clock"])
-    events = _mark_settled(waiting.unionByName(arrived.select(*waiting.columns)), clock)
-
-    carts = materialize(_settled_carts(events))
-    store.append(OUTBOX, _due(carts))
-    unsettled, growing = events.where(~F.col("settled")), carts.where(~F.col("idle"))
-    store.replace(WAITING, unsettled.unionByName(growing, allowMissingColumns=True))
-
-
-def reminders_at_end(store: BatchStore) -> DataFrame:
-    """The outbox, and the reminders that are final too if no further delivery comes."""
-    outbox = store.read(OUTBOX)
-    if "event_clock" not in store.progress:
-        return outbox
-    waiting = _mark_settled(store.read(WAITING), store.progress["event_clock"])
-    return outbox.unionByName(_due(_settled_carts(waiting)).select(*outbox.columns))
+    progress = store.progress
+    require("ended" not in progress, f"the input of {store.folder} has been declared ended")
+    if batch.days:
+        arrived = batch.events.where(is_type("cart", "purchase"))
+        store.append(CART_EVENTS, arrived.withColumn("hour_no", time_slot("ts", _HOUR)))
+        latest = batch.events.agg(F.max("ts")).first()[0]
+        progress["event_clock"] = max(progress.get("event_clock", ""), latest.isoformat())
+    first, last = batch.deliveries.agg(F.min("received_at"), F.max("received_at")).first()
+    if last and "event_clock" in progress:
+        progress.setdefault("settled_until", (first - MAX_DELAY).isoformat())
+        _settle(store, min(progress["event_clock"], last.isoformat()))
+
+
+def declare_ended(store: BatchStore) -> None:
+    """Commit the reminders that only a further delivery could have prevented, and accept none.
+
+    Merely stopping the stream releases nothing. Declaring the end again changes nothing.
+    """
+    if "ended" not in store.progress:
+        if "event_clock" in store.progress:
+            _settle(store, store.progress["event_clock"])
+        store.commit(ended=True)

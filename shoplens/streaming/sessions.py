@@ -2,38 +2,56 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import sum_if
 from shoplens.operators.behaviour.sessions import merge_spans, slot_spans, with_slots
 from shoplens.operators.prepare.events import is_type
+from shoplens.sources.changes import matching, summed_by
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.events import EventBatch
 
+_TOTALS = ("events", "purchases", "purchase_cents")
+_COLUMNS = ("user_id", "started_at", "ended_at", *_TOTALS)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return summed_by(*_COLUMNS)(changes).where(F.col("sign") != 0)
+
+
+# A row with the sign -1 withdraws the equal row with the sign 1.
 SESSIONS = Table(
     "sessions",
     "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint, "
-    "purchases bigint, purchase_cents bigint",
+    "purchases bigint, purchase_cents bigint, sign bigint",
     partition=("end_day", "cast(ended_at as date)"),
+    merge=_net,
 )
 
 
+def current_sessions(store: BatchStore) -> DataFrame:
+    """Every session as it stands, open ones included."""
+    return store.read(SESSIONS).drop("sign")
+
+
 def update_sessions(store: BatchStore, batch: EventBatch) -> None:
-    """Merge the new events into the stored sessions, without reading older events again.
+    """Merge the new events into their users' sessions, and append only what has changed.
 
     Sessions are stored by the day they end. Those that ended before the day preceding the batch's
-    earliest event are out of its reach and are not touched.
+    earliest event are out of its reach and are not read.
     """
     if not batch.days:
         return
     horizon = str(min(batch.days) - timedelta(days=1))
     reachable = [day for day in store.partitions(SESSIONS) if day >= horizon]
+    before = _net(matching(store.changes(SESSIONS, reachable), batch.events, ["user_id"]))
     spans = slot_spans(
         with_slots(batch.events),
         F.count("*").alias("events"),
         F.count_if(is_type("purchase")).alias("purchases"),
         sum_if(is_type("purchase"), "value_cents").alias("purchase_cents"),
     )
-    pieces = spans.drop("slot").unionByName(store.read(SESSIONS, reachable))
-    merged = merge_spans(pieces, ["events", "purchases", "purchase_cents"])
-    store.replace(SESSIONS, merged, reachable)
+    after = merge_spans(spans.select(*_COLUMNS).union(before.select(*_COLUMNS)), _TOTALS)
+    changes = after.select(*_COLUMNS, F.lit(1).alias("sign"))
+    store.append(SESSIONS, _net(changes.union(before.select(*_COLUMNS, F.lit(-1)))))

@@ -1,78 +1,94 @@
 """Live counts of distinct visitors: per hour, and per product over the last day.
 
-A batch adds a visitor to a count only if none of that visitor's earlier events is in it already.
-The counts thus stay exact without being taken afresh.
+Narrow tables remember who has been counted where. A batch looks up only its own visitors there,
+and appends what the new ones add. The counts thus stay exact without being taken afresh.
 """
 
-from datetime import date
+from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import date_of, hour_of
-from shoplens.functions.numbers import sum_if, sums
+from shoplens.functions.dates import hour_of, time_slot
+from shoplens.functions.numbers import sums
 from shoplens.operators.common.ranking import top_per_group
 from shoplens.operators.prepare.events import is_type
+from shoplens.sources.changes import FOLD_CHANGES_EVERY, first_seen, matching, summed_by
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.events import EventBatch, days_around
 
+TRENDING_PLACES = 10
+
+_HOUR = timedelta(hours=1)
+
+
+def _ranking(contenders: DataFrame) -> DataFrame:
+    """Counts only rise, so a product's highest is its current one."""
+    current = contenders.groupBy("window_start", "product_id").agg(F.max("users").alias("users"))
+    order = [F.desc("users"), "product_id"]
+    ranked = top_per_group(current, ["window_start"], order, TRENDING_PLACES)
+    return ranked.select("window_start", "rank_no", "product_id", "users")
+
+
+HOURLY_VISITORS = Table(
+    "hourly_visitors",
+    "hour_no bigint, hour_start timestamp_ntz, event_type string, user_id bigint",
+    partition=("day", "cast(hour_start as date)"),
+)
 HOURLY_COUNTS = Table(
     "hourly_counts",
     "hour_start timestamp_ntz, event_type string, events bigint, users bigint, value_cents bigint",
-    partition=("month", "trunc(cast(hour_start as date), 'month')"),
+    merge=summed_by("hour_start", "event_type"),
+    fold_every=FOLD_CHANGES_EVERY,
+)
+WINDOW_VISITORS = Table(
+    "window_visitors",
+    "hour_no bigint, window_start timestamp_ntz, product_id bigint, user_id bigint",
+    partition=("day", "cast(window_start as date)"),
 )
 PRODUCT_VISITORS = Table(
     "product_visitors",
-    "window_start timestamp_ntz, product_id bigint, users bigint",
+    "hour_no bigint, window_start timestamp_ntz, product_id bigint, users bigint",
     partition=("day", "cast(window_start as date)"),
+    merge=summed_by("hour_no", "window_start", "product_id"),
 )
 TRENDING_PRODUCTS = Table(
     "trending_products",
     "window_start timestamp_ntz, rank_no bigint, product_id bigint, users bigint",
-    partition=("month", "trunc(cast(window_start as date), 'month')"),
+    merge=_ranking,
+    fold_every=FOLD_CHANGES_EVERY,
 )
 
 
-def _months(days: list[date]) -> set[date]:
-    return {day.replace(day=1) for day in days}
-
-
 def update_hourly_counts(store: BatchStore, batch: EventBatch) -> None:
     """Keep events, distinct users and value per hour and event type."""
-    months = _months(batch.days)
-    counts = (
-        batch.with_history(batch.days)
-        .groupBy(hour_of("ts").alias("hour_start"), "event_type", "user_id")
-        .agg(
-            F.count_if("is_new").alias("events"),
-            F.bool_and("is_new").cast("long").alias("users"),
-            sum_if(F.col("is_new"), "value_cents").alias("value_cents"),
-        )
-        .drop("user_id")
-        .unionByName(store.read(HOURLY_COUNTS, months))
-        .groupBy("hour_start", "event_type")
-        .agg(*sums("events", "users", "value_cents"))
+    events = batch.events.withColumns(
+        {"hour_no": time_slot("ts", _HOUR), "hour_start": hour_of("ts")}
     )
-    store.replace(HOURLY_COUNTS, counts, months)
+    keys = ["hour_no", "event_type", "user_id"]
+    visits = events.select("hour_start", *keys).distinct()
+    newcomers = first_seen(store, HOURLY_VISITORS, visits, keys, batch.days)
+    added = events.selectExpr("hour_start", "event_type", "1 AS events", "0 AS users", "value_cents")
+    added = added.union(newcomers.selectExpr("hour_start", "event_type", "0", "1", "0"))
+    store.append(HOURLY_COUNTS, HOURLY_COUNTS.merge(added))
+
 
+def update_trending_products(store: BatchStore, batch: EventBatch) -> None:
+    """Keep the ten products with the most visitors in 24-hour windows that start every six.
 
-def update_trending_products(store: BatchStore, batch: EventBatch, k: int = 10) -> None:
-    """Keep the ``k`` products with the most visitors in 24-hour windows that start every six."""
-    start_days = days_around(batch.days, before=1)
-    visitors = (
-        batch.with_history(days_around(start_days, after=1))
-        .where(is_type("view", "cart") & F.isnotnull("product_id"))
+    Only a product that has gained a visitor can move up, and only the best ten of those can place.
+    """
+    days = days_around(batch.days, before=1)
+    visits = (
+        batch.events.where(is_type("view", "cart") & F.isnotnull("product_id"))
         .withColumn("window_start", F.window("ts", "24 hours", "6 hours")["start"])
-        .groupBy("window_start", "product_id", "user_id")
-        .agg(F.bool_and("is_new").cast("long").alias("users"))
-        .where(F.col("users") > 0)
-        .drop("user_id")
-        .unionByName(store.read(PRODUCT_VISITORS, start_days))
-        .groupBy("window_start", "product_id")
-        .agg(*sums("users"))
+        .withColumn("hour_no", time_slot("window_start", _HOUR))
+        .select("hour_no", "window_start", "product_id", "user_id")
+        .distinct()
     )
-    visitors = store.replace(PRODUCT_VISITORS, visitors, start_days)
-
-    months = _months(start_days)
-    ranking = top_per_group(visitors, ["window_start"], [F.desc("users"), "product_id"], k)
-    kept = store.read(TRENDING_PRODUCTS, months).where(~date_of("window_start").isin(start_days))
-    store.replace(TRENDING_PRODUCTS, kept.unionByName(ranking), months)
+    keys = ["hour_no", "product_id"]
+    newcomers = first_seen(store, WINDOW_VISITORS, visits, [*keys, "user_id"], days)
+    gains = newcomers.withColumn("users", F.lit(1)).groupBy("window_start", *keys)
+    store.append(PRODUCT_VISITORS, gains.agg(*sums("users")))
+    risen = PRODUCT_VISITORS.merge(matching(store.changes(PRODUCT_VISITORS, days), newcomers, keys))
+    store.append(TRENDING_PRODUCTS, _ranking(risen))
