@@ -1,6 +1,7 @@
 """Which customers will not order again within the horizon."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,15 @@ def _labelled(snapshots: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(snapshots: DataFrame) -> PipelineModel:
-    """Learn churn from buying habits and segment, on snapshots whose outcome is known."""
+    """Learn churn from buying habits and segment, on snapshots whose outcome is known.
+
+    A shop too young to have any gets a rule instead: the odds of churn start even, and rise by one
+    with every horizon that passes without an order.
+    """
+    if snapshots.isEmpty():
+        chance = "(recency_days + outlook) / (recency_days + 2 * outlook)"
+        rule = SQLTransformer(statement=f"SELECT *, {chance} AS probability FROM __THIS__")
+        return PipelineModel([rule])
     return fit_classifier(_labelled(snapshots), [*HABITS, "segment"], "churned")
 
 

@@ -46,9 +46,11 @@ def fit_classifier(
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's probability of a yes."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+    """Add the model's probability of a yes, which it may give alone or for both outcomes."""
+    scored, chance = model.transform(rows), F.col("probability")
+    if dict(scored.dtypes)["probability"] == "vector":
+        chance = vector_to_array(chance)[1]
+    return scored.select(*rows.columns, chance.alias(name))
 
 
 def classifier_metrics(scored: DataFrame, outcome: str, probability: str) -> DataFrame:

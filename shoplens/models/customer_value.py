@@ -12,29 +12,33 @@ from shoplens.models.snapshots import HABITS
 
 # A customer's own order value is blended with this many orders of the typical value.
 _PRIOR_ORDERS = 5
-# Accounts that place more orders than this per horizon gain no further say in the fit.
-_MAX_INFLUENCE = 10
-# Nobody is expected to buy at more than this multiple of their recent pace.
-_MAX_SPEED_UP = 10
 # With this many recent orders, an account's own record counts for as much as the regression.
 _CREDIBLE_ORDERS = 100
 
 
-def fit_value_model(snapshots: DataFrame) -> PipelineModel:
+def typical_order_cents(customers: DataFrame) -> float:
+    """The mean over the customers of one snapshot of their mean order value."""
+    return customers.agg(or_zero(F.avg(ratio("net_cents", "orders")))).first()[0]
+
+
+def fit_value_model(
+    snapshots: DataFrame, typical_cents: float, max_influence: float = 10, max_speed_up: float = 10
+) -> PipelineModel:
     """Fit a Poisson regression of the next orders, as a multiple of the customer's recent pace.
 
     With the pace as an offset, the prediction for a reseller grows in proportion to their orders
-    instead of being extrapolated from far smaller customers.
+    instead of being extrapolated from far smaller customers. An account with a pace of more than
+    ``max_influence`` orders per horizon gains no further say in the fit, and nobody is expected to
+    buy at more than ``max_speed_up`` times their pace.
     """
-    typical_cents = snapshots.agg(or_zero(F.avg(ratio("net_cents", "orders")))).first()[0]
     examples = snapshots.withColumns(
         {
             "label": F.col("next_orders").cast("double"),
-            "weight": F.least(F.lit(1.0), _MAX_INFLUENCE / F.col("pace")),
+            "weight": F.least(F.lit(1.0), max_influence / F.col("pace")),
         }
     )
     stages = [
-        SQLTransformer(statement="SELECT *, ln(pace) AS log_pace FROM __THIS__"),
+        SQLTransformer(statement="SELECT *, ln(pace / (1 + shortness)) AS log_pace FROM __THIS__"),
         VectorAssembler(inputCols=list(HABITS), outputCol="features"),
         GeneralizedLinearRegression(
             family="poisson", offsetCol="log_pace", weightCol="weight", regParam=0.001, tol=1e-4
@@ -43,7 +47,7 @@ def fit_value_model(snapshots: DataFrame) -> PipelineModel:
             statement=f"""
                 SELECT *,
                     recent_orders / (recent_orders + {_CREDIBLE_ORDERS}) AS credibility,
-                    least(prediction, pace * {_MAX_SPEED_UP}) AS modelled_orders,
+                    least(prediction, pace * {max_speed_up}) AS modelled_orders,
                     (net_cents + {_PRIOR_ORDERS * typical_cents}D) / (orders + {_PRIOR_ORDERS})
                         AS order_cents,
                     (credibility * recent_orders + (1 - credibility) * modelled_orders)

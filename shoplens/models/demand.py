@@ -132,7 +132,7 @@ def fit_demand(panel: DataFrame, measure: str) -> DataFrame:
         x, y = np.stack(days["x"]), days["y"].to_numpy()
         weights = np.zeros(x.shape[1])
         weights[0] = np.log1p(y.mean())
-        for _ in range(100):
+        for _ in range(1000):
             mean = np.exp(x @ weights)
             dispersion = max(np.sum((y - mean) ** 2) / mean.sum(), 1.0)
             covariance = np.linalg.inv((x.T * mean) @ x / dispersion + precision)
@@ -140,8 +140,8 @@ def fit_demand(panel: DataFrame, measure: str) -> DataFrame:
             reach = np.abs(x @ step).max()
             weights += step / max(reach, 1.0)
             if reach < 1e-9:
-                break
-        return pd.DataFrame([(*key, weights, covariance.tolist(), dispersion)])
+                return pd.DataFrame([(*key, weights, covariance.tolist(), dispersion)])
+        raise ArithmeticError(f"the demand model of {key} has not converged")
 
     return materialize(
         panel.where(F.col("day") <= F.col("origin"))

@@ -1,29 +1,29 @@
 """A promotion calendar that raises margin within a discount budget.
 
-Each category may have one week-long promotion a month. The demand model prices every choice of
-week and depth, counting the cost of goods, the dip afterwards and losses in other categories. The
-budget then buys the steps that return the most margin per cent of discount.
+A promotion lasts a week. The demand model prices every choice of category, week and depth, counting
+the cost of goods, the dip afterwards and losses in other categories. The plan is the set of choices
+with the most margin that the budget can pay for.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require, require_columns
-from shoplens.functions.dates import Period, month_of, quarter_of
+from shoplens.functions.dates import Period, quarter_of
 from shoplens.functions.numbers import BASIS_POINTS, or_zero, ratio, sum_if, sums
 from shoplens.models import demand
-from shoplens.operators.common.ranking import top_per_group
-from shoplens.operators.common.series import overall, reporting_date
+from shoplens.models.knapsack import Option, best_plan
+from shoplens.operators.common.series import reporting_date
 from shoplens.operators.sales.margins import with_costs
 from shoplens.sources.checkpoints import materialize
 
 DEPTHS_BP = (1000, 1500, 2000, 2500, 3000, 3500, 4000)
 
 _WEEK = 7
-# Promotions start on the 1st, 8th or 15th, so that their dip is over within the month.
-_WEEKS_PER_MONTH = 3
 _QUARTER_DAYS = 91
 
 
@@ -105,8 +105,7 @@ def _options(days: DataFrame, promotions: DataFrame, depths_bp: Sequence[int]) -
         .join(tried, "category")
         .where(F.col("discount_bp") <= F.col("deepest_bp"))
         .where(F.col("planned") & ~_has_own_offer(running_only=False))
-        .where(F.dayofmonth("day") <= _WEEK * _WEEKS_PER_MONTH)
-        .withColumn("start_date", F.date_sub("day", (F.dayofmonth("day") - 1) % _WEEK))
+        .withColumn("start_date", F.date_sub("day", F.datediff("day", "opening") % _WEEK))
         .groupBy("category", "start_date", "discount_bp")
         .agg(
             F.count("*").alias("days"),
@@ -119,34 +118,34 @@ def _options(days: DataFrame, promotions: DataFrame, depths_bp: Sequence[int]) -
     )
 
 
-def _spend(options: DataFrame, budget: Column) -> DataFrame:
-    """Take each month's best week, then deepen discounts step by step while the budget lasts.
+def _spend(options: DataFrame, budget_cents: int, spacing: timedelta) -> DataFrame:
+    """The best affordable options. There is one per category, week and depth, so they are few."""
+    key = ("category", "start_date", "discount_bp")
+    table = options.toArrow().sort_by([(name, "ascending") for name in key])
+    columns = table.select(["category", "start_date", "added_discount_cents", "margin"]).to_pydict()
+    chosen = best_plan([Option(*row) for row in zip(*columns.values())], budget_cents, spacing)
+    plan = options.sparkSession.createDataFrame(table.take(pa.array(chosen, pa.int64())))
+    return plan.withColumn("budget_cents", F.lit(budget_cents).cast("long"))
 
-    The options are a handful per category and month, so they can be ranked in one window.
-    """
-    slot = ("category", "month")
-    # Equally good weeks are drawn by lot, so that the categories do not all take the same one.
-    merit = F.struct(F.round("margin"), F.xxhash64("category", "start_date"), "start_date")
-    best_week = F.max(merit).over(Window.partitionBy(*slot))
-    deepening = Window.partitionBy(*slot).orderBy("discount_bp")
-    step_cost, step_margin = (
-        F.col(name) - F.lag(name, default=0).over(deepening)
-        for name in ("added_discount_cents", "margin")
+
+def unpriced_categories(
+    sales: DataFrame, promotions: DataFrame, depths_bp: Sequence[int] = DEPTHS_BP
+) -> DataFrame:
+    """The categories that sell but that no plan can include, each with the ``reason``."""
+    sold = materialize(
+        _daily_costs(sales)
+        .groupBy("category")
+        .agg(*sums("costed_cents"), F.max("order_date").alias("order_date"))
+    )
+    tried = (
+        promotions.where(F.col("start_date") <= reporting_date(sold, "order_date"))
+        .groupBy("category")
+        .agg(F.max("discount_bp").alias("deepest_bp"))
     )
-    best_first = Window.orderBy(F.desc("payoff"), "discount_bp", *slot)
-    steps = (
-        options.withColumn("month", month_of("start_date"))
-        .withColumn("best_week", best_week["start_date"])
-        .where(F.col("start_date") == F.col("best_week"))
-        .withColumns({"step_cost": step_cost, "payoff": ratio(step_margin, step_cost)})
-        # A step cannot be taken before the shallower ones, so it ranks no higher than they do.
-        .withColumn("payoff", F.min("payoff").over(deepening))
-        .where(F.col("payoff") > 0)
-        .withColumn("spent", F.sum(F.greatest("step_cost", F.lit(0))).over(best_first))
-        .withColumn("budget_cents", budget)
-        .where(F.col("spent") <= F.col("budget_cents"))
+    reason = F.when(F.col("costed_cents") == 0, "no unit costs").when(
+        or_zero("deepest_bp") < min(depths_bp), "never promoted at any depth on offer"
     )
-    return top_per_group(steps, slot, [F.desc("discount_bp")], 1)
+    return sold.join(tried, "category", "left").select("category", reason.alias("reason")).dropna()
 
 
 def promotion_plan(
@@ -157,16 +156,19 @@ def promotion_plan(
     period: Period | None = None,
     budget_cents: int | None = None,
     depths_bp: Sequence[int] = DEPTHS_BP,
+    spacing: timedelta = timedelta(weeks=4),
 ) -> DataFrame:
     """Proposed promotions with the discounts, revenue and margin that each is expected to add.
 
     The period defaults to the calendar quarter after that of the latest order, and the budget to
     the discounts given on promotion in the last 91 days. Weeks that touch a promotion already in
-    the calendar, or the dip after one, are left alone.
+    the calendar, or the dip after one, are left alone. Weeks count from the period's first day,
+    and a category's promotions start at least ``spacing`` apart.
     """
     require(bool(depths_bp), "name at least one depth")
     require(all(0 < depth < BASIS_POINTS for depth in depths_bp), "depths must lie within 0-100%")
     require(budget_cents is None or budget_cents >= 0, "the budget cannot be negative")
+    require(spacing.days >= 2 * _WEEK, "the spacing must cover a promotion and the dip after it")
     daily = materialize(_daily_costs(sales))
     latest = reporting_date(daily, "order_date")
     first = F.lit(period.first) if period else F.add_months(quarter_of(latest), 3)
@@ -174,20 +176,21 @@ def promotion_plan(
     panel = demand.daily_panel(daily, promotions, F.date_add(F.greatest(last, latest), _WEEK))
     panel = materialize(
         demand.with_price_levels(panel, price_changes, products).withColumns(
-            {"origin": latest, "ahead": F.col("day") >= first, "planned": F.col("day") <= last}
+            {"origin": latest, "opening": first, "planned": F.col("day") <= last}
         )
     )
 
     days = (
-        panel.where("ahead")
+        panel.where(F.col("day") >= F.col("opening"))
         .join(demand.fit_demand(panel, "gross_cents").select("category", "weights"), "category")
         .join(_economics(panel), "category")
     )
     lately = F.datediff("origin", "day") < _QUARTER_DAYS
     spent_lately = sum_if(lately & _has_own_offer(running_only=True), "discount_cents")
-    budget = overall(panel, spent_lately) if budget_cents is None else F.lit(budget_cents)
+    if budget_cents is None:
+        budget_cents = int(panel.agg(spent_lately).first()[0])
     past = promotions.where(F.col("start_date") <= latest)
-    return _spend(_options(days, past, sorted(set(depths_bp))), budget.cast("long")).select(
+    return _spend(_options(days, past, sorted(set(depths_bp))), budget_cents, spacing).select(
         "category",
         "start_date",
         F.date_add("start_date", _WEEK - 1).alias("end_date"),

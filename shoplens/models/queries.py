@@ -36,13 +36,16 @@ def churn_prediction(spark: SparkSession, folder: str, output: str | None = None
     """Predict who will not order for 180 days; return the test on the latest 180."""
     out = OutputFolder(spark, output)
     snapshots = customer_snapshots(Shop(spark, folder).orders("segment"))
-    model = churn.fit_churn_model(snapshot(snapshots, *TRAINING))
+    training = snapshot(snapshots, *TRAINING)
+    method = "recency alone" if training.isEmpty() else "logistic regression"
+    model = churn.fit_churn_model(training)
     out.model("churn_model", model)
 
     current = churn.score_churn(model, snapshot(snapshots, CURRENT))
     out.table("churn_scores", current.drop("churned"))
     test = out.table("churn_test", churn.score_churn(model, snapshot(snapshots, TEST)))
-    out.table("churn_metrics", classifier_metrics(test, "churned", "churn_probability"))
+    metrics = classifier_metrics(test, "churned", "churn_probability")
+    out.table("churn_metrics", metrics.withColumn("method", F.lit(method)))
     return test
 
 
@@ -52,7 +55,8 @@ def customer_value_forecast(
     """Predict each customer's revenue over 180 days; return the test on the latest 180."""
     out = OutputFolder(spark, output)
     snapshots = customer_snapshots(Shop(spark, folder).orders("segment"))
-    model = customer_value.fit_value_model(snapshot(snapshots, *TRAINING))
+    typical_cents = customer_value.typical_order_cents(snapshot(snapshots, TEST))
+    model = customer_value.fit_value_model(snapshot(snapshots, *TRAINING), typical_cents)
     out.model("value_model", model)
 
     current = customer_value.predict_value(model, snapshot(snapshots, CURRENT))
@@ -156,8 +160,17 @@ def promotion_causal_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promotion_plan(
-    spark: SparkSession, folder: str, period: Period | None = None, budget_cents: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period | None = None,
+    budget_cents: int | None = None,
 ) -> DataFrame:
-    """Next quarter's promotions, chosen to add the most margin within a discount budget."""
-    inputs = _promotion_inputs(Shop(spark, folder))
-    return promotion_planning.promotion_plan(*inputs, period=period, budget_cents=budget_cents)
+    """Next quarter's promotions, chosen to add the most margin within a discount budget.
+
+    The categories that had to be left out are written beside the plan.
+    """
+    inputs, out = _promotion_inputs(Shop(spark, folder)), OutputFolder(spark, output)
+    out.table("unpriced_categories", promotion_planning.unpriced_categories(*inputs[:2]))
+    plan = promotion_planning.promotion_plan(*inputs, period=period, budget_cents=budget_cents)
+    return out.table("promotion_plan", plan)

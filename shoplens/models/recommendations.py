@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.dates import date_of, days_between
-from shoplens.functions.numbers import or_zero, ratio
-from shoplens.operators.common.ranking import top_per_group, with_places
+from shoplens.functions.numbers import or_zero, quotient, ratio
+from shoplens.operators.common.ranking import cumulative, top_per_group, with_places
 from shoplens.operators.common.series import overall, reporting_date
 from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 PAIR = ["customer_id", "product_id"]
 
-# Two of a customer's products are near if at most this many places apart in their history.
-_REACH = 8
-# Longer histories are dealt into strands of about this many products, each read on its own.
-_STRAND = 10_000
 # Popularity counts for as much as this many observed neighbours.
 _PRIOR_NEIGHBOURS = 200
 
@@ -42,22 +38,35 @@ def _owned_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("customer_id").agg(F.count("*").alias("owned"))
 
 
-def fit_neighbours(history: DataFrame, neighbours: int = 10) -> DataFrame:
-    """Each product's closest ``neighbour_id`` values, with their chance of being bought near it."""
-    require_positive(neighbours=neighbours)
-    strand = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _STRAND))
-    in_order = Window.partitionBy("customer_id", "strand").orderBy("first_bought", "product_id")
-    nearby = [F.lead("product_id", n).over(in_order) for n in range(-_REACH, _REACH + 1) if n]
-    counts = materialize(
-        history.join(materialize(_owned_counts(history)), "customer_id")
-        .withColumn("strand", strand)
-        .repartition("customer_id", "strand")
+def nearby_counts(history: DataFrame, reach: int = 8, block_size: int = 10_000) -> DataFrame:
+    """How often each ``neighbour_id`` stands at most ``reach`` places from a product in a history.
+
+    Products first bought at one instant are ordered by a lot that is drawn anew for each customer,
+    so any two items of a large order are equally likely to pair. A long history is read in blocks
+    that overlap by the reach, and the counts are the same for any block size.
+    """
+    require_positive(reach=reach, block_size=block_size)
+    drawn = history.select(*PAIR, "first_bought", F.xxhash64(*PAIR).alias("lot"))
+    order, place = ["first_bought", "lot", "product_id"], F.col("place")
+    own, first, last = (quotient(place + step, block_size) for step in (0, -reach, reach))
+    in_order = Window.partitionBy("customer_id", "block").orderBy("place")
+    nearby = [F.lead("product_id", n).over(in_order) for n in range(-reach, reach + 1) if n]
+    return (
+        cumulative(drawn, order, F.lit(1), "place", ["customer_id"])
+        .withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("nearby", F.array(*nearby))
+        .where(F.col("block") == own)
         .select("product_id", F.explode("nearby").alias("neighbour_id"))
         .dropna()
         .groupBy("product_id", "neighbour_id")
         .count()
     )
+
+
+def fit_neighbours(history: DataFrame, neighbours: int = 10, reach: int = 8) -> DataFrame:
+    """Each product's closest ``neighbour_id`` values, with their chance of being bought near it."""
+    require_positive(neighbours=neighbours)
+    counts = materialize(nearby_counts(history, reach))
     evidence = counts.groupBy("product_id").agg(
         (F.sum("count") + _PRIOR_NEIGHBOURS).alias("evidence")
     )

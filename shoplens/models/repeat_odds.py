@@ -10,7 +10,7 @@ from shoplens.functions.numbers import or_zero
 from shoplens.operators.retention.first_orders import first_order_outcomes
 from shoplens.sources.checkpoints import materialize
 
-_MAX_STEPS = 25
+_MAX_STEPS = 200
 _TOLERANCE = 1e-7
 
 
@@ -19,10 +19,11 @@ def maximum_likelihood(cells: DataFrame, features: Sequence[str]) -> list[float]
 
     Each Newton step is one Spark aggregate of the gradient and the curvature. Unlike MLlib, which
     returns some weights regardless, this gives ``None`` if there is no unique finite maximum:
-    when features are collinear, or separate the outcomes so that the steps never shrink.
+    when features are collinear, or separate the outcomes so that the curvature vanishes. Running
+    out of steps proves neither, and is an error.
     """
     values = [F.col(name) for name in features]
-    weights = np.zeros(len(features))
+    weights, steepest = np.zeros(len(features)), 0.0
     for _ in range(_MAX_STEPS):
         log_odds = sum(value * float(weight) for value, weight in zip(values, weights, strict=True))
         chance = 1 / (1 + F.exp(-log_odds))
@@ -36,13 +37,14 @@ def maximum_likelihood(cells: DataFrame, features: Sequence[str]) -> list[float]
             .first()
         )
         curvature = np.nan_to_num(np.array(curvature, dtype=float)).reshape(len(features), -1)
-        if np.linalg.matrix_rank(curvature, rtol=1e-13) < len(features):
+        steepest = max(steepest, np.abs(curvature).max())
+        if np.linalg.matrix_rank(curvature, tol=steepest * 1e-13) < len(features):
             return None
         step = np.linalg.solve(curvature, gradient)
         weights += step
         if np.abs(step).max() < _TOLERANCE:
             return weights.tolist()
-    return None
+    raise ArithmeticError(f"the regression has not converged in {_MAX_STEPS} steps")
 
 
 def repeat_purchase_drivers(orders: DataFrame, horizon_days: int = 180) -> DataFrame:

@@ -6,35 +6,59 @@ from pyspark.sql import functions as F
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.dates import days_between
 from shoplens.functions.numbers import sum_if
-from shoplens.operators.common.series import reporting_date
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 HORIZON_DAYS = 180
-# Snapshots are numbered by how many horizons they lie before the latest order date. The outcomes
-# of the training snapshots end where that of the test snapshot begins.
-CURRENT, TEST, TRAINING = 0, 1, (2, 3)
+# The current snapshot is of the latest order date, and the test snapshot of one horizon earlier.
+# The outcomes of all training snapshots end where that of the test snapshot begins, or before.
+CURRENT, TEST, TRAINING = 0, 1, (2, 3, 4, 5)
 
-HABITS = ("log_recency", "recency_years", "log_tenure", "rarity", "recent_rarity", "log_overdue")
+HABITS = (
+    "log_recency",
+    "recency_years",
+    "log_tenure",
+    "rarity",
+    "recent_rarity",
+    "log_overdue",
+    "shortness",
+)
+
+
+def _windows(history_days: int, horizon_days: int) -> list[tuple[int, int]]:
+    """For each snapshot, its days before the latest order date and the days of its outcome.
+
+    Training looks a whole horizon ahead if half the history before the test is that long, and else
+    as far as it can. It also looks half as far, from which a model learns how outcomes grow with
+    time, and so can reach the whole horizon.
+    """
+    reach = min(horizon_days, (history_days - horizon_days) // 2)
+    half = (reach + 1) // 2
+    training = [(reach, reach), (2 * reach, reach), (reach, half), (half, half)] * (reach > 0)
+    before_test = [(horizon_days + back, ahead) for back, ahead in training]
+    return [(0, horizon_days), (horizon_days, horizon_days), *before_test]
 
 
 def customer_snapshots(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """One row per ``snapshot`` and customer with an order by then, all from a single aggregate.
 
-    ``next_orders`` and ``actual_cents`` cover the horizon after the snapshot. Everything else,
-    including the ``HABITS`` that the models learn from, uses only orders up to it.
+    ``next_orders`` and ``actual_cents`` cover the ``outlook`` days after the snapshot. Everything
+    else, including the ``HABITS`` that the models learn from, uses only orders up to it.
     """
     columns = ("customer_id", "segment", "order_date", "net_cents")
     require_columns(orders, *columns)
     require_positive(horizon_days=horizon_days)
-    orders = materialize(orders.select(*columns))
-    days_ago = days_between("order_date", reporting_date(orders, "order_date"))
+    orders = write_scratch_table(orders.select(*columns))
+    first, latest = orders.agg(F.min("order_date"), F.max("order_date")).first()
+    windows = _windows((latest - first).days if latest else 0, horizon_days)
+    back, outlook = (F.lit(list(days))[F.col("snapshot")] for days in zip(*windows))
+    days_ago = days_between("order_date", F.lit(latest).cast("date"))
     age = F.col("age")
     known = age >= 0
     snapshots = (
-        orders.withColumn("snapshot", F.explode(F.lit([CURRENT, TEST, *TRAINING])))
-        .withColumn("age", days_ago - F.col("snapshot") * horizon_days)
-        .where(age >= -horizon_days)
-        .groupBy("snapshot", "customer_id", "segment")
+        orders.withColumn("snapshot", F.explode(F.lit(list(range(len(windows))))))
+        .withColumns({"age": days_ago - back, "outlook": outlook})
+        .where(age >= -F.col("outlook"))
+        .groupBy("snapshot", "outlook", "customer_id", "segment")
         .agg(
             F.count_if(known).alias("orders"),
             F.min(F.when(known, age)).alias("recency_days"),
@@ -59,6 +83,8 @@ def customer_snapshots(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> D
         "rarity": 1 / F.col("orders"),
         "recent_rarity": 1 / (1 + recent),
         "log_overdue": F.log1p(recency / usual_gap),
+        # It levels off as the outlook grows, as do outcomes: some customers never come back.
+        "shortness": horizon_days / F.col("outlook") - 1,
         "pace": (recent + 0.5) / recent_horizons,
     }
     return materialize(snapshots.withColumns(habits))
