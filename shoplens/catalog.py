@@ -13,6 +13,9 @@ _MODULES = (
     "plans.loads",
     "plans.merges",
     "plans.daily_sales",
+    "plans.history",
+    "plans.experiments",
+    "plans.erasure",
     "operators.prepare.queries",
     "operators.quality.queries",
     "operators.behaviour.queries",

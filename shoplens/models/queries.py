@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import Period
 from shoplens.models import (
+    categories,
     churn,
     clusters,
     customer_value,
@@ -149,6 +150,16 @@ def revenue_forecast(spark: SparkSession, folder: str, output: str | None = None
     return out.table("forecast_test", test)
 
 
+def category_imputation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Predict each product's category from the other products, and fill in the missing ones."""
+    products, out = Shop(spark, folder).table("products"), OutputFolder(spark, output)
+    model = out.table("category_model", categories.fit_categories(products))
+    predictions = out.table("category_predictions", categories.predict_categories(products, model))
+    out.table("category_accuracy", categories.category_accuracy(predictions))
+    out.table("products", categories.fill_categories(products, predictions))
+    return predictions
+
+
 def _promotion_inputs(shop: Shop) -> list[DataFrame]:
     tables = ("promotions", "price_changes", "products")
     return [shop.sales("category", "unit_cost"), *map(shop.table, tables)]

@@ -14,7 +14,7 @@ from shoplens.functions.numbers import sums
 PROFILE_FIELDS = ("tier", "country", "opted_in")
 
 
-def _states(changes: DataFrame) -> DataFrame:
+def _states(changes: DataFrame, *extra: str) -> DataFrame:
     """The state that each change would leave if it were the only one."""
 
     def stamped(field: str) -> Column:
@@ -28,6 +28,7 @@ def _states(changes: DataFrame) -> DataFrame:
         *map(stamped, PROFILE_FIELDS),
         F.isnotnull("update_id").cast("long").alias("updates"),
         F.col("changed_at").alias("last_changed_at"),
+        *extra,
     )
 
 
@@ -43,7 +44,7 @@ def merge_states(states: DataFrame) -> DataFrame:
     )
 
 
-def sign_up_states(customers: DataFrame) -> DataFrame:
+def sign_up_states(customers: DataFrame, *extra: str) -> DataFrame:
     """The state of each account at sign-up. Its fields carry no time, so any change beats them."""
     require_columns(customers, "customer_id", *PROFILE_FIELDS)
     undated = {
@@ -51,14 +52,14 @@ def sign_up_states(customers: DataFrame) -> DataFrame:
         "update_id": F.lit(None).cast("long"),
         "closed": F.lit(False),
     }
-    return _states(customers.withColumns(undated))
+    return _states(customers.withColumns(undated), *extra)
 
 
-def update_states(updates: DataFrame) -> DataFrame:
-    """The state that each distinct update would leave."""
+def update_states(updates: DataFrame, *extra: str) -> DataFrame:
+    """The state that each distinct update would leave, with any ``extra`` columns of it."""
     columns = ("update_id", "customer_id", "changed_at", "closed", *PROFILE_FIELDS)
     require_columns(updates, *columns)
-    return _states(updates.select(*columns).distinct())
+    return _states(updates.select(*columns, *extra).distinct(), *extra)
 
 
 def open_profiles(states: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def line_faults() -> dict[str, Column]:
     }
 
 
-def priced_lines(order_lines: DataFrame) -> DataFrame:
-    """Each valid line once, in cents, with its discount rounded half up."""
-    require_columns(order_lines, *LINE_COLUMNS)
+def priced_lines(order_lines: DataFrame, *extra: str) -> DataFrame:
+    """Each valid line once, in cents, with its discount rounded half up and ``extra`` columns."""
+    require_columns(order_lines, *LINE_COLUMNS, *extra)
     for fault in line_faults().values():
         order_lines = order_lines.where(~fault)
     discount = F.col("gross_cents") * F.col("discount_bp") + BASIS_POINTS // 2
@@ -67,6 +67,7 @@ def priced_lines(order_lines: DataFrame) -> DataFrame:
             cents("gross_amount").alias("gross_cents"),
             or_zero(F.round(F.col("discount") * BASIS_POINTS).cast("long")).alias("discount_bp"),
             F.coalesce("returned", F.lit(False)).alias("returned"),
+            *extra,
         )
         .dropDuplicates(["line_id"])
         .withColumn("discount_cents", quotient(discount, BASIS_POINTS))
@@ -82,11 +83,11 @@ def order_headers(shop_orders: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def booked_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """The sales frame without product and customer attributes."""
+def booked_lines(order_lines: DataFrame, shop_orders: DataFrame, *extra: str) -> DataFrame:
+    """The sales frame without attributes, but with any ``extra`` columns of the order."""
     # Copies are removed on all columns rather than on the key alone. The join then has a shuffle
     # of its own on both sides, and adaptive execution can split an order with very many lines.
-    orders = order_headers(shop_orders).distinct()
+    orders = order_headers(shop_orders, *extra).distinct()
     return look_up(priced_lines(order_lines), orders, "order_id", "inner")
 
 

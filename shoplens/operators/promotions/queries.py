@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators.prepare.orders import booked_orders
-from shoplens.operators.promotions import audiences, campaigns, coupons, discounts, lift, prices
+from shoplens.operators.common.lookups import with_attributes
+from shoplens.operators.prepare.orders import booked_lines, booked_orders
+from shoplens.operators.promotions import (
+    audiences,
+    campaigns,
+    coupons,
+    discounts,
+    entitlements,
+    lift,
+    prices,
+)
 from shoplens.shop import Shop
 from shoplens.sources.checkpoints import materialize
+from shoplens.sources.reports import OutputFolder
 
 
 def discount_bands(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +89,17 @@ def campaign_fatigue(spark: SparkSession, folder: str) -> DataFrame:
     """Whether offers lose their effect on customers who have had many."""
     shop = Shop(spark, folder)
     return campaigns.campaign_fatigue(shop.table("campaign_sends"), shop.orders())
+
+
+def discount_reconciliation(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Trace every discount to the offer that allowed it; write totals and the unexplained lines."""
+    shop, out = Shop(spark, folder), OutputFolder(spark, output)
+    lines = booked_lines(shop.table("order_lines"), shop.table("shop_orders"), "coupon_code")
+    sales = with_attributes(lines, shop.table("products"), "product_id", ["category"])
+    offers = shop.table("promotions"), shop.table("campaign_sends")
+    sources = out.table("discount_sources", entitlements.discount_sources(sales, *offers))
+    out.table("monthly_discounts", entitlements.monthly_discounts(sources))
+    out.table("unexplained_discounts", sources.where("source = 'unexplained'"))
+    return sources

@@ -28,8 +28,8 @@ def _restate_days(store: BatchStore, booked: DataFrame) -> None:
     """Add lines to their days, however old; a late one may belong to an order already counted."""
     orders = booked.select("order_id", *_DAY).distinct()
     uncounted = first_seen(store, COUNTED_ORDERS, orders, ["order_id", "category"])
-    amounts = ("0 AS orders", "quantity AS units", "discount_cents", "net_cents")
-    added = booked.selectExpr(*_DAY, *amounts).union(uncounted.selectExpr(*_DAY, "1", "0", "0", "0"))
+    lines = booked.selectExpr(*_DAY, "0 orders", "quantity units", "discount_cents", "net_cents")
+    added = lines.union(uncounted.selectExpr(*_DAY, "1", "0", "0", "0"))
     store.append(DAILY_SALES, DAILY_SALES.merge(added))
 
 

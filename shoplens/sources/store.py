@@ -63,7 +63,10 @@ class BatchStore:
 
     def partitions(self, table: Table) -> list[str]:
         """The partition values that have a folder, as text."""
-        return sorted(name.partition("=")[2] for name in self._children(table))
+        if table.name not in self._roots:
+            return []
+        names = self._log.files.children(self._roots[table.name][0])
+        return sorted(name.partition("=")[2] for name in names if "=" in name)
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The current rows of a table, or of some of its partitions."""
@@ -144,11 +147,6 @@ class BatchStore:
         self._log.files.write(f"_attempts/{self._last}", "")
         return self._last
 
-    def _children(self, table: Table) -> list[str]:
-        if table.name not in self._roots:
-            return []
-        return [name for name in self._log.files.children(self._roots[table.name][0]) if "=" in name]
-
     def _nothing(self, table: Table) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so it drops joins with them.
         return self.spark.createDataFrame([], table.schema).limit(0)

@@ -32,7 +32,7 @@ CART_EVENTS = Table(
     "event_type string, value_cents bigint",
     partition=("day", "cast(ts as date)"),
 )
-# The last settled event of each cart that is still being filled, with the totals that lead up to it.
+# The last settled event of each cart that is still being filled, with the totals up to it.
 GROWING = Table(
     "growing_carts",
     "event_id bigint, user_id bigint, product_id bigint, ts timestamp_ntz, event_type string, "

@@ -68,7 +68,7 @@ def update_hourly_counts(store: BatchStore, batch: EventBatch) -> None:
     keys = ["hour_no", "event_type", "user_id"]
     visits = events.select("hour_start", *keys).distinct()
     newcomers = first_seen(store, HOURLY_VISITORS, visits, keys, batch.days)
-    added = events.selectExpr("hour_start", "event_type", "1 AS events", "0 AS users", "value_cents")
+    added = events.selectExpr("hour_start", "event_type", "1 events", "0 users", "value_cents")
     added = added.union(newcomers.selectExpr("hour_start", "event_type", "0", "1", "0"))
     store.append(HOURLY_COUNTS, HOURLY_COUNTS.merge(added))
 
