@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,8 +39,12 @@ def _is_job(function: Job) -> bool:
 
 
 def jobs() -> dict[str, Job]:
+    """The jobs over a shop's tables."""
+    return jobs_of(*[import_module(f"{__package__}.{name}") for name in _MODULES])
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
     """The functions that need nothing but a session and the folder."""
-    modules = [import_module(f"{__package__}.{name}") for name in _MODULES]
     return {
         name: function
         for module in modules

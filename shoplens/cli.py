@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args
 
@@ -39,10 +39,10 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(option, type=convert, metavar=form, default=parameter.default)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoplens", description="Analytics for online shops.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -51,9 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job. A job without outputs of its own has its result written under its name."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(offered or jobs()).parse_args(argv))
     job, folder, output = options.pop("job"), options.pop("input"), options.pop("output")
     writes_outputs = "output" in inspect.signature(job).parameters
     if writes_outputs:
