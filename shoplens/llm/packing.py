@@ -49,8 +49,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
 
     place = F.arrow_udf(locate, "sequence_id long, offset long")("rank")
-    ranked = cumulative(keyed, order, F.lit(1), "rank")
-    return ranked.withColumn("place", place).select("row.*", "place.*")
+    ranks = cumulative(keyed.drop("row"), order, F.lit(1), "rank").select("serial", "rank")
+    return keyed.join(ranks, "serial").withColumn("place", place).select("row.*", "place.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
