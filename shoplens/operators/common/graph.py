@@ -1,40 +1,49 @@
 """Connected components by randomised contraction.
 
 The method follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
-2020). Every pass merges each node into a neighbour and shrinks the graph by a constant factor, so
-even a long chain takes a logarithmic number of passes, each cheaper than the one before.
+2020). Every pass merges each node into one that it is connected with and shrinks the graph by a
+constant factor, so even a long chain takes a logarithmic number of passes. Each task follows the
+paths among its own share of the edges to their ends, which saves most of those passes.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.checks import require_positive
+from shoplens.operators.common.lookups import look_up
+from shoplens.session import share_library
 from shoplens.sources.checkpoints import write_scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = 500_000) -> DataFrame:
     """``node`` and ``component`` for every end of the undirected edges ``(a, b)``, loops aside.
 
-    A component is named after one of its nodes.
+    Nodes are whole numbers, and a component is named after one of its nodes. A task holds about
+    ``edges_at_once`` edges at a time.
     """
+    require_positive(edges_at_once=edges_at_once)
+    share_library(edges.sparkSession)
     passes = []
-    edges = _simplify(edges)
-    while not edges.isEmpty():
-        leaders = write_scratch_table(_choose_leaders(edges, seed=len(passes)))
+    edges = _simplify(edges.select(F.col("a").cast("long"), F.col("b").cast("long")))
+    while size := edges.count():
+        shares = edges.coalesce(math.ceil(size / edges_at_once))
+        leaders = write_scratch_table(_choose_leaders(shares, len(passes), edges_at_once))
         passes.append(leaders)
         for end in ("a", "b"):
-            edges = (
-                edges.join(leaders.withColumnRenamed("node", end), end)
-                .drop(end)
-                .withColumnRenamed("leader", end)
-            )
-        edges = _simplify(edges)
+            edges = look_up(edges, leaders.toDF(end, f"leader_of_{end}"), end)
+        edges = _simplify(edges.selectExpr("leader_of_a AS a", "leader_of_b AS b"))
 
     # Unfold from the smallest graph back to the first, so that only the last join is large.
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    components = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        components = leaders.join(
-            components.withColumnRenamed("node", "leader"), "leader", "left"
-        ).select("node", F.coalesce("component", "leader").alias("component"))
+        components = look_up(leaders, components.toDF("leader", "component"), "leader").select(
+            "node", F.coalesce("component", "leader").alias("component")
+        )
     return components
 
 
@@ -46,19 +55,37 @@ def _simplify(edges: DataFrame) -> DataFrame:
     )
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least draw among itself and its neighbours.
-
-    The first pass draws the ids themselves, which at once folds any star around its least node.
-    """
+def _choose_leaders(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """For each node, the one with the least draw that any share of the edges connects it with."""
 
-    def entry(end: str) -> Column:
-        draw = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
-        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield _least_connected(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _least_connected(pa.concat_batches(held))
 
-    best = F.least(entry("a"), entry("b"))
+    draws = [F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in ("a", "b")]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), best.alias("best"))
+        edges.select("a", "b", *draws)
+        .mapInArrow(follow, "node long, leader long, draw long")
         .groupBy("node")
-        .agg(F.min("best")["id"].alias("leader"))
+        .agg(F.min_by("leader", "draw").alias("leader"))
     )
+
+
+def _least_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Nodes are numbered by their draws, which all differ; trees are hung on lesser ones."""
+    ends, draws = np.concatenate(edges.columns[:2]), np.concatenate(edges.columns[2:])
+    draws, firsts, numbers = np.unique(draws, return_index=True, return_inverse=True)
+    roots, pairs = np.arange(len(draws)), numbers.reshape(2, -1)
+    while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+        pairs = roots[pairs]
+    nodes = ends[firsts]
+    return pa.record_batch({"node": nodes, "leader": nodes[roots], "draw": draws[roots]})
