@@ -29,6 +29,7 @@ from shoplens.llm.blocks import (
     reduce_groups,
     stack,
 )
+from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import store, texts_of
 from shoplens.llm.parity import BAND_BITS, Similarity, sketch
 from shoplens.llm.words import mix
@@ -50,7 +51,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     id is grouped by its own text; a group in which no row has an id has a null ``component_id``.
     """
     texts = _digested(docs)
-    groups = _groups(texts, similarity).select("digest", "n_shingles", "leader")
+    groups = store(_groups(texts, similarity))
     leader = F.when(F.col("n_shingles") > 0, F.col("leader.doc_id")).otherwise(F.col("doc_id"))
     return texts.join(groups, "digest").select("doc_id", "n_shingles", leader.alias("component_id"))
 
@@ -58,18 +59,23 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the least id of each group of ``near_duplicate_groups``, unchanged.
 
-    Of rows that are equal in id and text, the first by their other columns as JSON stays.
+    Of rows that are equal in id and text, the first by their other columns as JSON stays. A text
+    that occurs once and leads its group passes without being shuffled.
     """
     texts = _digested(docs)
-    groups = _groups(texts, similarity)
-    wordless = texts.join(groups.where("n_shingles = 0"), "digest", "semi")
-    leaders = groups.where("n_shingles > 0 AND digest = leader.digest")
-    staying = leaders.select(_identity()).union(wordless.select(_identity()))
-
+    groups = _groups(texts, similarity).join(texts.groupBy("digest").count(), "digest")
+    contested = store(groups.where("count > 1 OR digest != leader.digest"))
     rows = docs.select(F.col("doc_id").cast("long"), _digest(), F.struct("*").alias("row"))
+    in_doubt = may_be_among("digest", contested.select("digest"))
+
     others = F.to_json(F.col("row").dropFields("text"))
-    distinct = top_per_group(rows.select(_identity(), "row"), ["identity"], [others], 1)
-    return distinct.join(staying, "identity", "semi").select("row.*")
+    leads = F.expr("digest = leader.digest AND doc_id <=> leader.doc_id")
+    staying = (
+        top_per_group(rows.where(in_doubt), ["doc_id", "digest"], [others], 1)
+        .join(contested, "digest", "left")
+        .where(F.isnull("leader") | (F.col("n_shingles") == 0) | leads)
+    )
+    return rows.where(~in_doubt).select("row.*").union(staying.select("row.*"))
 
 
 def similar_pairs(
@@ -110,11 +116,9 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     components = connected_components(_links(texts, nodes, similarity, spanning=True))
     own = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     linked = store(nodes.join(components, "node").select("node", "component", own.alias("own")))
-    leaders = store(linked.groupBy("component").agg(F.min("own").alias("leader")))
-    return store(
-        nodes.join(look_up(linked, leaders, "component"), "node", "left").select(
-            "doc_id", "digest", "n_shingles", F.coalesce("leader", own).alias("leader")
-        )
+    leaders = linked.groupBy("component").agg(F.min("own").alias("leader"))
+    return nodes.join(look_up(linked, leaders, "component"), "node", "left").select(
+        "digest", "n_shingles", F.coalesce("leader", own).alias("leader")
     )
 
 
@@ -173,7 +177,10 @@ def _shared_keys(sketches: DataFrame, total: int) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """``pivot`` and member ``node``, such that similar nodes are such a pair or share a pivot."""
+    """Each ``node`` that may have a link, with its ``pivots`` and whether it ``is_pivot`` itself.
+
+    Of two similar nodes, one is a pivot of the other, or they share a pivot.
+    """
     sketches = nodes.select("node", F.inline("sketches"))
     sizes = nodes.select(
         "node", F.inline(F.arrays_zip("sketches.band", "sketches.needed", "sketches.spare"))
@@ -191,7 +198,7 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         .select("node", "band", "keys", "probes", F.expr("needed - probes AS peculiar"))
     )
     entries = suspects.select("node", "band", "probes", "peculiar", F.explode("keys").alias("key"))
-    common = store(entries.groupBy("key").count().where("count > 2"))
+    common = entries.groupBy("key").count().where("count > 2")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
     probes = store(
         look_up(entries, common, "key")
@@ -201,35 +208,44 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
         .select("node", "peculiar", F.explode(F.slice("keys", 1, F.col("probes"))).alias("key"))
     )
     most_typical = F.min(F.struct("peculiar", "node"))["node"].alias("pivot")
-    pivots = store(probes.groupBy("key").agg(most_typical))
+    pivots = probes.groupBy("key").agg(most_typical)
     members = look_up(probes, pivots, "key").where("node != pivot")
-    return store(members.select("pivot", "node").distinct())
+    roles = (
+        members.selectExpr("stack(2, node, pivot, pivot, NULL) AS (node, pivot)")
+        .groupBy("node")
+        .agg(F.collect_set("pivot").alias("pivots"), F.bool_or(F.isnull("pivot")).alias("is_pivot"))
+    )
+    return store(roles.join(nodes.select("node", _identity()), "node"))
 
 
 def _links(texts: DataFrame, nodes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Verified links ``(a, b)``: all of them, or with ``spanning`` enough to connect the same."""
-    members = _neighbourhoods(nodes)
-    involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
-    wanted = store(nodes.join(involved, "node").select("node", _identity()))
+    wanted = _neighbourhoods(nodes)
 
     def shingle(block: pa.RecordBatch) -> Columns:
-        return {"node": block["node"], "shingles": lists(*similarity.shingles(block["text"]))}
+        carried = {name: block[name] for name in ("node", "pivots", "is_pivot")}
+        return carried | {"shingles": lists(*similarity.shingles(block["text"]))}
 
-    chosen = texts.select(_identity(), "text").join(wanted, "identity").drop("identity")
-    schema = "node long, shingles array<long>"
-    sets = store(map_blocks(chosen.dropDuplicates(["node"]), shingle, schema))
+    likely = texts.select(_identity(), "text").where(
+        may_be_among("identity", wanted.select("identity"))
+    )
+    chosen = likely.dropDuplicates(["identity"]).join(wanted, "identity").drop("identity")
+    schema = "node long, pivots array<long>, is_pivot boolean, shingles array<long>"
+    sets = store(map_blocks(chosen, shingle, schema))
+    members = sets.select("node", "shingles", F.explode("pivots").alias("pivot"))
+    pivots = sets.where("is_pivot").selectExpr("node AS pivot", "shingles AS of_pivot")
     size = F.size("shingles").cast("long")
     total = size + F.size("of_pivot")
     near = similarity.allows(total - 2 * F.size(F.array_intersect("shingles", "of_pivot")), total)
     # The set of a pivot is copied for its members only after the last shuffle.
     verified = store(
-        look_up(members.join(sets, "node"), sets.toDF("pivot", "of_pivot"), "pivot").select(
+        look_up(members, pivots, "pivot").select(
             "pivot", "node", size.alias("size"), near.alias("near")
         )
     )
     stars = verified.where("near").selectExpr("pivot AS a", "node AS b")
     settled = verified.withColumn("settled", F.col("near") & F.lit(spanning))
-    return stars.union(store(_compare(_in_blocks(settled), sets, similarity, spanning)))
+    return stars.union(_compare(_in_blocks(settled), sets, similarity, spanning))
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
@@ -243,7 +259,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
         return F.ceil(weight / SHINGLES_PER_BLOCK)
 
     settled, draw = F.col("settled"), F.xxhash64("node")
-    layouts = store(
+    layouts = (
         members.groupBy("pivot")
         .agg(blocks(~settled).alias("open"), blocks(settled).alias("shut"), F.count("*").alias("n"))
         .where("open > 0 AND n > 1")
