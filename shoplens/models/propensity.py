@@ -21,6 +21,7 @@ from shoplens.operators.behaviour.sessions import (
 )
 from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.common.series import overall
+from shoplens.operators.common.windows import with_blocks
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.checkpoints import materialize
 
@@ -38,13 +39,11 @@ def _spans(events: DataFrame) -> DataFrame:
     """Numbered slot spans, cut once more after a slot's first cart so that none straddles it."""
     cart = F.struct("ts", "event_id", "product_id", "value_cents", "device_kind")
     landing = F.struct("ts", "event_id", "channel")
-    slot = Window.partitionBy(*SLOT_KEY)
+    slot = Window.partitionBy(*SLOT_KEY, "block")
     first_cart = F.min(F.when(is_type("cart"), event_position())).over(slot)
-    slotted = (
-        with_slots(events)
-        .withColumn("channel", F.when(F.isnotnull("landing_url"), marketing_channel("landing_url")))
-        .withColumn("after_cart", event_position() > first_cart)
-    )
+    channel = F.when(F.isnotnull("landing_url"), marketing_channel("landing_url"))
+    rows = with_blocks(events.withColumn("channel", channel).drop("landing_url"), ["user_id", "ts"])
+    slotted = with_slots(rows).withColumn("after_cart", event_position() > first_cart)
     spans = slot_spans(
         slotted,
         F.min(event_position()).alias("position"),
@@ -53,7 +52,7 @@ def _spans(events: DataFrame) -> DataFrame:
         F.bool_or(F.isnotnull("customer_id")).alias("signed_in"),
         F.count_if(is_type("purchase")).alias("purchases"),
         *[F.count_if(is_type(kind)).alias(name) for name, kind in _COUNTED.items()],
-        by=["after_cart"],
+        by=["block", "after_cart"],
     )
     return number_sessions(spans)
 

@@ -1,7 +1,7 @@
 """Funnels: how far users or sessions get through an ordered list of event types.
 
 Each step is matched with its earliest event after the match of the step before. Of a user's events
-in one time slot only a handful can ever be such a match, whatever happened earlier, so the slots
+in one block of time only a handful can ever be such a match, whatever happened earlier, so blocks
 are thinned out in parallel before a user's events are brought together.
 """
 
@@ -22,6 +22,7 @@ from shoplens.operators.behaviour.sessions import (
     number_sessions,
     with_slots,
 )
+from shoplens.operators.common.windows import with_blocks
 from shoplens.operators.prepare.events import is_type
 
 STEPS = ("view", "click", "purchase")
@@ -41,22 +42,22 @@ def _earliest(step: str, after: str | None, scope: WindowSpec) -> Column:
     return F.min(F.when(matches, F.col("position"))).over(scope)
 
 
-def _thin_out(slotted: DataFrame, steps: Sequence[str], keep: Column) -> DataFrame:
+def _thin_out(rows: DataFrame, block: WindowSpec, steps: Sequence[str], keep: Column) -> DataFrame:
     """The rows to ``keep`` and those that could be a match: ``n(n+1)/2`` positions for ``n`` steps.
 
-    A candidate is the first event of a step in its slot, or the first after a candidate for the
+    A candidate is the first event of a step in its block, or the first after a candidate for the
     step before.
     """
-    slot, marked = Window.partitionBy(*SLOT_KEY), slotted
+    marked = rows
     previous: list[str] = []
     for number, step in enumerate(steps):
         firsts = {
-            f"first_{number}_{n}": _earliest(step, after, slot)
+            f"first_{number}_{n}": _earliest(step, after, block)
             for n, after in enumerate([None, *previous])
         }
         marked, previous = marked.withColumns(firsts), list(firsts)
         keep |= F.col("position").isin(*map(F.col, previous))
-    return marked.where(keep).select(*slotted.columns)
+    return marked.where(keep).select(*rows.columns)
 
 
 def _match_steps(rows: DataFrame, steps: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -79,8 +80,10 @@ def funnel_progress(
     """
     require(bool(steps), "a funnel needs at least one step")
     require(within >= timedelta(0), "within cannot be negative")
-    slotted = with_slots(events).select(*SLOT_KEY, "event_type", F.col("ts").alias("position"))
-    candidates = _thin_out(slotted.where(is_type(*steps)), steps, keep=F.lit(False)).distinct()
+    require_columns(events, "user_id", "ts", "event_type")
+    taken = events.where(is_type(*steps)).selectExpr("user_id", "event_type", "ts AS position")
+    blocks = with_blocks(taken, ["user_id", "position"]), Window.partitionBy("user_id", "block")
+    candidates = _thin_out(*blocks, steps, keep=F.lit(False)).distinct()
     in_time = [
         F.when(F.col(f"step_{number}") <= F.col("step_1") + within, 1).otherwise(0)
         for number in range(1, len(steps) + 1)
@@ -119,8 +122,9 @@ def funnel(
 
 
 def _checkout_moments(events: DataFrame, gap: timedelta) -> DataFrame:
-    """At most twelve events of each slot: the candidates, and both ends, which delimit sessions."""
-    slot = Window.partitionBy(*SLOT_KEY).orderBy("ts", "event_id")
+    """Of each slot, or block of a busy one: the candidates, and the ends that delimit sessions."""
+    block = Window.partitionBy(*SLOT_KEY, "block")
+    slot = block.orderBy("ts", "event_id")
     step = F.when(is_type(*CHECKOUT_STEPS), F.col("event_type"))
     step_before = F.last(step, True).over(slot.rowsBetween(Window.unboundedPreceding, -1))
     marks = {
@@ -129,8 +133,9 @@ def _checkout_moments(events: DataFrame, gap: timedelta) -> DataFrame:
         "new_step": step.isNotNull() & ~step.eqNullSafe(step_before),
     }
     at_edge = (F.col("position") == 1) | F.col("closes")
-    slotted = with_slots(events, gap).withColumns(marks).where(at_edge | F.col("new_step"))
-    kept = _thin_out(slotted, list(CHECKOUT_STEPS), keep=at_edge)
+    slotted = with_slots(with_blocks(events, ["user_id", "ts"]), gap).withColumns(marks)
+    telling = slotted.where(at_edge | F.col("new_step"))
+    kept = _thin_out(telling, block, list(CHECKOUT_STEPS), keep=at_edge)
     return kept.withColumns({"started_at": F.col("ts"), "ended_at": F.col("ts")})
 
 

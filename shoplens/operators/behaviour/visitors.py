@@ -1,39 +1,25 @@
 """One row per visitor: their profile, and whether they look like a robot."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
-from shoplens.functions.dates import MICROS_PER_SECOND, date_of, micros
-from shoplens.functions.numbers import quotient, sum_if, sums
+from shoplens.functions.dates import date_of
+from shoplens.functions.numbers import sum_if, sums
+from shoplens.operators.common.ranking import cumulative
 from shoplens.operators.prepare.events import is_type
 
-_MINUTE = 60 * MICROS_PER_SECOND
-_BLOCK = 30 * _MINUTE
-
 
 def _viewed_product() -> Column:
     return F.when(is_type("view"), F.col("product_id"))
 
 
-def _with_minute_counts(events: DataFrame) -> DataFrame:
-    """Add the number of the user's events in the 60 seconds that end with each event.
-
-    Histories are counted in blocks of half an hour; the last minute of a block is lent to the next.
-    Two running counts are subtracted, because Spark recounts a sliding frame for every row.
-    """
-    own_block, reached_block = quotient("clock", _BLOCK), quotient(F.col("clock") + _MINUTE, _BLOCK)
-    block = Window.partitionBy("user_id", "block").orderBy("clock")
-    so_far, until_a_minute_ago = (
-        F.count("*").over(block.rangeBetween(Window.unboundedPreceding, end))
-        for end in (Window.currentRow, -_MINUTE)
-    )
-    return (
-        events.withColumn("clock", micros("ts"))
-        .withColumn("block", F.explode(F.sequence(own_block, reached_block)))
-        .withColumn("minute_events", so_far - until_a_minute_ago)
-        .where(F.col("block") == own_block)
-    )
+def _peak_minutes(events: DataFrame) -> DataFrame:
+    """Each user's most events in 60 seconds. An event joins a running count and later leaves it."""
+    steps = "stack(2, ts, 1, ts + INTERVAL 60 SECONDS, -1) AS (time, step)"
+    changes = events.selectExpr("user_id", steps).groupBy("user_id", "time").agg(*sums("step"))
+    running = cumulative(changes, ["time"], F.col("step"), "recent", ["user_id"])
+    return running.groupBy("user_id").agg(F.max("recent").alias("peak_minute_events"))
 
 
 def robot_users(
@@ -51,20 +37,17 @@ def robot_users(
         | (F.col("active_days") >= active_days)
     )
     return (
-        _with_minute_counts(events.select("user_id", "ts", _viewed_product().alias("viewed")))
+        events.withColumn("viewed", _viewed_product())
         .groupBy("user_id", date_of("ts"))
-        .agg(
-            F.count("*").alias("events"),
-            F.max("minute_events").alias("minute_events"),
-            F.count_distinct("viewed").alias("products"),
-        )
+        .agg(F.count("*").alias("events"), F.count_distinct("viewed").alias("products"))
         .groupBy("user_id")
         .agg(
             *sums("events"),
             F.count("*").alias("active_days"),
-            F.max("minute_events").alias("peak_minute_events"),
             F.max("products").alias("peak_day_products"),
         )
+        .join(_peak_minutes(events), "user_id")
+        .select("user_id", "events", "active_days", "peak_minute_events", "peak_day_products")
         .withColumn("suspect", suspect)
     )
 

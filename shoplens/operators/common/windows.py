@@ -16,6 +16,14 @@ from shoplens.functions.numbers import or_zero
 Values = Mapping[str, Column]
 
 
+def with_blocks(rows: DataFrame, order: Sequence[str], name: str = "block") -> DataFrame:
+    """Number blocks of about equally many rows along an order; rows that tie stay together.
+
+    The cuts come from a sample, so two readings of the result need not agree on them.
+    """
+    return rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class SplitWindow:
     """The rows of each key in a given order, cut into blocks.
@@ -104,14 +112,12 @@ class SplitWindow:
         )
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
-        """Shuffle explicitly: a window would be content with input that is partitioned by key.
-
-        Ranges come from a sample, but any ranges give the same result and they are read only once.
-        """
-        block = self.block
-        if block is None:
-            rows, block = rows.repartitionByRange(*self.keys, *self.order), F.spark_partition_id()
-        return rows.withColumn("_block", block).repartition(*self.keys, "_block")
+        """Shuffle explicitly: a window would be content with input that is partitioned by key."""
+        if self.block is None:
+            rows = with_blocks(rows, [*self.keys, *self.order], "_block")
+        else:
+            rows = rows.withColumn("_block", self.block)
+        return rows.repartition(*self.keys, "_block")
 
     def _sorted(self, window: WindowSpec) -> WindowSpec:
         return window.orderBy(*map(F.desc if self.backwards else F.asc, self.order))

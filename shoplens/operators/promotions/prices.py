@@ -13,7 +13,7 @@ from shoplens.operators.common.series import overall
 from shoplens.operators.common.time_joins import totals_between
 from shoplens.operators.common.windows import SplitWindow
 from shoplens.operators.promotions.lift import is_running
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 
 def list_prices(price_changes: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def price_change_impact(sales: DataFrame, price_changes: DataFrame, days: int =
     """
     require_columns(sales, "product_id", "ordered_at", "quantity")
     require_positive(days=days)
-    sold = materialize(sales.select("product_id", "ordered_at", "quantity"))
+    sold = write_scratch_table(sales.select("product_id", "ordered_at", "quantity"))
     first, last = (date_of(overall(sold, end("ordered_at"))) for end in (F.min, F.max))
     moved_on, window = date_of("valid_from"), timedelta(days=days)
     sides = (

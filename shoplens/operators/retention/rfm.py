@@ -16,7 +16,7 @@ from shoplens.functions.numbers import ratio, sum_if, sums
 from shoplens.operators.common.ranking import cumulative, discrete_percentile
 from shoplens.operators.common.series import overall, reporting_date
 from shoplens.operators.retention.histories import customer_totals
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 
 MEASURES = ("recency_days", "orders", "net_cents")
 QUINTILES = (20, 40, 60, 80)
@@ -90,7 +90,7 @@ def rfm_migration(orders: DataFrame, days: int = 365) -> DataFrame:
     """
     require_columns(orders, "customer_id", "order_date", "net_cents")
     require_positive(days=days)
-    orders = materialize(orders.select("customer_id", "order_date", "net_cents"))
+    orders = write_scratch_table(orders.select("customer_id", "order_date", "net_cents"))
     known_then = F.col("age") >= days
     customers = materialize(
         orders.withColumn("age", days_between("order_date", reporting_date(orders, "order_date")))

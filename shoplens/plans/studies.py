@@ -21,7 +21,7 @@ from shoplens.operators.sales import products, totals
 from shoplens.operators.stagnation import bridges, growth
 from shoplens.operators.stagnation.queries import BASE, CURRENT
 from shoplens.shop import Shop
-from shoplens.sources.checkpoints import materialize
+from shoplens.sources.checkpoints import materialize, write_scratch_table
 from shoplens.sources.reports import OutputFolder
 
 
@@ -70,7 +70,7 @@ def retention_study(
     """
     shop, out = Shop(spark, folder), OutputFolder(spark, output)
     profiles = current_profiles(shop.table("shop_customers"), shop.table("customer_updates"))
-    orders = materialize(shop.orders().select("customer_id", "order_date", "net_cents"))
+    orders = write_scratch_table(shop.orders().select("customer_id", "order_date", "net_cents"))
 
     out.table("cohort_retention", cohorts.cohort_retention(orders, as_of))
     out.table("cohort_ltv", cohorts.cohort_ltv(orders, as_of))
@@ -105,7 +105,7 @@ def promotion_study(spark: SparkSession, folder: str, output: str | None = None)
     shop, out = Shop(spark, folder), OutputFolder(spark, output)
     calendar = shop.table("promotions")
     unused = ("line_id", "order_id", "customer_id", "product_id", "ordered_at")
-    sales = materialize(shop.sales("category").drop(*unused))
+    sales = write_scratch_table(shop.sales("category").drop(*unused))
 
     faults = calendar.withColumn("reason", lift.calendar_fault())
     out.table("invalid_promotions", faults.where(F.isnotnull("reason")))

@@ -14,6 +14,7 @@ from shoplens.functions.checks import require
 from shoplens.functions.dates import instant, time_slot
 from shoplens.functions.numbers import sum_if, sums
 from shoplens.operators.behaviour.sessions import SLOT_KEY, event_position, slot_spans, with_slots
+from shoplens.operators.common.windows import with_blocks
 from shoplens.operators.prepare.events import MAX_DELAY, is_type
 from shoplens.sources.checkpoints import materialize
 from shoplens.sources.store import BatchStore, Table
@@ -48,15 +49,16 @@ def _settled_carts(events: DataFrame) -> DataFrame:
     The run has gone ``idle`` if nothing follows in time. A slot is shorter than the idle time, so
     only its last event can, and slots can be condensed before a user's are put in order.
     """
-    slot = Window.partitionBy(*SLOT_KEY, "settled")
+    slot = Window.partitionBy(*SLOT_KEY, "block", "settled")
     last_purchase = F.max(F.when(is_type("purchase"), event_position())).over(slot)
     unbought = F.isnull("last_purchase") | (event_position() > F.col("last_purchase"))
+    slotted = with_slots(with_blocks(events, ["user_id", "ts"]))
     spans = slot_spans(
-        with_slots(events).withColumn("last_purchase", last_purchase),
+        slotted.withColumn("last_purchase", last_purchase),
         F.bool_or(is_type("purchase")).alias("bought"),
         F.max(F.struct("ts", "event_id", "event_type", "product_id")).alias("last"),
         *[sum_if(unbought, name).alias(name) for name in _TOTALS],
-        by=["settled"],
+        by=["block", "settled"],
     )
     history = Window.partitionBy("user_id").orderBy("started_at")
     continues = F.lead("started_at").over(history) <= F.col("ended_at") + IDLE_TIME
