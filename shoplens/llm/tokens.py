@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -10,6 +9,7 @@ from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,11 +19,11 @@ from shoplens.llm.corpus import texts_of
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS, _LONG_WORD = 400_000, 40
-# Byte-level tokenizers never join text across these places: before the space that precedes a word,
-# between a letter and a mark, and around a single line break.
-_BETWEEN_WORDS = re.compile(r" (?=\S)").split
-_WITHIN_WORDS = re.compile(r"(?<=[A-Za-z])(?=[.,;:!?])|(?<=\S)(?=\n)|(?<=\S\n)(?=\S)").split
+# How byte-level tokenizers split a text before they merge its bytes.
+_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+# In their vocabularies, these bytes stand for themselves and the others follow from U+0100 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_LONG_RUN = 2_000
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -55,7 +55,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], bytes]:
-    """From a text to its packed ids. A byte-level tokenizer sees each recent word only once."""
+    """From a text to its packed ids.
+
+    For a plain byte-level vocabulary, tiktoken gives the same ids several times as fast. It is not
+    made for very long words or runs of white space, so texts with those stay with the tokenizer.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
@@ -65,35 +69,39 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
         ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return pack(f"<{len(ids)}I", *ids)
 
-    if not _works_word_by_word(settings):
+    ranks = _merge_ranks(settings)
+    if ranks is None:
         return encode
-    fragment = lru_cache(_REMEMBERED_WORDS // 8)(encode)
+    ranked = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    additions = [token["content"] for token in settings["added_tokens"]]
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def after_space(word: str) -> bytes:
-        head, *rest = _WITHIN_WORDS(word)
-        return b"".join([after_space(head), *map(fragment, rest)]) if rest else encode(f" {word}")
+    def encode_quickly(text: str) -> bytes:
+        runs = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+        unusual = any(" " not in run or run.isspace() for run in runs)
+        if unusual or any(addition in text for addition in additions):
+            return encode(text)
+        return ranked.encode_to_numpy(text).astype("<u4").tobytes() if text else b""
 
-    def word_by_word(text: str) -> bytes:
-        head, *words = _BETWEEN_WORDS(text)
-        return encode(head) + b"".join(
-            [after_space(word) if len(word) <= _LONG_WORD else encode(f" {word}") for word in words]
-        )
+    return encode_quickly
 
-    return word_by_word
 
-
-def _works_word_by_word(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    plain_additions = all(
-        re.fullmatch(r"<[\w|/]+>", token["content"])
-        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in settings["added_tokens"]
-    )
-    return (
+def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer only merges bytes in the order of the ids."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    plain = (
         settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and plain_additions
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
+    if not plain:
+        return None
+    others = sorted(set(range(256)).difference(_PRINTABLE))
+    byte_of = {chr(byte): byte for byte in _PRINTABLE}
+    byte_of |= {chr(256 + place): byte for place, byte in enumerate(others)}
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"].get(token) for token in [*byte_of, *merged]]
+    if None in ids or any(a >= b for a, b in pairwise(ids[256:])):
+        return None
+    return {bytes(map(byte_of.get, token)): n for token, n in zip([*byte_of, *merged], ids)}
