@@ -44,10 +44,10 @@ def jobs() -> dict[str, Job]:
 
 
 def jobs_of(*modules: ModuleType) -> dict[str, Job]:
-    """The functions that need nothing but a session and the folder."""
+    """The public functions that need nothing but a session and the folder."""
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and _is_job(function)
+        if inspect.isfunction(function) and _is_job(function) and not name.startswith("_")
     }
