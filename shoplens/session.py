@@ -40,5 +40,6 @@ def share_library(spark: SparkSession) -> None:
     """
     home, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if home not in folders:
+    # A new environment makes Spark start a second set of workers, so it is changed only if need be.
+    if home not in [*folders, *os.environ.get("PYTHONPATH", "").split(os.pathsep)]:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
