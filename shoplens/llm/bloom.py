@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.corpus import store
+
 # 16 MB. Beyond some tens of millions of keys more and more rows pass, which costs only time.
 MAX_WORDS = 2_000_000
 
@@ -14,7 +16,7 @@ _KEYS_PER_WORD = _BITS_PER_KEY = 4
 def may_be_among(key: Column | str, keys: DataFrame) -> Column:
     """True if the key is in the one column of ``keys``, rarely if it is not, and never null.
 
-    The filter is built where it is used, so pass a stored table.
+    The keys are read twice, so pass a stored table.
     """
     size = min(keys.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
 
@@ -26,11 +28,11 @@ def may_be_among(key: Column | str, keys: DataFrame) -> Column:
         return F.pmod(draw, size), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
     blank = keys.sparkSession.range(0, size, 1, 1).selectExpr("id AS word", "0L AS bits")
-    words = (
+    words = store(
         blank.union(keys.select(*locate(keys.columns[0])))
         .groupBy("word")
         .agg(F.bit_or("bits").alias("bits"))
-        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
     )
     word, bits = locate(key)
     return F.get(words.scalar(), word.cast("int")).bitwiseAND(bits).eqNullSafe(bits)

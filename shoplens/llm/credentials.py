@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
+from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import document_key, store
 from shoplens.operators.common.lookups import look_up
 
@@ -117,11 +118,10 @@ def scan(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
 def redact(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """All rows and columns, with each stretch of live credentials replaced by ``REDACTED``.
 
-    Only the texts in which some pattern matches are shuffled; all others, null ones included,
-    pass through as they are.
+    Only the texts that may hold one are shuffled. Null texts stay null.
     """
     live = _per_document(findings(docs, ownership).where(F.col("verdict") == "live"))
-    suspect = F.arrow_udf(_suspect, "boolean")("text")
+    suspect = may_be_among(document_key(), live.select("document"))
     masked = F.arrow_udf(_mask, "string")("row.text", "spans")
     redacted = (
         docs.where(suspect)
@@ -137,13 +137,9 @@ def _per_document(found: DataFrame) -> DataFrame:
     return store(found.groupBy("document").agg(F.sort_array(F.collect_set(span)).alias("spans")))
 
 
-def _suspect(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, _ANY_SHAPE).fill_null(False)
-
-
 def _candidates(texts: pa.Array) -> pa.Array:
     found = [[] for _ in range(len(texts))]
-    for row in pc.indices_nonzero(_suspect(texts)).to_pylist():
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SHAPE)).to_pylist():
         text = texts[row].as_py()
         for shape, (_, pattern, least) in enumerate(_SHAPES):
             for match in re.finditer(pattern, text, re.ASCII):
@@ -169,5 +165,5 @@ def _mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
             if span["start"] >= done:
                 parts += [text[done : span["start"]], REDACTED]
             done = max(done, span["end"])
-        masked.append("".join([*parts, text[done:]]))
+        masked.append("".join([*parts, text[done:]]) if parts else text)
     return pa.array(masked, pa.string())

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns
-from shoplens.llm.corpus import store
+from shoplens.llm.bloom import may_be_among
+from shoplens.llm.corpus import document_key, store
 from shoplens.llm.quantile_sketches import quantiles, sketch
 from shoplens.llm.text_statistics import rates, text_counts
 
@@ -57,15 +58,19 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Rows with null or repeated ids are judged and counted like any other. A null language or source
     is a group of its own. A null or empty text fails the base rules; a value on a fence passes.
     """
-    measured = store(_measure(docs, F.col("doc_id")))
-    return _verdicts(measured, rules).select(
-        F.col("row").alias("doc_id"), "counts.*", "base_failed", "kept", "broken_fences"
+    return _verdicts(docs, F.col("doc_id"), rules).select(
+        F.col("key").alias("doc_id"), "counts.*", "base_failed", "kept", "broken_fences"
     )
 
 
 def keep_good(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge`` keeps, unchanged. Texts are measured twice rather than shuffled."""
-    return _verdicts(_measure(docs, F.struct("*")), rules).where("kept").select("row.*")
+    """The rows that ``judge`` keeps, unchanged. Only those that may be rejected are shuffled."""
+    key = F.struct(document_key().alias("document"), "lang", "source")
+    rejected = store(_verdicts(docs, key, rules).where("NOT kept").select("key"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    in_doubt = may_be_among("key", rejected)
+    cleared = rows.where(in_doubt).join(rejected, "key", "anti")
+    return rows.where(~in_doubt).union(cleared).select("row.*")
 
 
 def signal_sketches(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -96,15 +101,6 @@ def thresholds(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return own.join(language, "language").select("origin", chosen.alias("limits"))
 
 
-def _measure(docs: DataFrame, carried: Column) -> DataFrame:
-    require_columns(docs, "doc_id", "text", "lang", "source")
-    return docs.select(
-        carried.alias("row"),
-        F.struct("lang", "source").alias("origin"),
-        text_counts("text").alias("counts"),
-    )
-
-
 def _limits(sketches: DataFrame, keys: list[str], rules: Rules, name: str) -> DataFrame:
     def room(least: float | None) -> Column:
         spread = (F.col("upper") - F.col("lower")) * rules.spreads
@@ -122,8 +118,11 @@ def _limits(sketches: DataFrame, keys: list[str], rules: Rules, name: str) -> Da
     return quartiles.groupBy(*keys).agg(limits.alias(name))
 
 
-def _verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
+def _verdicts(docs: DataFrame, key: Column, rules: Rules) -> DataFrame:
     """Spark broadcasts the stored limits while they are small, and splits a hot origin if not."""
+    require_columns(docs, "doc_id", "text", "lang", "source")
+    origin = F.struct("lang", "source").alias("origin")
+    measured = store(docs.select(key.alias("key"), origin, text_counts("text").alias("counts")))
     limits = store(thresholds(store(signal_sketches(measured, rules)), rules).hint("rebalance"))
     counts = F.col("counts")
     values = rates(counts)
@@ -136,8 +135,7 @@ def _verdicts(measured: DataFrame, rules: Rules) -> DataFrame:
         counts["n_repeat_words"] * 100 > counts["n_words"] * rules.max_repeat_percent
     )
     broken = F.concat_ws(",", *[if_broken(fence.signal) for fence in rules.fences])
-    # One comparison, so that no part of it is pushed below the join to count the text again.
-    kept = F.concat_ws("", F.when(base_failed, "base"), broken) == ""
+    kept = ~base_failed & (broken == "")
     return measured.join(limits, "origin", "left").withColumns(
         {"base_failed": base_failed, "kept": kept, "broken_fences": broken}
     )

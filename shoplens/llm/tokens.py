@@ -1,7 +1,6 @@
 """Tokenise documents and cut the long ones into pieces that fit a training sequence."""
 
 import json
-import os
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -53,6 +52,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     return map_blocks(texts_of(docs), cut, schema)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[str], bytes]:
     """From a text to its packed ids.
@@ -60,13 +67,10 @@ def _encoder(definition: str) -> Callable[[str], bytes]:
     For a plain byte-level vocabulary, tiktoken gives the same ids several times as fast. It is not
     made for very long words or runs of white space, so texts with those stay with the tokenizer.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    settings = json.loads(definition)
 
     def encode(text: str) -> bytes:
-        ids = tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = _tokenizer(definition).encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
     ranks = _merge_ranks(settings)
