@@ -8,7 +8,7 @@ from shoplens.shop import Shop
 
 def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of brands that are bought together, with support, confidence and lift."""
-    return pairs.basket_affinity(Shop(spark, folder).sales("brand"))
+    return pairs.basket_affinity(Shop(spark, folder).bought("brand"))
 
 
 def similar_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +18,9 @@ def similar_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """Sets of two to five products that are often bought together."""
-    return patterns.frequent_bundles(Shop(spark, folder).sales())
+    return patterns.frequent_bundles(Shop(spark, folder).bought())
 
 
 def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The sequences of two to four categories that at least 1% of customers follow."""
-    return patterns.purchase_sequences(Shop(spark, folder).sales("category"))
+    return patterns.purchase_sequences(Shop(spark, folder).bought("category"))

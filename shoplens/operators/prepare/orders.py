@@ -52,14 +52,20 @@ def line_faults() -> dict[str, Column]:
     }
 
 
-def priced_lines(order_lines: DataFrame, *extra: str) -> DataFrame:
-    """Each valid line once, in cents, with its discount rounded half up and ``extra`` columns."""
-    require_columns(order_lines, *LINE_COLUMNS, *extra)
+def _valid_lines(order_lines: DataFrame) -> DataFrame:
+    require_columns(order_lines, *LINE_COLUMNS)
     for fault in line_faults().values():
         order_lines = order_lines.where(~fault)
+    return order_lines
+
+
+def priced_lines(order_lines: DataFrame, *extra: str) -> DataFrame:
+    """Each valid line once, in cents, with its discount rounded half up and ``extra`` columns."""
+    require_columns(order_lines, *extra)
     discount = F.col("gross_cents") * F.col("discount_bp") + BASIS_POINTS // 2
     return (
-        order_lines.select(
+        _valid_lines(order_lines)
+        .select(
             "line_id",
             "order_id",
             "product_id",
@@ -91,6 +97,15 @@ def booked_lines(order_lines: DataFrame, shop_orders: DataFrame, *extra: str) ->
     return look_up(priced_lines(order_lines), orders, "order_id", "inner")
 
 
+def bought_products(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """The products of ``booked_lines`` with their orders, for reports that count only sets.
+
+    Copies of a line stay, which spares a shuffle of all lines, so the frame carries no amounts.
+    """
+    products = _valid_lines(order_lines).select("order_id", "product_id")
+    return look_up(products, order_headers(shop_orders).distinct(), "order_id", "inner")
+
+
 def sales_lines(
     order_lines: DataFrame, shop_orders: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:

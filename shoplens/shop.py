@@ -1,10 +1,12 @@
 """A folder of raw tables, and the frames that analyses start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators.common.lookups import with_attributes
 from shoplens.operators.prepare.events import clean_events
-from shoplens.operators.prepare.orders import booked_lines, booked_orders
+from shoplens.operators.prepare.orders import booked_lines, booked_orders, bought_products
 from shoplens.sources.tables import read_table
 
 
@@ -33,9 +35,12 @@ class Shop:
     def sales(self, *product_attributes: str) -> DataFrame:
         """Valid order lines, with product attributes such as ``brand`` and ``category``."""
         lines = booked_lines(self.table("order_lines"), self.table("shop_orders"))
-        if not product_attributes:
-            return lines
-        return with_attributes(lines, self.table("products"), "product_id", product_attributes)
+        return self._describe_products(lines, product_attributes)
+
+    def bought(self, *product_attributes: str) -> DataFrame:
+        """Which order held which product, at times repeated; cheaper than ``sales``."""
+        lines = bought_products(self.table("order_lines"), self.table("shop_orders"))
+        return self._describe_products(lines, product_attributes)
 
     def orders(self, *customer_attributes: str) -> DataFrame:
         """Order totals, with customer attributes such as ``segment`` and ``country``."""
@@ -44,3 +49,8 @@ class Shop:
             return orders
         customers = self.table("shop_customers")
         return with_attributes(orders, customers, "customer_id", customer_attributes)
+
+    def _describe_products(self, lines: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        if not attributes:
+            return lines
+        return with_attributes(lines, self.table("products"), "product_id", attributes)
