@@ -110,37 +110,41 @@ def purchase_sequences(
     """Sequences of two to ``max_length`` categories that many customers buy on rising dates.
 
     Other purchases may lie between. For each frequent sequence, a follower is tracked by the
-    earliest date on which they complete it, which leaves the most room for any next step. A
-    customer thus has one row per sequence, however long their history.
+    earliest date on which they complete it, which leaves the most room for any next step. Each
+    length unfolds its followers anew from one row per customer, so they are counted where they
+    arise and never stored.
     """
     require_columns(sales, "customer_id", "order_date", item)
     require(max_length >= 2, "a sequence has at least two steps")
     require_positive(min_customers=min_customers, one_in=one_in)
-    # A set of dates is no longer than the calendar.
-    histories = materialize(
+    # A set of dates is no longer than the calendar, and a history has one per frequent item.
+    bought = write_scratch_table(
         sales.groupBy("customer_id", F.col(item).alias("item")).agg(
             F.collect_set("order_date").alias("dates"), F.max("order_date").alias("latest")
         )
     )
-    total = histories.select("customer_id").distinct().count()
+    total = bought.select("customer_id").distinct().count()
     threshold = _threshold(total, min_customers, one_in)
-
-    followers = histories.select(
-        "customer_id", _no_stem(), "item", F.array_min("dates").alias("completed_on")
+    levels = [_next_level(bought.select(_no_stem(), "item"), [], threshold)]
+    # Histories are small and unfold into many rows, so Spark must not merge their partitions.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    histories = write_scratch_table(
+        bought.join(levels[0], "item", "semi")
+        .repartition(tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("item", "dates", "latest")).alias("history"))
     )
-    levels = [_next_level(followers, [], threshold)]
-    steps = histories.join(levels[0], "item", "semi")
-    next_date = F.array_min(F.filter("dates", lambda day: day > F.col("completed_on")))
+
+    followers = histories.select("history", _no_stem(), F.inline("history"))
+    open_dates = F.col("dates")
     while len(levels) < max_length and not levels[-1].isEmpty():
-        stems = _only_frequent(followers, levels[-1]).select(
-            "customer_id", F.col("pattern_id").alias("stem"), "completed_on"
-        )
         followers = (
-            materialize(stems)
-            .join(steps, "customer_id")
+            _only_frequent(followers, levels[-1])
+            .withColumns({"stem": F.col("pattern_id"), "completed_on": F.array_min(open_dates)})
+            .select("history", "stem", "completed_on", F.inline("history"))
             .where(F.col("latest") > F.col("completed_on"))
-            .select("customer_id", "stem", "item", next_date.alias("completed_on"))
         )
+        open_dates = F.filter("dates", lambda day: day > F.col("completed_on"))
         levels.append(_next_level(followers, levels, threshold))
 
     return (
