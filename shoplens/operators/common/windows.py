@@ -5,7 +5,7 @@ cannot split a window. ``SplitWindow`` cuts each history into blocks, works insi
 parallel, and lets only the rows at their edges meet to hand results from block to block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -66,38 +66,44 @@ class SplitWindow:
 
         ``only`` picks the rows to return. The others still count, but leave the plan early.
         """
-        return self._scan(rows, values, only, lambda value: F.last(value, True), F.coalesce)
+        return self.scan(rows, {}, values, only)
 
     def running_total(
         self, rows: DataFrame, values: Values, only: Column | None = None
     ) -> DataFrame:
         """Add the sum of each value up to and including the row; ``only`` as in ``last_seen``."""
-        return self._scan(rows, values, only, F.sum, lambda a, b: or_zero(a) + or_zero(b))
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        values: Values,
-        only: Column | None,
-        fold: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
+        return self.scan(rows, values, {}, only)
+
+    def scan(
+        self, rows: DataFrame, totals: Values, latest: Values, only: Column | None = None
     ) -> DataFrame:
-        """Fold inside each block, then over the blocks' results, and combine the two."""
+        """The ``running_total`` of some values and the ``last_seen`` of others, in one pass.
+
+        It folds inside each block, then over the blocks' results, and combines the two.
+        """
+
+        def fold(name: str, value: Column) -> Column:
+            return F.sum(value) if name in totals else F.last(value, True)
+
+        def combine(name: str, own: Column, carried: Column) -> Column:
+            return or_zero(own) + or_zero(carried) if name in totals else F.coalesce(own, carried)
+
+        values = {**totals, **latest}
         inside = self._inside()
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier_blocks = self._across(F.col("_closes")).rowsBetween(Window.unboundedPreceding, -1)
         whole_block = Window.partitionBy(*self.keys, "_block")
 
-        own = {f"_own_{name}": fold(value).over(so_far) for name, value in values.items()}
+        own = {f"_own_{name}": fold(name, value).over(so_far) for name, value in values.items()}
         carried = {
             f"_carried_{name}": F.when(
-                F.col("_closes"), fold(F.col(f"_own_{name}")).over(earlier_blocks)
+                F.col("_closes"), fold(name, F.col(f"_own_{name}")).over(earlier_blocks)
             )
             for name in values
         }
         results = {
             name: combine(
-                F.col(f"_own_{name}"), F.first(f"_carried_{name}", True).over(whole_block)
+                name, F.col(f"_own_{name}"), F.first(f"_carried_{name}", True).over(whole_block)
             )
             for name in values
         }

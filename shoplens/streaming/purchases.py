@@ -1,10 +1,11 @@
 """Live purchases, matched with the views of the same product that led up to them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import MICROS_PER_SECOND, micros, seconds_between
 from shoplens.functions.numbers import quotient
+from shoplens.operators.common.windows import SplitWindow
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.changes import matching
 from shoplens.sources.store import BatchStore, Table
@@ -37,26 +38,29 @@ VIEWED_PURCHASES = Table(
 def views_before_purchases(events: DataFrame) -> DataFrame:
     """Each purchase with the user's views of its product in the hour before it.
 
-    A purchase is placed at the start of its hour, and each block of an hour is read backwards with
-    the views of the next block in front. Running counts then give the views without pairing them
-    with purchases, and no task holds more than two hours of one user and product.
+    A purchase is placed at both ends of its hour, and the history is read backwards. The running
+    counts at the two places differ by its views, so none is paired with a purchase, and a burst of
+    one user on one product is split over tasks like any other stretch.
     """
-    bought = is_type("purchase")
-    own_block = quotient("clock", _HOUR)
-    blocks = F.when(bought, F.array(own_block)).otherwise(F.array(own_block, own_block - 1))
-    backwards = Window.partitionBy("user_id", "product_id", "block").orderBy(F.desc("clock"))
-    since_start = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    since_purchase = backwards.rangeBetween(Window.unboundedPreceding, -_HOUR)
-    view_time = F.when(~bought, F.col("ts"))
-    views = F.count(view_time).over(since_start) - F.count(view_time).over(since_purchase)
-    first_view = F.when(views > 0, F.min(view_time).over(since_start))
-    return (
+    viewed, now = F.col("viewed"), micros("ts")
+    places = F.when(viewed, F.array(now)).otherwise(F.array(now - _HOUR, now))
+    purchase = ["event_id", "user_id", "product_id", "ts"]
+    history = (
         events.where(is_type("view", "purchase") & F.isnotnull("product_id"))
-        .withColumn("clock", micros("ts") - F.when(bought, _HOUR).otherwise(0))
-        .withColumn("block", F.explode(blocks))
-        .withColumns({"views": views, "first_view_at": first_view})
-        .where(bought)
-        .select("event_id", "user_id", "product_id", "ts", "views", "first_view_at")
+        .select(*purchase, is_type("view").alias("viewed"))
+        .withColumn("clock", F.explode(places))
+    )
+    backwards = SplitWindow(["user_id", "product_id"], ["clock", "viewed", "event_id"]).reversed()
+    ends = backwards.scan(
+        history,
+        totals={"views_ahead": viewed.cast("long")},
+        latest={"next_view_at": F.when(viewed, F.col("ts"))},
+        only=~viewed,
+    )
+    views = F.max("views_ahead") - F.min("views_ahead")
+    return (
+        ends.groupBy(*purchase)
+        .agg(views.alias("views"), F.when(views > 0, F.min("next_view_at")).alias("first_view_at"))
         .withColumn("seconds_to_buy", seconds_between("first_view_at", "ts").cast("double"))
     )
 
