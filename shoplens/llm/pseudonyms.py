@@ -25,6 +25,8 @@ _ROUNDS = 10
 
 # The first day of one 400-year cycle of the calendar, and two factors of its 146,097 days.
 _FIRST_DAY, _DAY_RADICES = date(1800, 1, 1), [189, 773]
+# Its months, and two factors of its 88,497 days that come after the twelfth of their month.
+_MONTHS, _LATE_DAY_RADICES = 4_800, [9, 9_833]
 
 # The first and last character of each alphabet within which a mail address is permuted.
 _ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ", "ая", "АЯ", "가힣", "一龥")
@@ -148,6 +150,34 @@ def _date(order: str, value: Column, cipher: Cipher) -> Column:
     return let(F.datediff(day, first_day), rewrite)
 
 
+def _late_day(value: Column, cipher: Cipher) -> Column:
+    """A date like 25/12/1990, which only its day above 12 shows to be written day first.
+
+    Its pseudonym must show that too, so such days are permuted among themselves. They stay linked
+    with each other, but not with other spellings of the same day.
+    """
+    day = F.array_join(F.reverse(F.split(value, "/")), "-").try_cast("date")
+    first_day = F.lit(_FIRST_DAY.isoformat()).cast("date")
+    high, low = _LATE_DAY_RADICES
+
+    def rank(late_day: Column) -> Column:
+        months_begun = (F.year(late_day) - _FIRST_DAY.year) * 12 + F.month(late_day)
+        return F.datediff(late_day, first_day) - 12 * months_begun
+
+    def spell(digits: Column) -> Column:
+        number = digits[0] * low + digits[1]
+        fewest = quotient(number * _MONTHS, high * low).cast("int")
+        near = F.array(*[F.date_add(first_day, number + 12 * (fewest + n)) for n in range(3)])
+        moved = F.filter(near, lambda it: (rank(it) == number) & (F.dayofmonth(it) > 12))[0]
+        return F.array_join(F.reverse(F.split(moved.cast("string"), "-")), "/")
+
+    def rewrite(number: Column) -> Column:
+        permuted = cipher(F.array(quotient(number, low), number % low), F.lit(_LATE_DAY_RADICES))
+        return F.when(number.between(0, high * low - 1), let(permuted, spell))
+
+    return let(rank(day), rewrite)
+
+
 def _mail_address(value: Column, cipher: Cipher) -> Column:
     """The top-level domain and characters of no known alphabet stay; so does each letter's case."""
 
@@ -187,7 +217,8 @@ _NUMBER_FORMATS = (
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("date", r"\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}", partial(_date, "ymd")),
     Format("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, "dmy")),
-    Format("date", r"\d{2}/\d{2}/\d{4}", partial(_date, "mdy")),
+    Format("date", r"(?:0\d|1[0-2])/\d{2}/\d{4}", partial(_date, "mdy")),
+    Format("date", r"(?:1[3-9]|[23]\d)/\d{2}/\d{4}", _late_day),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in (_MAIL, *_NUMBER_FORMATS)))
 
