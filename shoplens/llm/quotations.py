@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.checks import require_columns, require_positive
 from shoplens.functions.numbers import quotient
+from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import store
 from shoplens.llm.expressions import let
 from shoplens.operators.common.ranking import least_per_key
@@ -17,15 +18,24 @@ from shoplens.operators.common.windows import SplitWindow
 
 _MARKS = r"^[ \t]*+>[ \t>]*+"
 _INTRODUCTION = r"(?:wrote|writes|schrieb|a écrit|escribió)[^:]{0,80}:\s*$"
+# Some mail programs mark no lines, but put the answered message below this rule and its headers.
+_RULE = (
+    r"(?im)^-{3,}+ ?Original Message ?-{3,}+[ \t]*+$"
+    r"(?:\r?\n(?:From|Sent|Date|To|Cc|Subject):.*+){0,8}+"
+)
+_SENTENCE_END = r"[.!?](?!\S)|[。！？]"
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, min_sentence: int = 20) -> DataFrame:
     """Place each message (``message_id``, ``sent_at``, ``role``, ``text``) in its conversation.
 
     A passage is a paragraph at one quote level; its case, punctuation and line breaks do not
-    matter. A quoted passage points to the latest earlier message that wrote it. A message's
-    ``parent_id`` is the one it quotes at the shallowest level, then at most length, then the
-    latest, so nested quotes bridge a lost message. ``thread_id`` is the first ancestor.
+    matter. Each ``>`` before a line and each "Original Message" rule above it adds a level. A
+    quoted passage points to the latest earlier message that wrote it. If none did, it may have been
+    trimmed, and its sentences of ``min_sentence`` letters or more are looked up instead.
+
+    A message's ``parent_id`` is the one it quotes at the shallowest level, then at most length,
+    then the latest, so nested quotes bridge a lost message. ``thread_id`` is the first ancestor.
 
     The earliest reply continues its parent's conversation; each later one begins a conversation of
     its own. In a conversation, named by its first message, every ``turn`` thus answers the one
@@ -35,18 +45,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     are ordered by id, and a null time comes first. A null text is an empty one.
     """
     require_columns(messages, "message_id", "sent_at", "role", "text")
-    distinct = least_per_key(
-        messages.dropna(subset="message_id"), ["message_id"], ["sent_at", "role", "text"]
-    )
-    parsed = store(
-        distinct.withColumn("lines", _lines(F.coalesce("text", F.lit("")))).select(
-            "message_id",
-            F.struct("sent_at", "message_id").alias("stamp"),
-            "role",
-            _own_text(F.col("lines")).alias("text"),
-            _passages(F.col("lines")).alias("passages"),
-        )
-    )
+    require_positive(min_sentence=min_sentence)
+    parsed = store(_parse(messages, min_sentence))
     replies = store(_parents(parsed))
     eldest = replies.groupBy("parent_id").agg(F.min("stamp")["message_id"].alias("message_id"))
     links = replies.drop("stamp").withColumn("whole_thread", F.lit(True))
@@ -104,13 +104,32 @@ def format_chats(turns: DataFrame, turns_per_part: int = 256) -> DataFrame:
     )
 
 
+def _parse(messages: DataFrame, min_sentence: int) -> DataFrame:
+    """One row per id. Quotes shrink to hashes before the shuffle that finds repeated ids."""
+
+    def digest(lines: Column) -> Column:
+        passages = _passages(lines, min_sentence)
+        return F.array(F.struct(_own_text(lines).alias("text"), passages.alias("passages")))
+
+    digested = messages.dropna(subset="message_id").select(
+        "message_id",
+        F.struct("sent_at", "message_id").alias("stamp"),
+        "role",
+        F.inline(let(_lines(F.coalesce("text", F.lit(""))), digest)),
+    )
+    return least_per_key(digested, ["message_id"], ["stamp", "role", "text", "passages"])
+
+
 def _lines(text: Column) -> Column:
     """Each line's quote ``level`` and ``text``. A line that introduces a quote counts as blank."""
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
+    def parse(line: Column, rules: Column) -> Column:
+        level = rules + F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
         return F.struct(level.alias("level"), F.regexp_replace(line, _MARKS, "").alias("text"))
 
+    def parse_section(section: Column, rules: Column) -> Column:
+        return F.transform(F.split(section, r"\r?\n"), lambda line: parse(line, rules))
+
     def without_introductions(lines: Column) -> Column:
         def keep(line: Column, at: Column) -> Column:
             after = F.get(lines, at + 1)
@@ -121,7 +140,7 @@ def _lines(text: Column) -> Column:
 
         return F.transform(lines, keep)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_introductions)
+    return let(F.flatten(F.transform(F.split(text, _RULE), parse_section)), without_introductions)
 
 
 def _own_text(lines: Column) -> Column:
@@ -129,40 +148,71 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.regexp_replace(F.array_join(own, "\n"), r"\n{3,}", "\n\n"), F.lit("\n"))
 
 
-def _passages(lines: Column) -> Column:
-    """The distinct paragraphs of a message, each as its ``level``, ``hash`` and ``length``."""
+def _passages(lines: Column, min_sentence: int) -> Column:
+    """The distinct paragraphs: ``level``, ``hash``, ``length``, and the last two of ``sentences``.
+
+    On the way, a paragraph is spelt as its level, a colon, and its letters with a dot per sentence.
+    """
 
     def mark(line: Column, at: Column) -> Column:
-        letters = F.regexp_replace(F.lower(line["text"]), r"[^\p{L}\p{N}]+", "")
+        ended = F.regexp_replace(F.lower(line["text"]), _SENTENCE_END, "\n")
+        bare = F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", "")
+        letters = F.replace(bare, F.lit("\n"), F.lit("."))
         goes_on = (F.get(lines, at - 1)["level"] == line["level"]) & line["text"].rlike(r"\S")
         opening = F.concat(F.lit(" "), line["level"].cast("string"), F.lit(":"), letters)
         return F.when(goes_on, letters).otherwise(opening)
 
+    def hashed(letters: Column) -> tuple[Column, Column]:
+        return F.xxhash64(letters).alias("hash"), F.length(letters).alias("length")
+
     def describe(marked: Column) -> Column:
-        letters = F.substring_index(marked, ":", -1)
-        return F.struct(
-            F.substring_index(marked, ":", 1).cast("int").alias("level"),
-            F.xxhash64(letters).alias("hash"),
-            F.length(letters).alias("length"),
-        )
+        def from_sentences(sentences: Column) -> Column:
+            telling = F.array_distinct(F.filter(sentences, lambda it: F.length(it) >= min_sentence))
+            return F.struct(
+                F.substring_index(marked, ":", 1).cast("int").alias("level"),
+                *hashed(F.array_join(sentences, "")),
+                F.transform(telling, lambda it: F.struct(*hashed(it))).alias("sentences"),
+            )
 
-    marked = F.regexp_extract_all(F.array_join(F.transform(lines, mark), ""), F.lit(r"\d+:\S+"), 0)
-    return F.array_distinct(F.transform(marked, describe))
+        return let(F.split(F.substring_index(marked, ":", -1), r"\."), from_sentences)
 
+    spelt = F.array_join(F.transform(lines, mark), "")
+    marked = F.regexp_extract_all(spelt, F.lit(r"(?<= )\d+:\.*+\S+"), 0)
+    return F.transform(F.array_distinct(marked), describe)
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """The parent of every message that has one.
+
+def _origins(passages: DataFrame) -> DataFrame:
+    """Each quoted passage with the stamp of the message that last wrote it, if any, as ``origin``.
 
     Quotes meet originals in an as-of join. A greeting that a million messages write and quote is
     thereby one long history, split over tasks, and not a million times a million pairs.
     """
-    passages = parsed.select("stamp", F.inline("passages")).withColumn("nearness", -F.col("level"))
-    written_by = F.when(F.col("level") == 0, F.col("stamp"))
-    quotes = SplitWindow(["hash", "length"], ["stamp", "nearness"]).last_seen(
-        passages, {"origin": written_by}, only=F.col("level") > 0
+    entries = passages.select("stamp", "hash", "length", (-F.col("level")).alias("nearness"))
+    written = F.col("nearness") == 0
+    return SplitWindow(["hash", "length"], ["stamp", "nearness"]).last_seen(
+        entries, {"origin": F.when(written, F.col("stamp"))}, only=~written
     )
+
+
+def _parents(parsed: DataFrame) -> DataFrame:
+    """The parent of every message that has one.
+
+    A sentence is shuffled only if it may be part of a quote that is no whole paragraph.
+    """
+    paragraphs = parsed.select("message_id", "stamp", F.inline("passages"))
+    whole = store(_origins(paragraphs))
+    trimmed = store(whole.where(F.isnull("origin")).select("stamp.message_id", "hash"))
+
+    def sentences(chosen: DataFrame) -> DataFrame:
+        return chosen.select("stamp", "level", F.inline("sentences"))
+
+    quotes = paragraphs.where("level > 0").join(trimmed, ["message_id", "hash"], "semi")
+    quoted = store(sentences(quotes))
+    wanted = may_be_among("hash", quoted.select("hash"))
+    written = sentences(paragraphs.where("level = 0")).where(wanted)
     return (
-        quotes.dropna(subset="origin")
+        whole.union(_origins(quoted.union(written)))
+        .dropna(subset="origin")
         .groupBy("stamp", "origin", "nearness")
         .agg(F.sum("length").alias("quoted"))
         .groupBy("stamp")
