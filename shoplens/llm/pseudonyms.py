@@ -28,7 +28,30 @@ _FIRST_DAY, _DAY_RADICES = date(1800, 1, 1), [189, 773]
 # Its months, and two factors of its 88,497 days that come after the twelfth of their month.
 _MONTHS, _LATE_DAY_RADICES = 4_800, [9, 9_833]
 
-# The first and last character of each alphabet within which a mail address is permuted.
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    23: "AE|IL",
+    24: "AD|CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+
+# The first and last character of each alphabet within which letters and digits are permuted.
 _ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øþ", "ØÞ", "ая", "АЯ", "가힣", "一龥")
 
 # Takes digits and their radices, and returns the permuted digits.
@@ -131,25 +154,69 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     return let(_numbers(value, r"\d+"), rewrite)
 
 
-def _date(order: str, value: Column, cipher: Cipher) -> Column:
-    """A day of the years 1800 to 2199, with its year, month and day written in the given order."""
-    written = F.split(value, r"\D")
-    day = F.concat_ws("-", *[written[order.index(part)] for part in "ymd"]).try_cast("date")
+def _with_iban_check(country: Column, account: Column) -> Column:
+    """The number whose check digits make it 1 modulo 97, with letters read as 10 to 35."""
+
+    def absorb(rest: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit("."), 0)
+    check = F.format_string("%02d", 98 - F.aggregate(characters, F.lit(0), absorb))
+    return F.concat(country, check, account)
+
+
+def _iban(value: Column, cipher: Cipher) -> Column:
+    """The country stays, and the two check digits are valid again; national ones are not."""
+
+    def rewrite(compact: Column) -> Column:
+        country, account = F.left(compact, F.lit(2)), F.substr(compact, F.lit(5))
+        renewed = let(_characters(account, cipher), lambda it: _with_iban_check(country, it))
+        spaced = interleave(F.split(value, r"\w"), F.regexp_extract_all(renewed, F.lit("."), 0))
+        return F.when(_with_iban_check(country, account) == compact, spaced)
+
+    return let(F.replace(value, F.lit(" ")), rewrite)
+
+
+def _moved_day(day: Column, cipher: Cipher, spell: Callable[[Column], Column]) -> Column:
+    """The spelt pseudonym of a day of the years 1800 to 2199; null for any other."""
     first_day = F.lit(_FIRST_DAY.isoformat()).cast("date")
     high, low = _DAY_RADICES
 
-    def spell(digits: Column) -> Column:
-        moved = F.date_add(first_day, digits[0] * low + digits[1]).cast("string")
-        parts = [F.split(moved, "-")["ymd".index(part)] for part in order]
-        return interleave(F.split(value, r"\d+"), F.array(*parts))
-
     def rewrite(number: Column) -> Column:
         permuted = cipher(F.array(quotient(number, low), number % low), F.lit(_DAY_RADICES))
-        return F.when(number.between(0, high * low - 1), let(permuted, spell))
+        spelt = let(permuted, lambda it: spell(F.date_add(first_day, it[0] * low + it[1])))
+        return F.when(number.between(0, high * low - 1), spelt)
 
     return let(F.datediff(day, first_day), rewrite)
 
 
+def _date(order: str, value: Column, cipher: Cipher) -> Column:
+    """A date in numbers, with its year, month and day written in the given order."""
+    written = F.split(value, r"\D")
+    day = F.concat_ws("-", *[written[order.index(part)] for part in "ymd"]).try_cast("date")
+
+    def spell(moved: Column) -> Column:
+        parts = [F.split(moved.cast("string"), "-")["ymd".index(part)] for part in order]
+        return interleave(F.split(value, r"\d+"), F.array(*parts))
+
+    return _moved_day(day, cipher, spell)
+
+
+def _named_date(order: str, value: Column, cipher: Cipher) -> Column:
+    """A date with the English name of its month. A leading zero of the day is not kept."""
+    names, written = F.lit(_MONTH_NAMES), F.split(value, r"\W+")
+    year, name, day = (written[order.index(part)] for part in "ymd")
+
+    def spell(moved: Column) -> Column:
+        parts = {"y": F.year(moved), "m": names[F.month(moved) - 1], "d": F.dayofmonth(moved)}
+        fillings = F.array(*[parts[part].cast("string") for part in order])
+        return interleave(F.split(value, r"\w+"), fillings)
+
+    numeric = F.concat_ws("-", year, F.array_position(names, name), day)
+    return _moved_day(numeric.try_cast("date"), cipher, spell)
+
+
 def _late_day(value: Column, cipher: Cipher) -> Column:
     """A date like 25/12/1990, which only its day above 12 shows to be written day first.
 
@@ -178,8 +245,8 @@ def _late_day(value: Column, cipher: Cipher) -> Column:
     return let(rank(day), rewrite)
 
 
-def _mail_address(value: Column, cipher: Cipher) -> Column:
-    """The top-level domain and characters of no known alphabet stay; so does each letter's case."""
+def _characters(value: Column, cipher: Cipher) -> Column:
+    """Each character moves within its alphabet, so it keeps its case; those of none stay."""
 
     def locate(character: Column) -> Column:
         code = F.ascii(character)
@@ -199,12 +266,23 @@ def _mail_address(value: Column, cipher: Cipher) -> Column:
         radices = F.transform(characters, lambda it: it["alphabet"][1])
         return F.array_join(F.zip_with(characters, cipher(digits, radices), spell), "")
 
-    name = F.regexp_extract_all(F.regexp_replace(value, r"\.[^.]+$", ""), F.lit("."), 0)
-    renewed = let(F.transform(name, locate), rewrite)
+    return let(F.transform(F.regexp_extract_all(value, F.lit("."), 0), locate), rewrite)
+
+
+def _mail_address(value: Column, cipher: Cipher) -> Column:
+    """The top-level domain stays."""
+    renewed = _characters(F.regexp_replace(value, r"\.[^.]+$", ""), cipher)
     return F.concat_ws(".", renewed, F.substring_index(value, ".", -1))
 
 
 _MAIL = Format("email", r"[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", _mail_address)
+_IBAN = "|".join(
+    rf"(?:{countries})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
+_MONTH = f"(?:{'|'.join(_MONTH_NAMES)})"
+# Four digits after a day and a month are no year if they begin a card number or another date.
+_YEAR = r"(?:1[89]|2[01])\d\d(?![/-]\d| \d{4})"
 _NUMBER_FORMATS = (
     Format("card", r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})", _card),
     Format(
@@ -219,12 +297,15 @@ _NUMBER_FORMATS = (
     Format("date", r"\d{2}\.\d{2}\.\d{4}", partial(_date, "dmy")),
     Format("date", r"(?:0\d|1[0-2])/\d{2}/\d{4}", partial(_date, "mdy")),
     Format("date", r"(?:1[3-9]|[23]\d)/\d{2}/\d{4}", _late_day),
+    Format("date", rf"\d\d? {_MONTH},? {_YEAR}", partial(_named_date, "dmy")),
+    Format("date", rf"{_MONTH} \d\d?,? {_YEAR}", partial(_named_date, "mdy")),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban),
 )
 KINDS = tuple(dict.fromkeys(form.kind for form in (_MAIL, *_NUMBER_FORMATS)))
 
 # A number is no part of a word or of a longer dotted number; a date may have a time attached.
 _CANDIDATE = (
-    rf"(?<![\p{{L}}\p{{N}}._%+-]){_MAIL.pattern}|(?=[\d+(])(?<!\w|\d\.)"
+    rf"(?<![\p{{L}}\p{{N}}._%+-]){_MAIL.pattern}|(?=[\dA-Z+(])(?<!\w|\d\.)"
     rf"(?:{'|'.join(form.pattern for form in _NUMBER_FORMATS)})(?:(?=T\d\d:)|(?!\w|\.\d))"
 )
 
