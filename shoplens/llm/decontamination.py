@@ -18,7 +18,8 @@ from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import store
 from shoplens.llm.expressions import let, span
 
-# A benchmark with more seeds than this is joined by a shuffle, with the same result.
+# A benchmark with more seeds than this is joined by a shuffle, with the same result. A Bloom filter
+# then keeps most seeds of the corpus, of which there are several per word, out of that shuffle.
 MAX_BROADCAST_SEEDS = 2_000_000
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -131,9 +132,11 @@ def _hits(rows: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFr
     )
     item_seeds = _seeds(items, "item", "item_place", masks)
     strategy = "broadcast" if item_seeds.count() <= MAX_BROADCAST_SEEDS else "merge"
+    seeds = _seeds(rows.withColumn("words", _words()), "document", "place", masks)
+    if strategy == "merge":
+        seeds = seeds.where(may_be_among("seed", item_seeds.select("seed")))
     alignments = (
-        _seeds(rows.withColumn("words", _words()), "document", "place", masks)
-        .join(item_seeds.hint(strategy), "seed")
+        seeds.join(item_seeds.hint(strategy), "seed")
         .groupBy("document", "item", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.min("item_place").alias("first"), F.max("item_place").alias("last"))
     )
