@@ -20,6 +20,8 @@ from shoplens.llm.bloom import may_be_among
 from shoplens.llm.corpus import document_key, store
 from shoplens.operators.common.lookups import look_up
 
+# What separates the lines of a private key, in a file of its own or inside a quoted string.
+_BREAK = r"(?:\s|\\[rn])+"
 # Kind, pattern and least length of the value, which is the pattern's one group.
 _SHAPES = (
     (
@@ -32,7 +34,11 @@ _SHAPES = (
     ("vendor", r"\b((?:gh[pousr]_|github_pat_|xox[abprs]-|[sr]k_live_|AIza)[\w-]+)", 24),
     ("bearer", r"\bBearer +([\w.~+/=-]+)", 20),
     ("url", r"://[^\s/:@]+:([^\s/@]+)@", 6),
-    ("private_key", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s([\w+/=\s]*[\w+/=])", 40),
+    (
+        "private_key",
+        rf"BEGIN [A-Z ]{{0,12}}PRIVATE KEY-----{_BREAK}([\w+/=]+(?:{_BREAK}[\w+/=]+)*)",
+        40,
+    ),
 )
 KINDS = tuple(kind for kind, _, _ in _SHAPES)
 BASE_KINDS = KINDS[:3]
@@ -144,7 +150,7 @@ def _candidates(texts: pa.Array) -> pa.Array:
         for shape, (_, pattern, least) in enumerate(_SHAPES):
             for match in re.finditer(pattern, text, re.ASCII):
                 if len(value := match[1]) >= least:
-                    digest = hashlib.sha256(value.encode()).digest()[:16]
+                    digest = hashlib.sha256(re.sub(_BREAK, "", value).encode()).digest()[:16]
                     found[row].append(
                         (match.start(1), shape, match.end(1), digest, _plausible(value))
                     )
