@@ -127,7 +127,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's credentials: all of the three base kinds, and the live ones of the others.
 
-    A span is ``kind:start:end`` and covers the secret value, not the name that it is assigned to.
+    A span is ``kind:start:end``. One of a base kind covers the whole match, so an assignment starts
+    at its name. The others, and all ``live_spans``, cover just the value that redaction masks.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -137,12 +138,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         spelt = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
         return F.array_join(spelt, ",")
 
-    base, live = having("kind", *credentials.BASE_KINDS), having("verdict", "live")
+    def whole(span: Column) -> Column:
+        return span.withField("start", span["match_start"])
+
+    values, live = having("kind", *credentials.BASE_KINDS), having("verdict", "live")
+    base = F.sort_array(F.transform(values, whole))
     return credentials.scan(_documents(spark, folder)).select(
         "doc_id",
         *[_count(having("kind", kind)).alias(f"n_{kind}") for kind in credentials.BASE_KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"),
-        listed(F.sort_array(F.array_union(base, live))).alias("spans"),
+        listed(F.sort_array(F.concat(base, F.array_except(live, values)))).alias("spans"),
         _count(live).alias("n_live"),
         _count(having("verdict", "example")).alias("n_examples"),
         listed(live).alias("live_spans"),
