@@ -1,7 +1,8 @@
 """A monthly history of what the shop knew of each customer, for backtests that never look ahead.
 
 Every raw row is known from the first month that begins after its arrival. The facts are summed per
-customer and such month, and running totals then give all snapshots at once.
+customer and such month, and running totals give the snapshots of the months in which something
+changed. Only then is each repeated for the quiet months after it, so those rows are never grouped.
 """
 
 from datetime import date
@@ -81,34 +82,36 @@ def snapshots(shop: Shop, first: date, last: date) -> DataFrame:
     updates = shop.table("customer_updates").withColumn("as_of", _next_month("received_at"))
     states = profiles.sign_up_states(accounts, "as_of")
     states = states.union(profiles.update_states(updates, "as_of"))
-    months = date_range(F.greatest(F.min("as_of"), F.lit(first)), F.lit(last), "month")
-    wanted = states.groupBy("customer_id").agg(months.alias("as_of"), F.lit(True).alias("wanted"))
     facts = [
-        wanted.withColumn("as_of", F.explode("as_of")),
         states,
         _purchases(shop.table("order_lines"), shop.table("shop_orders")),
         _offers(shop.table("campaign_sends")),
         _visits(shop.table("site_events")),
     ]
     latest, totals = ("closed", "tier", "opted_in", "order_date"), ("orders", "net_cents", "offers")
-    highest = [F.max(name).alias(name) for name in (*latest, "wanted")]
+    highest = [F.max(name).alias(name) for name in latest]
     so_far = Window.partitionBy("customer_id").orderBy("as_of")
+    until = F.least(F.add_months(F.lead("as_of").over(so_far), -1), F.lit(last))
+    months = date_range(F.greatest("as_of", F.lit(first)), "until", "month")
+    visit_days = F.when(F.col("month") == F.col("as_of"), F.col("visit_days"))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
         .groupBy("customer_id", "as_of")
         .agg(*highest, *sums(*totals, "visit_days"))
         .withColumns({name: F.max(name).over(so_far) for name in latest})
         .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in totals})
-        .where("wanted AND NOT closed")
+        .withColumn("until", until)
+        .where("NOT closed")
+        .withColumn("month", F.explode(months))
         .select(
-            "as_of",
+            F.col("month").alias("as_of"),
             "customer_id",
             *[F.col(field)["value"].alias(field) for field in ("tier", "opted_in")],
             "orders",
             "net_cents",
             F.col("order_date").alias("last_order_date"),
             "offers",
-            or_zero("visit_days").alias("visit_days"),
+            or_zero(visit_days).alias("visit_days"),
         )
     )
 
