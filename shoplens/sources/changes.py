@@ -35,10 +35,16 @@ def first_seen(
     keys: Sequence[str],
     partitions: Partitions | None = None,
 ) -> DataFrame:
-    """Of a batch with distinct keys, the rows that are new to a table, which now records them."""
+    """Of a batch with distinct keys, the rows that are new to a table, which now records them.
+
+    The keys seen before are stored first. Spark then knows how few they are, and drops their rows
+    without shuffling the batch.
+    """
     fresh, earlier = write_scratch_table(batch), store.changes(seen, partitions)
     if earlier.inputFiles():
-        fresh = write_scratch_table(fresh.join(matching(earlier, fresh, keys), list(keys), "anti"))
+        known = write_scratch_table(matching(earlier, fresh, keys).select(*keys))
+        if not known.isEmpty():
+            fresh = write_scratch_table(fresh.join(known, list(keys), "anti"))
     store.append(seen, fresh)
     return fresh
 

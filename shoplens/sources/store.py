@@ -61,6 +61,10 @@ class BatchStore:
         """The number of commits so far."""
         return self._log.version
 
+    def committed(self) -> "BatchStore":
+        """The tables without the changes that are still to be committed."""
+        return BatchStore(self.spark, self.folder)
+
     def partitions(self, table: Table) -> list[str]:
         """The partition values that have a folder, as text."""
         if table.name not in self._roots:

@@ -22,10 +22,13 @@ from shoplens.operators.prepare.events import (
     normalise_events,
 )
 from shoplens.sources.changes import FOLD_KEYS_EVERY, first_seen
+from shoplens.sources.checkpoints import write_scratch_table
 from shoplens.sources.schemas import SCHEMAS
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.runner import start_stream
 
+MAX_BROADCAST_IDS = 2_000_000
+
 _DELIVERY = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["site_events"])
 # The columns of an accepted event, in the order that decides between deliveries with one id.
 _FIELDS = ("received_at", *EVENT_FIELDS)
@@ -59,11 +62,24 @@ def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[d
     return sorted({day + timedelta(days=n) for day in days for n in range(-before, after + 1)})
 
 
+def _first_deliveries(timely: DataFrame) -> DataFrame:
+    """One delivery per event. If few ids repeat, only their deliveries are shuffled whole."""
+
+    def least(rows: DataFrame) -> DataFrame:
+        return least_per_key(rows, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS)
+
+    counts = timely.groupBy("event_id").count()
+    repeated = write_scratch_table(counts.where("count > 1").select("event_id"))
+    if repeated.count() > MAX_BROADCAST_IDS:
+        return least(timely)
+    single = timely.join(F.broadcast(repeated), "event_id", "anti").select("event_id", *_FIELDS)
+    return single.unionByName(least(timely.join(F.broadcast(repeated), "event_id", "semi")))
+
+
 def accept_events(store: BatchStore, deliveries: DataFrame) -> EventBatch:
     """Store the first complete and timely delivery of each event that is new."""
     timely = normalise_events(deliveries.where(~is_incomplete() & ~is_late()))
-    firsts = least_per_key(timely, ["event_id"], _FIELDS, nullable=OPTIONAL_FIELDS)
-    events = first_seen(store, SEEN_EVENTS, firsts, ["event_id"])
+    events = first_seen(store, SEEN_EVENTS, _first_deliveries(timely), ["event_id"])
     store.append(EVENTS, events)
     days = events.agg(F.collect_set(date_of("ts"))).first()[0]
     return EventBatch(deliveries, events, sorted(days))

@@ -1,33 +1,39 @@
 """Live counts of distinct visitors: per hour, and per product over the last day.
 
-Narrow tables remember who has been counted where. A batch looks up only its own visitors there,
+The stored tables tell who has been counted where. A batch looks up only its own visitors there,
 and appends what the new ones add. The counts thus stay exact without being taken afresh.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import hour_of, time_slot
-from shoplens.functions.numbers import sums
+from shoplens.functions.dates import hour_of, instant, time_slot
 from shoplens.operators.common.ranking import top_per_group
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.changes import FOLD_CHANGES_EVERY, first_seen, matching, summed_by
+from shoplens.sources.checkpoints import write_scratch_table
 from shoplens.sources.store import BatchStore, Table
-from shoplens.streaming.events import EventBatch, days_around
+from shoplens.streaming.events import EVENTS, EventBatch, days_around
 
 TRENDING_PLACES = 10
 
 _HOUR = timedelta(hours=1)
+# A trending window starts with every slot and is numbered like it.
+_SLOT_HOURS, _WINDOW_SLOTS = 6, 4
+
+
+def _best(counts: DataFrame) -> DataFrame:
+    order = [F.desc("users"), "product_id"]
+    ranked = top_per_group(counts, ["window_start"], order, TRENDING_PLACES)
+    return ranked.select("window_start", "rank_no", "product_id", "users")
 
 
 def _ranking(contenders: DataFrame) -> DataFrame:
     """Counts only rise, so a product's highest is its current one."""
     current = contenders.groupBy("window_start", "product_id").agg(F.max("users").alias("users"))
-    order = [F.desc("users"), "product_id"]
-    ranked = top_per_group(current, ["window_start"], order, TRENDING_PLACES)
-    return ranked.select("window_start", "rank_no", "product_id", "users")
+    return _best(current)
 
 
 HOURLY_VISITORS = Table(
@@ -41,11 +47,6 @@ HOURLY_COUNTS = Table(
     merge=summed_by("hour_start", "event_type"),
     fold_every=FOLD_CHANGES_EVERY,
 )
-WINDOW_VISITORS = Table(
-    "window_visitors",
-    "hour_no bigint, window_start timestamp_ntz, product_id bigint, user_id bigint",
-    partition=("day", "cast(window_start as date)"),
-)
 PRODUCT_VISITORS = Table(
     "product_visitors",
     "hour_no bigint, window_start timestamp_ntz, product_id bigint, users bigint",
@@ -73,22 +74,45 @@ def update_hourly_counts(store: BatchStore, batch: EventBatch) -> None:
     store.append(HOURLY_COUNTS, HOURLY_COUNTS.merge(added))
 
 
+def _product_visits(events: DataFrame, new: bool) -> DataFrame:
+    slot = time_slot("ts", _SLOT_HOURS * _HOUR).alias("slot")
+    visits = events.where(is_type("view", "cart") & F.isnotnull("product_id"))
+    return visits.select("product_id", "user_id", slot, F.lit(new).alias("new"))
+
+
+def _visitors_gained(visits: DataFrame) -> DataFrame:
+    """Per window and product, the users with a ``new`` visit in it and no other.
+
+    A user's visits to a product meet as sets of slots, and only then fan out to their windows.
+    """
+
+    def windows(chosen: Column) -> Column:
+        slots = F.collect_set(F.when(chosen, F.col("slot")))
+        return F.flatten(F.transform(slots, lambda it: F.sequence(it - _WINDOW_SLOTS + 1, it)))
+
+    gained = F.array_except(windows(F.col("new")), windows(~F.col("new")))
+    start = instant(datetime.min) + F.make_dt_interval(hours=F.col("hour_no").cast("int"))
+    return (
+        visits.groupBy("product_id", "user_id")
+        .agg(gained.alias("windows"))
+        .withColumn("slot", F.explode("windows"))
+        .groupBy((F.col("slot") * _SLOT_HOURS).alias("hour_no"), "product_id")
+        .agg(F.count("*").alias("users"))
+        .withColumn("window_start", start)
+    )
+
+
 def update_trending_products(store: BatchStore, batch: EventBatch) -> None:
     """Keep the ten products with the most visitors in 24-hour windows that start every six.
 
-    Only a product that has gained a visitor can move up, and only the best ten of those can place.
+    The events of earlier batches tell where a visitor already counts. Only a product that has
+    gained a visitor can move up, and only the best ten of those can place.
     """
-    days = days_around(batch.days, before=1)
-    visits = (
-        batch.events.where(is_type("view", "cart") & F.isnotnull("product_id"))
-        .withColumn("window_start", F.window("ts", "24 hours", "6 hours")["start"])
-        .withColumn("hour_no", time_slot("window_start", _HOUR))
-        .select("hour_no", "window_start", "product_id", "user_id")
-        .distinct()
-    )
-    keys = ["hour_no", "product_id"]
-    newcomers = first_seen(store, WINDOW_VISITORS, visits, [*keys, "user_id"], days)
-    gains = newcomers.withColumn("users", F.lit(1)).groupBy("window_start", *keys)
-    store.append(PRODUCT_VISITORS, gains.agg(*sums("users")))
-    risen = PRODUCT_VISITORS.merge(matching(store.changes(PRODUCT_VISITORS, days), newcomers, keys))
-    store.append(TRENDING_PRODUCTS, _ranking(risen))
+    arrived = _product_visits(batch.events, new=True)
+    earlier = store.committed().read(EVENTS, days_around(batch.days, before=1, after=1))
+    counted = matching(_product_visits(earlier, new=False), arrived, ["product_id", "user_id"])
+    gains = write_scratch_table(_visitors_gained(arrived.unionByName(counted)))
+    totals = store.changes(PRODUCT_VISITORS, days_around(batch.days, before=1))
+    risen = gains.unionByName(matching(totals, gains, ["hour_no", "product_id"]))
+    store.append(TRENDING_PRODUCTS, _best(PRODUCT_VISITORS.merge(risen)))
+    store.append(PRODUCT_VISITORS, gains)
