@@ -8,6 +8,7 @@ from shoplens.functions.numbers import quotient
 from shoplens.operators.common.windows import SplitWindow
 from shoplens.operators.prepare.events import is_type
 from shoplens.sources.changes import matching
+from shoplens.sources.checkpoints import write_scratch_table
 from shoplens.sources.store import BatchStore, Table
 from shoplens.streaming.events import EventBatch, days_around
 
@@ -66,17 +67,17 @@ def views_before_purchases(events: DataFrame) -> DataFrame:
 
 
 def update_viewed_purchases(store: BatchStore, batch: EventBatch) -> None:
-    """Match again only the users and products of the batch, in the hours around their new events.
+    """Match the purchases that a new event may concern, over their own hour and the one before.
 
-    A purchase in the first of those hours may miss views there, but then no new view concerns it,
-    and its earlier, fuller match stands.
+    Views near no such purchase are stored but not matched. Another purchase in the earlier hour may
+    miss views there, but then no new view concerns it, and its earlier, fuller match stands.
     """
+    keys, hour = ["hour_no", "user_id", "product_id"], F.col("hour_no")
     arrived = batch.events.where(is_type("view", "purchase") & F.isnotnull("product_id"))
-    hour = quotient(micros("ts"), _HOUR)
-    store.append(PRODUCT_EVENTS, arrived.withColumn("hour_no", hour))
-    nearby = matching(
-        store.changes(PRODUCT_EVENTS, days_around(batch.days, before=1, after=1)),
-        arrived.withColumn("hour_no", F.explode(F.sequence(hour - 1, hour + 1))),
-        ["hour_no", "user_id", "product_id"],
-    )
-    store.append(VIEWED_PURCHASES, views_before_purchases(nearby))
+    arrived = arrived.withColumn("hour_no", quotient(micros("ts"), _HOUR))
+    store.append(PRODUCT_EVENTS, arrived)
+    stored = store.changes(PRODUCT_EVENTS, days_around(batch.days, before=1, after=1))
+    reached = arrived.withColumn("hour_no", F.explode(F.array(hour, hour + 1)))
+    bought = matching(stored.where(is_type("purchase")), reached, keys).select(*keys)
+    needed = write_scratch_table(bought.withColumn("hour_no", F.explode(F.array(hour - 1, hour))))
+    store.append(VIEWED_PURCHASES, views_before_purchases(matching(stored, needed, keys)))
